@@ -89,17 +89,19 @@ def writer_lock(spark: SparkSession, table: str):
         fs.delete(lock, False)
 
 
-def replace_dates(spark: SparkSession, table: str, rows: DataFrame) -> None:
+def replace_dates(
+    spark: SparkSession, table: str, rows: DataFrame, columns: list[str] = STORED_CANDLE_COLUMNS
+) -> None:
     """Replace the date partitions present in `rows` with `rows`.
 
     The rows are staged in a new folder first, so a failure before the swap
     leaves the table as it was; the staging folder is removed afterwards.
     """
     staging = new_work_dir(spark, "candle-staging")
-    write_candle_table(rows.select(*STORED_CANDLE_COLUMNS), staging)
+    write_candle_table(rows.select(*columns), staging)
     staged = spark.read.parquet(staging)
     (
-        staged.select(*STORED_CANDLE_COLUMNS)
+        staged.select(*columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("trade_date")
@@ -137,3 +139,24 @@ def copy_table(spark: SparkSession, candles: DataFrame, purpose: str) -> str:
     path = new_work_dir(spark, purpose)
     write_candle_table(with_trade_date(candles), path)
     return path
+
+
+def replace_rollup_rows(spark: SparkSession, table: str, fresh: DataFrame, scope: DataFrame) -> DataFrame:
+    """Replace rollup rows: every stored row whose (symbol, window_start) is in
+    `scope` is dropped and the `fresh` rows are written in their place; other
+    dates are untouched. Returns the rollup table as read afterwards."""
+    from candlework.schemas import ROLLUP_COLUMNS
+
+    columns = ROLLUP_COLUMNS + ["trade_date"]
+    fresh = with_trade_date(fresh.select(*ROLLUP_COLUMNS))
+    with writer_lock(spark, table):
+        if not table_exists(spark, table):
+            write_candle_table(fresh, table)
+        else:
+            scoped = with_trade_date(scope.select("symbol", "window_start"))
+            dates = [r[0] for r in scoped.select("trade_date").distinct().collect()]
+            if dates:
+                stored = read_candle_table(spark, table).where(F.col("trade_date").isin(dates))
+                kept = stored.join(scoped.drop("trade_date"), ["symbol", "window_start"], "left_anti")
+                replace_dates(spark, table, kept.select(*columns).unionByName(fresh.select(*columns)), columns)
+    return read_candle_table(spark, table)
