@@ -39,6 +39,13 @@ def candle_table_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_candle_table(spark, path)
 
 
+CANDLE_TABLE_LAYOUT_SQL = """
+SELECT symbol, make_timestamp(epoch_us(window_start)) AS window_start, make_timestamp(epoch_us(window_end)) AS window_end,
+       open, high, low, close, volume, turnover, trade_count, vwap, sector,
+       make_timestamp(epoch_us(ingested_at)) AS ingested_at, trade_date
+FROM candle_store"""
+
+
 def candle_batch_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge candles rebuilt from the trade log into the candle table."""
     table = _working_table(spark, tables_dir, "candle-batch-upsert")
@@ -85,7 +92,7 @@ def candle_changelog_upsert_batch(spark: SparkSession, tables_dir: str) -> DataF
     return upsert_candles(spark, table, latest)
 
 
-def changelog_rollup_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def changelog_rollup_refresh_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """After the changelog upsert, the rollup rows of every touched bucket."""
     table = _working_table(spark, tables_dir, "changelog-rollup")
     decoded = X.decode_candles(read_table(spark, tables_dir, "candle_changes"))
