@@ -4,6 +4,7 @@ rounding tie, bad messages, upserts and the price band."""
 import datetime as dt
 import json
 import pathlib
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,7 +62,7 @@ def test_candles_from_trades(candles):
 
 def test_candles_ignore_row_order_and_partitioning(spark, trades, candles):
     shuffled = trades.repartition(7, F.rand(seed=3)).orderBy(F.rand(seed=5))
-    assert sorted(C.ohlcv(shuffled).collect()) == sorted(candles.collect())
+    assert Counter(map(tuple, C.ohlcv(shuffled).collect())) == Counter(map(tuple, candles.collect()))
 
 
 def test_dashboard_queries_on_candles(candles):
