@@ -107,17 +107,23 @@ def write_each_batch(sinks: Sequence) -> callable:
     return each
 
 
+NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
 def start_candle_stream(
     candles: DataFrame,
     sinks: Sequence,
     checkpoint: str,
     trigger: dict = LIVE_TRIGGER,
     name: str | None = None,
+    no_data_batches: bool = False,
 ) -> StreamingQuery:
     """Start an update-mode query writing changed candles to every sink.
 
     The checkpoint holds source offsets and window state, so a stopped query
-    restarts where it left off.
+    restarts where it left off. Without no-data micro-batches the watermark
+    moves only with data batches, so which trades are late depends on the
+    data batches alone, and a restart behaves like one uninterrupted run.
     """
     writer = (
         candles.writeStream.outputMode("update")
@@ -127,7 +133,23 @@ def start_candle_stream(
     )
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    return _start_with(candles.sparkSession, writer, {NO_DATA_BATCHES: str(no_data_batches).lower()})
+
+
+def _start_with(spark: SparkSession, writer, settings: dict[str, str]) -> StreamingQuery:
+    """Start a query with session settings that the query keeps (it clones
+    the session on start) while the caller's session is restored."""
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        return writer.start()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def dropped_by_watermark(query: StreamingQuery) -> int:
