@@ -17,17 +17,27 @@ from candlework.functions.money import cents, cents_to_double, half_up_div, mone
 from candlework.functions.times import utc_date
 
 
-def latest_window_start(candles: DataFrame) -> Column:
-    """Scalar subquery: the latest window_start over all candles."""
+def latest_window_start(candles: DataFrame, dated: bool = False) -> Column:
+    """Scalar subquery: the latest window_start over all candles.
+
+    With `dated`, the table's trade_date must be the UTC date of
+    window_start (as in a table written by this library); the latest
+    window_start is then looked up in the latest date only, which on a
+    date-partitioned table reads one partition instead of the whole table.
+    """
+    if dated:
+        last_date = candles.agg(F.max("trade_date")).scalar()
+        return candles.where(F.col("trade_date") >= last_date).agg(F.max("window_start")).scalar()
     return candles.agg(F.max("window_start")).scalar()
 
 
-def trailing_window(candles: DataFrame, span: str = "1 hour") -> DataFrame:
+def trailing_window(candles: DataFrame, span: str = "1 hour", dated: bool = False) -> DataFrame:
     """Keep candles with M - span <= window_start <= M.
 
-    On a table partitioned by trade_date the same bounds also prune dates.
+    On a table partitioned by trade_date the same bounds also prune dates;
+    see latest_window_start for `dated`.
     """
-    anchor = latest_window_start(candles)
+    anchor = latest_window_start(candles, dated and "trade_date" in candles.columns)
     lower = anchor - F.expr(f"INTERVAL {span}")
     kept = candles.where(F.col("window_start").between(lower, anchor))
     if "trade_date" in candles.columns:

@@ -122,15 +122,20 @@ def upsert_candles(
     without updates are not touched. Applying the same updates twice changes
     only ingested_at. Returns the table as read afterwards.
     """
-    fresh = stored_form(updates, now)
-    with writer_lock(spark, table):
-        if not table_exists(spark, table):
-            write_candle_table(fresh.select(*STORED_CANDLE_COLUMNS), table)
-        else:
-            dates = [r[0] for r in fresh.select("trade_date").distinct().collect()]
-            if dates:
-                stored = read_candle_table(spark, table).where(F.col("trade_date").isin(dates))
-                replace_dates(spark, table, merge_candles(stored, fresh))
+    # The updates feed the date list, the merge and the staged write; keep
+    # them so their plan runs once.
+    fresh = stored_form(updates, now).persist()
+    try:
+        with writer_lock(spark, table):
+            if not table_exists(spark, table):
+                write_candle_table(fresh.select(*STORED_CANDLE_COLUMNS), table)
+            else:
+                dates = [r[0] for r in fresh.select("trade_date").distinct().collect()]
+                if dates:
+                    stored = read_candle_table(spark, table).where(F.col("trade_date").isin(dates))
+                    replace_dates(spark, table, merge_candles(stored, fresh))
+    finally:
+        fresh.unpersist()
     return read_candle_table(spark, table)
 
 

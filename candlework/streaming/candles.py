@@ -108,6 +108,10 @@ def write_each_batch(sinks: Sequence) -> callable:
 
 
 NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# Keeps window state off the JVM heap, in local RocksDB files checkpointed
+# with the query; the provider is fixed by a query's first start.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_candle_stream(
@@ -117,6 +121,7 @@ def start_candle_stream(
     trigger: dict = LIVE_TRIGGER,
     name: str | None = None,
     no_data_batches: bool = False,
+    state_store: str | None = ROCKSDB_STATE_STORE,
 ) -> StreamingQuery:
     """Start an update-mode query writing changed candles to every sink.
 
@@ -133,7 +138,10 @@ def start_candle_stream(
     )
     if name:
         writer = writer.queryName(name)
-    return _start_with(candles.sparkSession, writer, {NO_DATA_BATCHES: str(no_data_batches).lower()})
+    settings = {NO_DATA_BATCHES: str(no_data_batches).lower()}
+    if state_store:
+        settings[STATE_STORE] = state_store
+    return _start_with(candles.sparkSession, writer, settings)
 
 
 def _start_with(spark: SparkSession, writer, settings: dict[str, str]) -> StreamingQuery:
@@ -152,6 +160,18 @@ def _start_with(spark: SparkSession, writer, settings: dict[str, str]) -> Stream
                 spark.conf.set(k, v)
 
 
+def preview_stream(candles: DataFrame, rows: int = 20, trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
+    """Print up to `rows` changed candles per micro-batch, untruncated."""
+    return (
+        candles.writeStream.outputMode("update")
+        .format("console")
+        .option("numRows", str(rows))
+        .option("truncate", "false")
+        .trigger(**trigger)
+        .start()
+    )
+
+
 def dropped_by_watermark(query: StreamingQuery) -> int:
     """Rows dropped as late over the query's recent progress reports."""
     total = 0

@@ -63,3 +63,26 @@ def start_changelog_upsert(
         .trigger(**trigger)
         .start()
     )
+
+
+class ChangelogJdbcUpsert:
+    """foreachBatch sink applying candle messages to a relational table: one
+    staging table and one merge transaction per micro-batch."""
+
+    def __init__(self, url: str, table: str, quarantine: str, properties: dict[str, str] | None = None,
+                 dialect: str = "merge"):
+        self.url, self.table, self.properties, self.dialect = url, table, properties or {}, dialect
+        self.quarantine = quarantine.rstrip("/")
+
+    def __call__(self, messages: DataFrame, batch_id: int) -> None:
+        from candlework.sources.jdbc import upsert_candles_jdbc
+
+        decoded = decode_candles(messages).persist()
+        try:
+            rejected_candles(decoded).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
+                f"{self.quarantine}/batch_id={batch_id}"
+            )
+            latest = latest_candles(accepted_candles(decoded)).drop("partition", "offset")
+            upsert_candles_jdbc(messages.sparkSession, latest, self.url, self.table, self.properties, self.dialect)
+        finally:
+            decoded.unpersist()

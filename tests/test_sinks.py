@@ -90,3 +90,24 @@ def test_plans_stay_in_the_jvm(spark):
                 dashboard.top_turnover_symbols, trade_log.number_contracts]:
         plan = job(spark, tables)._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "EvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_trailing_window_from_the_latest_partition(spark):
+    from candlework.operators.market import trailing_window
+
+    tables = data_dir("sf0.01")
+    path = new_work_dir(spark, "anchor-test")
+    write_candle_table(read_table(spark, tables, "candle_store"), path)
+    table = spark.read.parquet(path)
+    dated = trailing_window(table, dated=True)
+    plain = trailing_window(read_table(spark, tables, "candle_store"))
+    assert sorted(map(repr, dated.collect())) == sorted(map(repr, plain.collect()))
+
+
+def test_jdbc_merge_statement_replaces_every_field():
+    from candlework.sources.jdbc import merge_statement
+
+    sql = merge_statement("candles", "stage")
+    assert sql.startswith("MERGE INTO candles t USING stage s ON t.symbol = s.symbol AND t.window_start = s.window_start")
+    assert "ingested_at = s.ingested_at" in sql and "trade_date" not in sql
+    assert "ON CONFLICT (symbol, window_start) DO UPDATE" in merge_statement("candles", "stage", "postgres")
