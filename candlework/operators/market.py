@@ -60,6 +60,11 @@ def threshold_level(value: Column, steps: Sequence[float]) -> Column:
     return level.cast("int")
 
 
+def threshold_band(df: DataFrame, col: str, steps: Sequence[float], name: str | None = None) -> DataFrame:
+    """Add `<col>_level`: how many of the alert steps the column reaches."""
+    return df.withColumn(name or f"{col}_level", threshold_level(F.col(col), steps))
+
+
 def pipeline_health(candles: DataFrame) -> DataFrame:
     """One row over the whole table: candles, distinct symbols and the latest
     window_start (not ingested_at). An empty table gives 0, 0 and null."""

@@ -182,7 +182,12 @@ def rejected_candles(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reject_reason").isNotNull()).select("partition", "offset", "reject_reason")
 
 
+def ingest_metrics(checked: DataFrame, reason: str = "reject_reason") -> DataFrame:
+    """Rows per outcome of a checked DataFrame: 'accepted' or its reason."""
+    outcome = F.coalesce(F.col(reason), F.lit("accepted"))
+    return checked.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("messages"))
+
+
 def candle_ingest_metrics(decoded: DataFrame) -> DataFrame:
-    """Messages per outcome: 'accepted' or the reject reason."""
-    outcome = F.coalesce(F.col("reject_reason"), F.lit("accepted"))
-    return decoded.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("messages"))
+    """Candle messages per outcome: 'accepted' or the reject reason."""
+    return ingest_metrics(decoded)

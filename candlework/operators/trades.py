@@ -39,6 +39,9 @@ def parse_trade_times(raw_trades: DataFrame) -> DataFrame:
     return raw_trades.withColumn("trade_time", parsed).where(F.col("trade_time").isNotNull())
 
 
+drop_untimed_trades = parse_trade_times
+
+
 def concat_trades(*logs: DataFrame) -> DataFrame:
     """UNION ALL of trade logs by column name; duplicates stay."""
     out = logs[0]

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from candlework.operators.trades import sort_trades
 from candlework.schemas import RAW_TRADE_COLUMNS
+from candlework.sources.tables import read_trade_log
 
 
 def write_trades_csv(raw_trades: DataFrame, path: str, mode: str = "errorifexists") -> str:
@@ -25,3 +26,9 @@ def write_trades_csv(raw_trades: DataFrame, path: str, mode: str = "errorifexist
         .csv(path)
     )
     return path
+
+
+def read_trades_csv(spark: SparkSession, *paths: str) -> DataFrame:
+    """Typed scan of headed nine-column trade CSV files (a folder of daily
+    files reads as one table); a bad number or a missing path fails."""
+    return read_trade_log(spark, *paths, fmt="csv")

@@ -37,6 +37,9 @@ def stream_ohlcv(trades: DataFrame, width: str = "1 minute", lateness: str = "10
     return ohlcv(trades.withWatermark("trade_time", lateness), width)
 
 
+stream_late_data = stream_ohlcv
+
+
 def trade_message_candles(messages: DataFrame, width: str = "1 minute", lateness: str = "10 minutes") -> DataFrame:
     """Decode a trade-message stream and keep candles under the watermark."""
     return stream_ohlcv(decode_trades(messages), width, lateness)
@@ -160,6 +163,19 @@ def _start_with(spark: SparkSession, writer, settings: dict[str, str]) -> Stream
                 spark.conf.set(k, v)
 
 
+def publish_candles(
+    candles: DataFrame, target: str, checkpoint: str, fmt: str = "parquet", trigger: dict = LIVE_TRIGGER
+) -> StreamingQuery:
+    """Stream every changed candle to the candle topic as a keyed snapshot."""
+    return start_candle_stream(candles, [CandleTopicSink(target, fmt)], checkpoint, trigger)
+
+
+def stream_fanout(candles: DataFrame, sinks: Sequence, checkpoint: str, trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
+    """Send the same changed candles to several sinks from one query, each
+    micro-batch computed once."""
+    return start_candle_stream(candles, sinks, checkpoint, trigger)
+
+
 def preview_stream(candles: DataFrame, rows: int = 20, trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
     """Print up to `rows` changed candles per micro-batch, untruncated."""
     return (

@@ -86,3 +86,6 @@ class ChangelogJdbcUpsert:
             upsert_candles_jdbc(messages.sparkSession, latest, self.url, self.table, self.properties, self.dialect)
         finally:
             decoded.unpersist()
+
+
+stream_upsert = start_changelog_upsert
