@@ -230,7 +230,7 @@ NUMBER_CONTRACTS_SQL = f"""
 WITH {TIMED_TRADES_CTE}
 SELECT contract_no, ts AS trade_time,
   strftime(CAST(ts AS DATE), '%Y%m%d') || '-' ||
-    lpad(CAST(row_number() OVER (PARTITION BY CAST(ts AS DATE) ORDER BY us, contract_no NULLS FIRST) AS VARCHAR), 6, '0')
+    printf('%06d', row_number() OVER (PARTITION BY CAST(ts AS DATE) ORDER BY us, contract_no NULLS FIRST))
     AS new_contract_no
 FROM timed"""
 

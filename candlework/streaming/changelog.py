@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlework.operators.merge import latest_candles, rollup_touched, touched_buckets
-from candlework.operators.messages import accepted_candles, decode_candles, rejected_candles
+from candlework.operators.messages import accepted_candles, decode_candles, ingest_metrics, rejected_candles
 from candlework.sources.candle_table import replace_rollup_rows, upsert_candles
 from candlework.streaming.candles import LIVE_TRIGGER
 
@@ -26,10 +26,11 @@ from candlework.streaming.candles import LIVE_TRIGGER
 class ChangelogUpsert:
     """foreachBatch sink applying candle messages to the candle table."""
 
-    def __init__(self, table: str, quarantine: str, rollup: str | None = None):
+    def __init__(self, table: str, quarantine: str, rollup: str | None = None, metrics: str | None = None):
         self.table = table
         self.quarantine = quarantine.rstrip("/")
         self.rollup = rollup
+        self.metrics = metrics.rstrip("/") if metrics else None
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
         spark = messages.sparkSession
@@ -38,6 +39,10 @@ class ChangelogUpsert:
             rejected_candles(decoded).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
                 f"{self.quarantine}/batch_id={batch_id}"
             )
+            if self.metrics:
+                ingest_metrics(decoded).select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*").write.mode(
+                    "overwrite"
+                ).parquet(f"{self.metrics}/batch={batch_id}")
             accepted = accepted_candles(decoded)
             table = upsert_candles(spark, self.table, latest_candles(accepted))
             if self.rollup:
@@ -55,10 +60,15 @@ def start_changelog_upsert(
     checkpoint: str,
     rollup: str | None = None,
     trigger: dict = LIVE_TRIGGER,
+    metrics: str | None = None,
 ) -> StreamingQuery:
-    """Start the changelog upsert on a stream of raw candle messages."""
+    """Start the changelog upsert on a stream of raw candle messages.
+
+    With `metrics`, each micro-batch also records its message count per
+    outcome (accepted or reject reason) under that folder.
+    """
     return (
-        messages.writeStream.foreachBatch(ChangelogUpsert(table, quarantine, rollup))
+        messages.writeStream.foreachBatch(ChangelogUpsert(table, quarantine, rollup, metrics))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
