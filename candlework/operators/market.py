@@ -34,13 +34,16 @@ def latest_window_start(candles: DataFrame, dated: bool = False) -> Column:
 def trailing_window(candles: DataFrame, span: str = "1 hour", dated: bool = False) -> DataFrame:
     """Keep candles with M - span <= window_start <= M.
 
-    On a table partitioned by trade_date the same bounds also prune dates;
-    see latest_window_start for `dated`.
+    The anchor is a scalar subquery whose value Spark pushes into the Parquet
+    scan, so only row groups near the latest candle are read. With `dated`
+    (see latest_window_start) the anchor comes from the latest date and the
+    same bounds prune trade_date partitions.
     """
-    anchor = latest_window_start(candles, dated and "trade_date" in candles.columns)
+    dated = dated and "trade_date" in candles.columns
+    anchor = latest_window_start(candles, dated)
     lower = anchor - F.expr(f"INTERVAL {span}")
     kept = candles.where(F.col("window_start").between(lower, anchor))
-    if "trade_date" in candles.columns:
+    if dated:
         kept = kept.where(F.col("trade_date") >= utc_date(lower))
     return kept
 
