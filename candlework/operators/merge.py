@@ -17,15 +17,22 @@ from candlework.schemas import CANDLE_COLUMNS, CANDLE_KEY, STORED_CANDLE_COLUMNS
 ROLLUP_WIDTH_MICROS = 5 * 60 * 1_000_000
 
 
-def latest_candles(candles: DataFrame, version: list[str] = ["partition", "offset"]) -> DataFrame:
+def latest_candles(
+    candles: DataFrame, version: list[str] = ["partition", "offset"], valid: Column | None = None
+) -> DataFrame:
     """Collapse a candle changelog to the newest snapshot of each
     (symbol, window_start), newest meaning the highest `version` tuple.
 
     An aggregate rather than a window, so repeated snapshots of a hot key
-    are combined before the shuffle.
+    are combined before the shuffle. With `valid`, only rows where it holds
+    take part; they are chosen inside the aggregate rather than by a filter
+    in front of it, so an expensive validity test is evaluated once per row.
     """
     payload = F.struct(*[F.col(c) for c in CANDLE_COLUMNS + version])
-    newest = candles.groupBy(*CANDLE_KEY).agg(F.max_by(payload, F.struct(*version)).alias("_newest"))
+    order = F.struct(*version) if valid is None else F.when(valid, F.struct(*version))
+    newest = candles.groupBy(*CANDLE_KEY).agg(F.max_by(payload, order).alias("_newest"))
+    if valid is not None:
+        newest = newest.where(F.col("_newest").isNotNull())
     return newest.select(*[F.col("_newest").getField(c).alias(c) for c in CANDLE_COLUMNS + version])
 
 

@@ -173,7 +173,12 @@ def decode_candles(messages: DataFrame) -> DataFrame:
 
 
 def accepted_candles(decoded: DataFrame) -> DataFrame:
-    """Decoded candle messages without a reject reason."""
+    """Decoded candle messages without a reject reason.
+
+    Spark pushes this filter into the decoding projection and evaluates the
+    JSON checks once per referenced field there; persist `decoded` first when
+    it feeds several outputs, or collapse with latest_candles(valid=...).
+    """
     return decoded.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 

@@ -6,6 +6,7 @@ folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlework.operators import merge as G
 from candlework.operators import messages as X
@@ -160,7 +161,7 @@ SELECT coalesce(reject_reason, 'accepted') AS outcome, count(*) AS messages FROM
 def latest_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest accepted snapshot of each candle in the changelog."""
     decoded = X.decode_candles(_messages(spark, tables_dir, "candle_changes"))
-    return G.latest_candles(X.accepted_candles(decoded))
+    return G.latest_candles(decoded, valid=F.col("reject_reason").isNull())
 
 
 LATEST_CANDLES_SQL = f"""

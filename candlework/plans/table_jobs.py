@@ -9,6 +9,7 @@ resulting table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlework.operators import candles as C
 from candlework.operators import merge as G
@@ -88,15 +89,15 @@ def candle_changelog_upsert_batch(spark: SparkSession, tables_dir: str) -> DataF
     collapse to the newest snapshot per key and upsert."""
     table = _working_table(spark, tables_dir, "changelog-upsert")
     decoded = X.decode_candles(read_table(spark, tables_dir, "candle_changes"))
-    latest = G.latest_candles(X.accepted_candles(decoded))
+    latest = G.latest_candles(decoded, valid=F.col("reject_reason").isNull()).drop("partition", "offset")
     return upsert_candles(spark, table, latest)
 
 
 def changelog_rollup_refresh_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """After the changelog upsert, the rollup rows of every touched bucket."""
     table = _working_table(spark, tables_dir, "changelog-rollup")
-    decoded = X.decode_candles(read_table(spark, tables_dir, "candle_changes"))
+    decoded = X.decode_candles(read_table(spark, tables_dir, "candle_changes")).persist()
     accepted = X.accepted_candles(decoded)
-    upserted = upsert_candles(spark, table, G.latest_candles(accepted))
+    upserted = upsert_candles(spark, table, G.latest_candles(accepted).drop("partition", "offset"))
     touched = G.touched_buckets(accepted)
     return G.rollup_touched(upserted, touched)
