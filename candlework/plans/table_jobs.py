@@ -19,7 +19,7 @@ from candlework.plans.trade_log import trade_candles
 from candlework.sources.candle_table import (
     copy_table,
     read_candle_table,
-    replace_rollup_rows,
+    refresh_rollup_table,
     upsert_candles,
 )
 from candlework.sources.tables import new_work_dir, read_table
@@ -68,10 +68,9 @@ def rollup_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     as_of being the latest window_end; writes them into a rollup table and
     returns the refreshed rows."""
     candles = read_table(spark, tables_dir, "candle_store")
-    fresh = G.refresh_rollup(candles)
     table = new_work_dir(spark, "rollup")
-    replace_rollup_rows(spark, table, fresh, fresh)
-    return fresh
+    refresh_rollup_table(spark, table, candles)
+    return G.refresh_rollup(candles)
 
 
 ROLLUP_REFRESH_SQL = f"""

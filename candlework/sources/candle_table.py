@@ -165,3 +165,44 @@ def replace_rollup_rows(spark: SparkSession, table: str, fresh: DataFrame, scope
                 kept = stored.join(scoped.drop("trade_date"), ["symbol", "window_start"], "left_anti")
                 replace_dates(spark, table, kept.select(*columns).unionByName(fresh.select(*columns)), columns)
     return read_candle_table(spark, table)
+
+
+def refresh_rollup_table(
+    spark: SparkSession,
+    table: str,
+    candles: DataFrame,
+    as_of=None,
+    start_offset: str = "1 hour",
+    end_offset: str = "5 minutes",
+) -> DataFrame:
+    """Refresh the 5-minute rollup table for the buckets inside
+    [as_of - start_offset, as_of - end_offset).
+
+    Every stored rollup row of a bucket in that range is replaced, including
+    buckets that no longer have candles; rows outside it are kept and dates
+    outside it are not rewritten. as_of defaults to the latest window_end.
+    Returns the refreshed rows.
+    """
+    from candlework.operators.merge import refresh_rollup
+    from candlework.schemas import ROLLUP_COLUMNS
+
+    if as_of is None:
+        as_of = candles.agg(F.max("window_end")).first()[0]
+    if as_of is None:
+        return refresh_rollup(candles.limit(0))
+    anchor = F.lit(as_of).cast("timestamp")
+    lo = anchor - F.expr(f"INTERVAL {start_offset}")
+    hi = anchor - F.expr(f"INTERVAL {end_offset}")
+    fresh = refresh_rollup(candles, anchor, start_offset, end_offset)
+    columns = ROLLUP_COLUMNS + ["trade_date"]
+    dated = with_trade_date(fresh.select(*ROLLUP_COLUMNS))
+    with writer_lock(spark, table):
+        if not table_exists(spark, table):
+            write_candle_table(dated, table)
+        else:
+            bounds = spark.range(1).select(utc_date(lo).alias("a"), utc_date(hi).alias("b")).first()
+            stored = read_candle_table(spark, table).where(F.col("trade_date").between(bounds.a, bounds.b))
+            in_range = (F.col("window_start") >= lo) & (F.col("window_start") < hi)
+            kept = stored.where(~in_range)
+            replace_dates(spark, table, kept.select(*columns).unionByName(dated.select(*columns)), columns)
+    return fresh

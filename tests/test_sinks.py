@@ -111,3 +111,25 @@ def test_jdbc_merge_statement_replaces_every_field():
     assert sql.startswith("MERGE INTO candles t USING stage s ON t.symbol = s.symbol AND t.window_start = s.window_start")
     assert "ingested_at = s.ingested_at" in sql and "trade_date" not in sql
     assert "ON CONFLICT (symbol, window_start) DO UPDATE" in merge_statement("candles", "stage", "postgres")
+
+
+def test_rollup_refresh_replaces_its_range_only(spark):
+    import datetime as dt
+
+    from candlework.sources.candle_table import read_candle_table, refresh_rollup_table
+
+    cols = ("symbol string, window_start timestamp, window_end timestamp, open double, high double, low double, "
+            "close double, volume bigint, turnover double, trade_count int, vwap double, sector string")
+
+    def candle(sym, h, m, vol):
+        start = dt.datetime(2024, 1, 1, h, m)
+        return (sym, start, start + dt.timedelta(minutes=1), 1.0, 1.0, 1.0, 1.0, vol, float(vol), 1, 1.0, "S")
+
+    table = new_work_dir(spark, "rollup-range")
+    first = spark.createDataFrame([candle("AAA", 11, 0, 1), candle("BBB", 11, 30, 2), candle("AAA", 12, 0, 3)], cols)
+    refresh_rollup_table(spark, table, first, as_of=dt.datetime(2024, 1, 1, 12, 0))
+    # BBB's 11:30 candle disappears and AAA's 11:35 one appears.
+    second = spark.createDataFrame([candle("AAA", 11, 0, 1), candle("AAA", 11, 35, 4), candle("AAA", 12, 0, 3)], cols)
+    refresh_rollup_table(spark, table, second, as_of=dt.datetime(2024, 1, 1, 12, 0))
+    rows = sorted((r.symbol, r.window_start.strftime("%H:%M"), r.volume) for r in read_candle_table(spark, table).collect())
+    assert rows == [("AAA", "11:00", 1), ("AAA", "11:35", 4)]
