@@ -30,7 +30,11 @@ def parse_trade_time(text: Column | str) -> Column:
     day-first text, an impossible date) gives null; parsing never fails.
     """
     text = _col(text)
-    parsed = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ss.SSSX"))
+    # Once the shape is checked, Spark's own string-to-timestamp cast (about
+    # twice as fast as a pattern formatter) reads the text; the Z suffix
+    # makes it UTC whatever the session zone, and an impossible date or time
+    # gives null.
+    parsed = F.concat(text, F.lit("Z")).try_cast("timestamp")
     return F.when(text.rlike(TRADE_TIME_PATTERN), parsed)
 
 
