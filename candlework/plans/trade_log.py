@@ -8,7 +8,6 @@ named) from the tables folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candlework.operators import candles as C
 from candlework.operators import market as M

@@ -15,7 +15,7 @@ from candlework.operators import merge as G
 from candlework.operators import messages as X
 from candlework.operators import trades as T
 from candlework.schemas import MESSAGE_SCHEMA, RAW_TRADE_SCHEMA
-from candlework.sources.candle_table import read_candle_table, upsert_candles, write_candle_table
+from candlework.sources.candle_table import upsert_candles, write_candle_table
 from candlework.sources.tables import new_work_dir
 
 # Trades of two symbols: a timestamp tie at 11:00, both edges of the 11:00
