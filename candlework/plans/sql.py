@@ -68,3 +68,25 @@ candles AS (
     trade_count, {half_up_cents('tcents', 'volume')} AS vwap, sector
   FROM agg
 )"""
+
+
+CANDLE_FIELDS = ["symbol", "window_start", "window_end", "open", "high", "low", "close", "volume", "turnover",
+                 "trade_count", "vwap", "sector"]
+
+
+def merged_store_rows(fresh_cte: str) -> str:
+    """SQL of candle_store after a merge with the candles of CTE `fresh`
+    (naive UTC timestamps), leaving out ingested_at: stored rows whose key no
+    storable fresh candle has, plus every storable fresh candle."""
+    not_null = " AND ".join(f"{c} IS NOT NULL" for c in CANDLE_FIELDS)
+    cols = "open, high, low, close, volume, turnover"
+    return f"""
+WITH {fresh_cte},
+ok AS (SELECT * FROM fresh WHERE {not_null})
+SELECT symbol, window_start, window_end, {cols}, CAST(trade_count AS INTEGER) AS trade_count, vwap, sector,
+       CAST(window_start AS DATE) AS trade_date
+FROM ok
+UNION ALL
+SELECT symbol, {utc_ts('window_start')}, {utc_ts('window_end')}, {cols}, trade_count, vwap, sector, trade_date
+FROM candle_store c
+WHERE NOT EXISTS (SELECT 1 FROM ok WHERE ok.symbol = c.symbol AND ok.window_start = {utc_ts('c.window_start')})"""

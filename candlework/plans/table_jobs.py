@@ -54,6 +54,16 @@ def candle_batch_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert_candles(spark, table, fresh)
 
 
+def _candle_batch_upsert_rows_sql() -> str:
+    from candlework.plans.sql import TIMED_TRADES_CTE, candles_from_timed, merged_store_rows
+
+    return merged_store_rows(f"{TIMED_TRADES_CTE}, {candles_from_timed(60_000_000)}, fresh AS (SELECT * FROM candles)")
+
+
+# The table after candle_batch_upsert, without the write time.
+CANDLE_BATCH_UPSERT_ROWS_SQL = _candle_batch_upsert_rows_sql()
+
+
 def trade_topic_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild candles from the trade topic read as a table and merge them
     into the candle table."""
@@ -63,6 +73,13 @@ def trade_topic_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert_candles(spark, table, fresh)
 
 
+def _trade_topic_backfill_rows_sql() -> str:
+    from candlework.plans.sql import candles_from_timed, merged_store_rows
+    from candlework.plans.streams import decoded_timed_cte
+
+    return merged_store_rows(f"{decoded_timed_cte()}, {candles_from_timed(60_000_000)}, fresh AS (SELECT * FROM candles)")
+
+
 def rollup_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh the rollup buckets inside [as_of - 1 hour, as_of - 5 minutes),
     as_of being the latest window_end; writes them into a rollup table and
@@ -100,3 +117,7 @@ def changelog_rollup_refresh_batch(spark: SparkSession, tables_dir: str) -> Data
     upserted = upsert_candles(spark, table, G.latest_candles(accepted).drop("partition", "offset"))
     touched = G.touched_buckets(accepted)
     return G.rollup_touched(upserted, touched)
+
+
+# The table after trade_topic_backfill, without the write time.
+TRADE_TOPIC_BACKFILL_ROWS_SQL = _trade_topic_backfill_rows_sql()
