@@ -46,17 +46,19 @@ def trade_message_candles(messages: DataFrame, width: str = "1 minute", lateness
 
 
 class EmissionLog:
-    """Every emitted candle version, stored per batch id under `path`.
+    """Every emitted candle version, appended under `path` by batch id.
 
-    The last emission of each key is the current candle; a replayed batch
-    overwrites its own folder.
+    The last emission of each key is the current candle. A replayed batch
+    appends the same rows again, which the collapse by key absorbs, so
+    nothing is ever deleted.
     """
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        batch.select(*CANDLE_COLUMNS).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        tagged = batch.select(*CANDLE_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch_id"))
+        tagged.write.mode("append").partitionBy("batch_id").parquet(self.path)
 
     def current(self, spark: SparkSession) -> DataFrame:
         emitted = spark.read.parquet(self.path)
@@ -77,9 +79,11 @@ class CandleTopicSink:
                 writer = writer.option(k, v)
             writer.save()
         else:
-            messages.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-                f"{self.target}/batch_id={batch_id}"
-            )
+            # At least once, as on a topic: a replayed batch appends its
+            # messages again and readers keep the last message per key.
+            messages.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(
+                "batch_id"
+            ).parquet(self.target)
 
     def messages(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.target)

@@ -23,6 +23,13 @@ from candlework.sources.candle_table import replace_rollup_rows, upsert_candles
 from candlework.streaming.candles import LIVE_TRIGGER
 
 
+def _append(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Append rows tagged with their batch id; a replayed batch appends the
+    same rows again, so readers keep distinct rows."""
+    tagged = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    tagged.write.mode("append").partitionBy("batch_id").parquet(folder)
+
+
 class ChangelogUpsert:
     """foreachBatch sink applying candle messages to the candle table."""
 
@@ -36,13 +43,9 @@ class ChangelogUpsert:
         spark = messages.sparkSession
         decoded = decode_candles(messages).persist()
         try:
-            rejected_candles(decoded).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-                f"{self.quarantine}/batch_id={batch_id}"
-            )
+            _append(rejected_candles(decoded), self.quarantine, batch_id)
             if self.metrics:
-                ingest_metrics(decoded).select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*").write.mode(
-                    "overwrite"
-                ).parquet(f"{self.metrics}/batch={batch_id}")
+                _append(ingest_metrics(decoded), self.metrics, batch_id)
             accepted = accepted_candles(decoded)
             table = upsert_candles(spark, self.table, latest_candles(accepted))
             if self.rollup:
@@ -89,9 +92,7 @@ class ChangelogJdbcUpsert:
 
         decoded = decode_candles(messages).persist()
         try:
-            rejected_candles(decoded).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-                f"{self.quarantine}/batch_id={batch_id}"
-            )
+            _append(rejected_candles(decoded), self.quarantine, batch_id)
             latest = latest_candles(accepted_candles(decoded)).drop("partition", "offset")
             upsert_candles_jdbc(messages.sparkSession, latest, self.url, self.table, self.properties, self.dialect)
         finally:
