@@ -8,7 +8,8 @@ previous micro-batch set, and state of closed windows is evicted.
 All sinks of one query are written from one `foreachBatch`: the micro-batch
 is computed once, persisted, and handed to each sink; an error in any sink
 fails the micro-batch, which is replayed from the checkpoint on restart.
-Every sink is idempotent for a replayed batch id.
+The table sink is idempotent for a replayed batch; the emission log and the
+topic are at least once, and their readers keep the last row per candle.
 """
 
 from __future__ import annotations

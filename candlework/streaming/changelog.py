@@ -7,8 +7,10 @@ rollup of every touched bucket is recomputed from the table. Offsets are
 committed only after the batch function returns, and a failed write fails
 the batch, so it is replayed rather than lost.
 
-Across micro-batches arrival order is taken as version order, which holds
-for a single-partition topic such as the candle changelog.
+The (partition, offset) of the snapshot stored for each candle is kept in a
+small versions table beside the candle table, so a snapshot from a later
+micro-batch replaces a stored candle only when its version is higher, and the
+result does not depend on where micro-batch boundaries fall.
 """
 
 from __future__ import annotations
@@ -19,9 +21,51 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlework.operators.merge import latest_candles, rollup_touched, touched_buckets
 from candlework.operators.messages import accepted_candles, decode_candles, ingest_metrics, rejected_candles
-from candlework.sources.candle_table import replace_rollup_rows, upsert_candles
+from candlework.functions.times import utc_date
+from candlework.schemas import CANDLE_KEY
+from candlework.sources.candle_table import (
+    read_candle_table,
+    replace_dates,
+    replace_rollup_rows,
+    table_exists,
+    upsert_candles,
+    write_candle_table,
+)
 from candlework.streaming.candles import LIVE_TRIGGER
 
+VERSION_COLUMNS = ["symbol", "window_start", "partition", "offset", "trade_date"]
+
+
+def newer_snapshots(spark, versions: str, latest: DataFrame) -> DataFrame:
+    """The snapshots of `latest` whose (partition, offset) is above the one
+    stored for their candle, or that have none stored."""
+    if not table_exists(spark, versions):
+        return latest
+    dates = [r[0] for r in latest.select(utc_date("window_start")).distinct().collect()]
+    stored = read_candle_table(spark, versions).where(F.col("trade_date").isin(dates)).select(
+        *CANDLE_KEY, F.col("partition").alias("_sp"), F.col("offset").alias("_so")
+    )
+    joined = latest.join(stored, CANDLE_KEY, "left")
+    higher = F.col("_sp").isNull() | (F.col("partition") > F.col("_sp")) | (
+        (F.col("partition") == F.col("_sp")) & (F.col("offset") > F.col("_so"))
+    )
+    return joined.where(higher).drop("_sp", "_so")
+
+
+def record_versions(spark, versions: str, applied: DataFrame) -> None:
+    """Store the versions of the applied snapshots, replacing older ones."""
+    rows = applied.select(*CANDLE_KEY, "partition", "offset", utc_date("window_start").alias("trade_date"))
+    if not table_exists(spark, versions):
+        write_candle_table(rows, versions)
+        return
+    dates = [r[0] for r in rows.select("trade_date").distinct().collect()]
+    if not dates:
+        return
+    stored = read_candle_table(spark, versions).where(F.col("trade_date").isin(dates))
+    kept = stored.join(rows.select(*CANDLE_KEY), CANDLE_KEY, "left_anti")
+    replace_dates(spark, versions, kept.select(*VERSION_COLUMNS).unionByName(rows.select(*VERSION_COLUMNS)),
+                  VERSION_COLUMNS)
+
 
 def _append(rows: DataFrame, folder: str, batch_id: int) -> None:
     """Append rows tagged with their batch id; a replayed batch appends the
@@ -33,8 +77,10 @@ def _append(rows: DataFrame, folder: str, batch_id: int) -> None:
 class ChangelogUpsert:
     """foreachBatch sink applying candle messages to the candle table."""
 
-    def __init__(self, table: str, quarantine: str, rollup: str | None = None, metrics: str | None = None):
+    def __init__(self, table: str, quarantine: str, rollup: str | None = None, metrics: str | None = None,
+                 versions: str | None = None):
         self.table = table
+        self.versions = versions or table.rstrip("/") + "_versions"
         self.quarantine = quarantine.rstrip("/")
         self.rollup = rollup
         self.metrics = metrics.rstrip("/") if metrics else None
@@ -47,7 +93,12 @@ class ChangelogUpsert:
             if self.metrics:
                 _append(ingest_metrics(decoded), self.metrics, batch_id)
             accepted = accepted_candles(decoded)
-            table = upsert_candles(spark, self.table, latest_candles(accepted))
+            latest = newer_snapshots(spark, self.versions, latest_candles(accepted)).persist()
+            try:
+                table = upsert_candles(spark, self.table, latest.drop("partition", "offset"))
+                record_versions(spark, self.versions, latest)
+            finally:
+                latest.unpersist()
             if self.rollup:
                 touched = touched_buckets(accepted).withColumnRenamed("_bucket", "window_start")
                 fresh = rollup_touched(table, touched.withColumnRenamed("window_start", "_bucket"))

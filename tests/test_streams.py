@@ -138,3 +138,33 @@ def test_failed_batch_is_replayed(spark):
     _run(spark, f"{work}/in", work, [table, flaky])
     rows = read_candle_table(spark, f"{work}/table").collect()
     assert [(r.window_start, r.trade_count) for r in rows] == [(dt.datetime(2024, 1, 1, 11, 0), 2)]
+
+
+def test_changelog_keeps_the_highest_version_across_batches(spark):
+    import json
+
+    from candlework.schemas import MESSAGE_SCHEMA
+    from candlework.streaming.changelog import start_changelog_upsert
+
+    work = new_work_dir(spark, "versions-test")
+    snapshot = {"symbol": "AAA", "window_start": "2024-01-01T11:00:00.000Z", "window_end": "2024-01-01T11:01:00.000Z",
+                "open": 1.0, "high": 1.0, "low": 1.0, "close": 1.0, "turnover": 1.0, "trade_count": 1,
+                "vwap": 1.0, "sector": "S"}
+    # Two micro-batches: the second holds a lower (partition, offset) than
+    # the first for the same candle, so the first must stay.
+    batches = [[(1, 3, 50)], [(0, 9, 70)]]
+    os.makedirs(f"{work}/in")
+    for b, rows in enumerate(batches):
+        data = [(b"AAA", json.dumps({**snapshot, "volume": v}).encode(), "floor.ohlcv_1min", p, o,
+                 dt.datetime(2024, 1, 1, 11, 1)) for p, o, v in rows]
+        tmp = f"{work}/tmp{b}"
+        spark.createDataFrame(data, MESSAGE_SCHEMA).coalesce(1).write.parquet(tmp)
+        for name in os.listdir(tmp):
+            if name.endswith(".parquet"):
+                os.rename(f"{tmp}/{name}", f"{work}/in/b{b}.parquet")
+                os.utime(f"{work}/in/b{b}.parquet", (1_700_000_000 + b * 10,) * 2)
+    stream = read_message_stream(spark, f"{work}/in", max_per_trigger=1)
+    query = start_changelog_upsert(stream, f"{work}/table", f"{work}/quarantine", f"{work}/checkpoint",
+                                   trigger=DRAIN_TRIGGER)
+    query.awaitTermination()
+    assert [r.volume for r in read_candle_table(spark, f"{work}/table").collect()] == [50]
