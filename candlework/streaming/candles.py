@@ -25,8 +25,11 @@ from candlework.operators.merge import latest_candles
 from candlework.operators.messages import decode_trades, encode_candles
 from candlework.schemas import CANDLE_COLUMNS
 from candlework.sources.candle_table import upsert_candles
-from candlework.sources.topics import KAFKA_PRODUCER_OPTIONS
+from candlework.sources.topics import KAFKA_PRODUCER_OPTIONS, as_topic_rows
 
+# Offsets reserved per micro-batch in a file topic: batch b's messages get
+# offsets from b * 2**32, so a later snapshot of a candle has a higher one.
+OFFSETS_PER_BATCH = 1 << 32
 # Live pacing: one micro-batch every 10 seconds.
 LIVE_TRIGGER = {"processingTime": "10 seconds"}
 # Drain what is available, in as many micro-batches as the source limits ask.
@@ -81,13 +84,15 @@ class CandleTopicSink:
             writer.save()
         else:
             # At least once, as on a topic: a replayed batch appends its
-            # messages again and readers keep the last message per key.
-            messages.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(
+            # messages again, with the same offsets.
+            first = F.lit(batch_id).cast("bigint") * F.lit(OFFSETS_PER_BATCH)
+            rows = as_topic_rows(messages, self.topic, 1, first)
+            rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(
                 "batch_id"
             ).parquet(self.target)
 
     def messages(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.target)
+        return spark.read.parquet(self.target).drop("batch_id")
 
 
 class CandleTableSink:

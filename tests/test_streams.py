@@ -103,9 +103,7 @@ def test_two_sinks_agree(spark):
     table = CandleTableSink(f"{work}/table")
     _run(spark, f"{work}/in", work, [topic, table])
     messages = topic.messages(spark)
-    decoded = X.decode_candles(messages.select("key", "value", F.lit("t").alias("topic"),
-                                                F.lit(0).alias("partition"), F.col("batch_id").alias("offset"),
-                                                F.current_timestamp().alias("timestamp")))
+    decoded = X.decode_candles(messages)
     from candlework.operators.merge import latest_candles
 
     last = {(r.symbol, r.window_start): tuple(r)[:12]
@@ -168,3 +166,24 @@ def test_changelog_keeps_the_highest_version_across_batches(spark):
                                    trigger=DRAIN_TRIGGER)
     query.awaitTermination()
     assert [r.volume for r in read_candle_table(spark, f"{work}/table").collect()] == [50]
+
+
+def test_live_pipelines_on_files(spark):
+    from candlework.streaming.pipelines import start_candle_sink, start_trade_to_candles
+
+    work = new_work_dir(spark, "pipeline-test")
+    _write_batches(spark, f"{work}/trades", LATE_BATCHES)
+    q = start_trade_to_candles(spark, f"{work}/trades", f"{work}/candles", None, f"{work}/cp1", fmt="parquet",
+                               max_per_trigger=1, trigger=DRAIN_TRIGGER)
+    q.awaitTermination()
+    q = start_candle_sink(spark, f"{work}/candles", f"{work}/table", f"{work}/quarantine", f"{work}/cp2",
+                          rollup=f"{work}/rollup", fmt="parquet", trigger=DRAIN_TRIGGER)
+    q.awaitTermination()
+    assert _summary(read_candle_table(spark, f"{work}/table")) == {
+        "11:00": (10.0, 13.0, 4),
+        "11:12": (20.0, 20.0, 1),
+        "11:02": (15.0, 15.0, 1),
+        "11:30": (30.0, 30.0, 1),
+    }
+    # Buckets 11:00 (the 11:00 and 11:02 candles), 11:10 and 11:30.
+    assert read_candle_table(spark, f"{work}/rollup").count() == 3
