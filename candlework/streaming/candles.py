@@ -72,14 +72,14 @@ class EmissionLog:
 class CandleTopicSink:
     """Changed candles as keyed JSON snapshots, to Kafka or a Parquet folder."""
 
-    def __init__(self, target: str, fmt: str = "parquet", topic: str = "floor.ohlcv_1min"):
-        self.target, self.fmt, self.topic = target.rstrip("/"), fmt, topic
+    def __init__(self, target: str, fmt: str = "parquet", topic: str = "floor.ohlcv_1min", **options: str):
+        self.target, self.fmt, self.topic, self.options = target.rstrip("/"), fmt, topic, options
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         messages = encode_candles(batch)
         if self.fmt == "kafka":
             writer = messages.write.format("kafka").option("topic", self.topic)
-            for k, v in KAFKA_PRODUCER_OPTIONS.items():
+            for k, v in {**KAFKA_PRODUCER_OPTIONS, **self.options}.items():
                 writer = writer.option(k, v)
             writer.save()
         else:

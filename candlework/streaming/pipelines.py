@@ -35,11 +35,15 @@ def start_trade_to_candles(
     lateness: str = "10 minutes",
     max_per_trigger: int = 10_000,
     trigger: dict = LIVE_TRIGGER,
+    kafka_options: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Start the candle stream writing the candle topic and, when `table` is
-    given, upserting the candle table from the same micro-batch."""
-    messages = read_trade_stream(spark, trade_topic, fmt, max_per_trigger)
-    sinks = [CandleTopicSink(candle_topic, fmt, topic=candle_topic)]
+    given, upserting the candle table from the same micro-batch.
+    `kafka_options` (such as kafka.bootstrap.servers) go to the Kafka reader
+    and writer."""
+    kafka_options = kafka_options or {}
+    messages = read_trade_stream(spark, trade_topic, fmt, max_per_trigger, **kafka_options)
+    sinks = [CandleTopicSink(candle_topic, fmt, topic=candle_topic, **kafka_options)]
     if table:
         sinks.append(CandleTableSink(table))
     return start_candle_stream(trade_message_candles(messages, lateness=lateness), sinks, checkpoint, trigger)
@@ -55,7 +59,8 @@ def start_candle_sink(
     metrics: str | None = None,
     fmt: str = "kafka",
     trigger: dict = LIVE_TRIGGER,
+    kafka_options: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Start applying the candle topic to the candle table."""
-    messages = read_candle_stream(spark, candle_topic, fmt)
+    messages = read_candle_stream(spark, candle_topic, fmt, **(kafka_options or {}))
     return start_changelog_upsert(messages, table, quarantine, checkpoint, rollup, trigger, metrics)
