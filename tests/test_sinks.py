@@ -133,3 +133,23 @@ def test_rollup_refresh_replaces_its_range_only(spark):
     refresh_rollup_table(spark, table, second, as_of=dt.datetime(2024, 1, 1, 12, 0))
     rows = sorted((r.symbol, r.window_start.strftime("%H:%M"), r.volume) for r in read_candle_table(spark, table).collect())
     assert rows == [("AAA", "11:00", 1), ("AAA", "11:35", 4)]
+
+
+def _unpartitioned_windows(df):
+    """Window operators of the executed plan that have no partitioning."""
+    import re
+
+    partitioned = re.compile(r"\], \[[^\[\]]*\], \[[^\[\]]*\]$")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Window [" in line and not partitioned.search(line.strip())]
+
+
+def test_no_window_spans_the_whole_trade_log(spark):
+    tables = data_dir("sf0.001")
+    for job in [trade_log.log_returns_from_trades, trade_log.number_contracts, trade_log.compound_returns,
+                trade_log.band_prices]:
+        assert _unpartitioned_windows(job(spark, tables)) == [], job.__name__
+    # The replay gaps order the whole log: only the one-row-per-day summary
+    # is ordered in a single partition.
+    single = _unpartitioned_windows(trade_log.trade_gaps(spark, tables))
+    assert len(single) == 1 and "_day_last" in single[0]
