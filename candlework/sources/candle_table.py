@@ -139,6 +139,29 @@ def upsert_candles(
     return read_candle_table(spark, table)
 
 
+def relayout_candle_table(spark: SparkSession, path: str) -> str:
+    """Rewrite an existing candle table in place with the date-partitioned,
+    symbol-sorted layout.
+
+    The new layout is written beside the table and swapped in only once it is
+    complete; the old files are kept under the returned path for the caller
+    to remove when no reader needs them.
+    """
+    import uuid
+
+    base = path.rstrip("/")
+    suffix = uuid.uuid4().hex[:12]
+    fresh, previous = f"{base}.relayout-{suffix}", f"{base}.previous-{suffix}"
+    with writer_lock(spark, base):
+        write_candle_table(with_trade_date(spark.read.parquet(base)), fresh)
+        fs, old = _fs(spark, base)
+        _, new = _fs(spark, fresh)
+        _, kept = _fs(spark, previous)
+        if not fs.rename(old, kept) or not fs.rename(new, old):
+            raise RuntimeError(f"could not swap {fresh} in for {base}")
+    return previous
+
+
 def copy_table(spark: SparkSession, candles: DataFrame, purpose: str) -> str:
     """Write candles as a new candle table in the work area; returns its path."""
     path = new_work_dir(spark, purpose)

@@ -153,3 +153,19 @@ def test_no_window_spans_the_whole_trade_log(spark):
     # is ordered in a single partition.
     single = _unpartitioned_windows(trade_log.trade_gaps(spark, tables))
     assert len(single) == 1 and "_day_last" in single[0]
+
+
+def test_relayout_swaps_in_a_complete_table(spark):
+    import shutil
+
+    from candlework.sources.candle_table import relayout_candle_table
+
+    tables = data_dir("sf0.001")
+    work = new_work_dir(spark, "relayout-test")
+    os.makedirs(work)
+    shutil.copy(os.path.join(tables, "candle_store.parquet"), os.path.join(work, "candles.parquet"))
+    before = sorted(map(repr, spark.read.parquet(os.path.join(work, "candles.parquet")).collect()))
+    previous = relayout_candle_table(spark, os.path.join(work, "candles.parquet"))
+    table = spark.read.parquet(os.path.join(work, "candles.parquet"))
+    assert sorted(map(repr, table.select(*spark.read.parquet(previous).columns).collect())) == before
+    assert any(name.startswith("trade_date=") for name in os.listdir(os.path.join(work, "candles.parquet")))
