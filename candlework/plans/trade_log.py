@@ -20,19 +20,24 @@ from candlework.sources.tables import new_work_dir, read_table, read_trade_log a
 MINUTE_US = 60_000_000
 
 
-def raw_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The trade log with the fixed nine-column schema."""
+def raw_trades(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The trade log with the fixed nine-column schema: `trade_log` of the
+    folder as Parquet, or with fmt="csv" the headed CSV files (for example
+    one per day) in the folder `trade_log`, where a non-numeric value in a
+    numeric column fails the job."""
+    if fmt == "csv":
+        return scan_trade_log(spark, f"{tables_dir.rstrip('/')}/trade_log", fmt="csv")
     return scan_trade_log(spark, table_path(tables_dir, "trade_log"))
 
 
-def timed_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+def timed_trades(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Trades whose time parses; the only filter applied to trades."""
-    return T.parse_trade_times(raw_trades(spark, tables_dir))
+    return T.parse_trade_times(raw_trades(spark, tables_dir, fmt))
 
 
-def trade_candles(spark: SparkSession, tables_dir: str, width: str = "1 minute") -> DataFrame:
+def trade_candles(spark: SparkSession, tables_dir: str, width: str = "1 minute", fmt: str = "parquet") -> DataFrame:
     """OHLCV candles of the trade log."""
-    return C.ohlcv(timed_trades(spark, tables_dir), width)
+    return C.ohlcv(timed_trades(spark, tables_dir, fmt), width)
 
 
 def read_trade_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,12 +59,12 @@ WITH {TIMED_TRADES_CTE}
 SELECT contract_no, symbol, buyer, seller, quantity, rate, amount, ts AS trade_time, sector FROM timed"""
 
 
-def trade_log_to_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trade_log_to_candles(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Batch job: trade log -> 1-minute candles -> date-partitioned table.
 
     Returns the candle table as written.
     """
-    path = copy_table(spark, trade_candles(spark, tables_dir), "trade-candles")
+    path = copy_table(spark, trade_candles(spark, tables_dir, fmt=fmt), "trade-candles")
     return read_candle_table(spark, path)
 
 

@@ -48,6 +48,7 @@ def read_trade_log(spark: SparkSession, *paths: str, fmt: str = "parquet") -> Da
             .option("ignoreTrailingWhiteSpace", False)
             .option("emptyValue", _EMPTY_MARK)
             .option("enforceSchema", False)
+            .option("recursiveFileLookup", True)
             .csv(list(paths))
         )
         # A quoted empty field is an empty string and an unquoted one a null;

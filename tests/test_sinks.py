@@ -169,3 +169,17 @@ def test_relayout_swaps_in_a_complete_table(spark):
     table = spark.read.parquet(os.path.join(work, "candles.parquet"))
     assert sorted(map(repr, table.select(*spark.read.parquet(previous).columns).collect())) == before
     assert any(name.startswith("trade_date=") for name in os.listdir(os.path.join(work, "candles.parquet")))
+
+
+def test_candle_job_reads_daily_csv_files(spark):
+    tables = data_dir("sf0.001")
+    work = new_work_dir(spark, "csv-days")
+    raw = read_table(spark, tables, "trade_log")
+    # One CSV folder per trading day, read back as one table.
+    day = F.substring("trade_time", 1, 10)
+    days = [r[0] for r in raw.select(day).distinct().collect()]
+    for i, d in enumerate(days):
+        write_trades_csv(raw.where(day.eqNullSafe(d)), f"{work}/trade_log/d{i:03d}")
+    from_csv = trade_log.trade_log_to_candles(spark, work, fmt="csv")
+    from_parquet = trade_log.trade_log_to_candles(spark, tables)
+    assert sorted(map(repr, from_csv.collect())) == sorted(map(repr, from_parquet.collect()))
