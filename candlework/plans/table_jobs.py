@@ -17,18 +17,14 @@ from candlework.operators import messages as X
 from candlework.plans.dashboard import rollup_sql
 from candlework.plans.trade_log import trade_candles
 from candlework.sources.candle_table import (
-    copy_table,
     read_candle_table,
     refresh_rollup_table,
     upsert_candles,
+    working_candle_table,
 )
 from candlework.sources.tables import new_work_dir, read_table
 
 
-def _working_table(spark: SparkSession, tables_dir: str, purpose: str) -> str:
-    return copy_table(spark, read_table(spark, tables_dir, "candle_store"), purpose)
-
-
 def candle_table_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the stored candles partitioned by trade_date, each date's files
     sorted by symbol and window_start; returns the new table.
@@ -36,7 +32,7 @@ def candle_table_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     The new layout is written to a fresh folder, so the old one stays whole
     until the caller switches to the returned table.
     """
-    path = _working_table(spark, tables_dir, "candle-layout")
+    path = working_candle_table(spark, tables_dir, "candle-layout")
     return read_candle_table(spark, path)
 
 
@@ -49,7 +45,7 @@ FROM candle_store"""
 
 def candle_batch_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge candles rebuilt from the trade log into the candle table."""
-    table = _working_table(spark, tables_dir, "candle-batch-upsert")
+    table = working_candle_table(spark, tables_dir, "candle-batch-upsert")
     fresh = C.storable_candles(trade_candles(spark, tables_dir))
     return upsert_candles(spark, table, fresh)
 
@@ -67,7 +63,7 @@ CANDLE_BATCH_UPSERT_ROWS_SQL = _candle_batch_upsert_rows_sql()
 def trade_topic_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild candles from the trade topic read as a table and merge them
     into the candle table."""
-    table = _working_table(spark, tables_dir, "topic-backfill")
+    table = working_candle_table(spark, tables_dir, "topic-backfill")
     trades = X.decode_trades(read_table(spark, tables_dir, "trade_messages"))
     fresh = C.storable_candles(C.ohlcv(trades))
     return upsert_candles(spark, table, fresh)
@@ -103,7 +99,7 @@ SELECT * FROM ({rollup_sql(300_000_000, 'src')})"""
 def candle_changelog_upsert_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The changelog applied in one batch: decode, quarantine rejects,
     collapse to the newest snapshot per key and upsert."""
-    table = _working_table(spark, tables_dir, "changelog-upsert")
+    table = working_candle_table(spark, tables_dir, "changelog-upsert")
     decoded = X.decode_candles(read_table(spark, tables_dir, "candle_changes"))
     latest = G.latest_candles(decoded, valid=F.col("reject_reason").isNull()).drop("partition", "offset")
     return upsert_candles(spark, table, latest)
@@ -111,7 +107,7 @@ def candle_changelog_upsert_batch(spark: SparkSession, tables_dir: str) -> DataF
 
 def changelog_rollup_refresh_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """After the changelog upsert, the rollup rows of every touched bucket."""
-    table = _working_table(spark, tables_dir, "changelog-rollup")
+    table = working_candle_table(spark, tables_dir, "changelog-rollup")
     decoded = X.decode_candles(read_table(spark, tables_dir, "candle_changes")).persist()
     accepted = X.accepted_candles(decoded)
     upserted = upsert_candles(spark, table, G.latest_candles(accepted).drop("partition", "offset"))

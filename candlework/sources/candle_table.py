@@ -22,7 +22,7 @@ from candlework.functions.times import utc_date
 from candlework.operators.market import candle_range
 from candlework.operators.merge import merge_candles, stored_form
 from candlework.schemas import STORED_CANDLE_COLUMNS
-from candlework.sources.tables import new_work_dir
+from candlework.sources.tables import new_work_dir, read_table
 
 
 def with_trade_date(candles: DataFrame) -> DataFrame:
@@ -229,3 +229,10 @@ def refresh_rollup_table(
             kept = stored.where(~in_range)
             replace_dates(spark, table, kept.select(*columns).unionByName(dated.select(*columns)), columns)
     return fresh
+
+
+def working_candle_table(spark: SparkSession, tables_dir: str, purpose: str) -> str:
+    """A copy of the folder's `candle_store`, laid out as a candle table in
+    the work area, for jobs that change the table without touching the
+    original; returns its path."""
+    return copy_table(spark, read_table(spark, tables_dir, "candle_store"), purpose)
