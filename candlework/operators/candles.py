@@ -15,6 +15,45 @@ from candlework.functions.money import money_sum, ratio_to_cents
 from candlework.schemas import CANDLE_COLUMNS, ROLLUP_COLUMNS
 
 
+_UNIT_MICROS = {
+    "microsecond": 1,
+    "millisecond": 1_000,
+    "second": 1_000_000,
+    "minute": 60_000_000,
+    "hour": 3_600_000_000,
+    "day": 86_400_000_000,
+    "week": 7 * 86_400_000_000,
+}
+
+
+def duration_micros(text: str) -> int | None:
+    """'5 minutes' -> 300000000; None for text this parser does not know."""
+    parts = text.strip().lower().split()
+    if len(parts) != 2 or not parts[0].isdigit():
+        return None
+    unit = parts[1].rstrip("s")
+    return int(parts[0]) * _UNIT_MICROS[unit] if unit in _UNIT_MICROS else None
+
+
+def _time_buckets(df: DataFrame, time_col: str, width: str, start_time: str | None):
+    """Grouping column plus start and end columns of tumbling windows.
+
+    Streams group by Spark's window struct, which the watermark needs to
+    drop late rows and evict state. Batches group by the bucket start in
+    epoch microseconds instead: the same windows, but a flat long key sorts
+    and hashes faster than a struct.
+    """
+    width_us = duration_micros(width)
+    offset_us = duration_micros(start_time) if start_time else 0
+    if df.isStreaming or width_us is None or offset_us is None:
+        window = F.window(time_col, width, startTime=start_time) if start_time else F.window(time_col, width)
+        return window.alias("_w"), F.col("_w.start"), F.col("_w.end")
+    t = F.unix_micros(F.col(time_col))
+    start = t - F.pmod(t - F.lit(offset_us), F.lit(width_us))
+    begin = F.timestamp_micros(F.col("_w"))
+    return start.alias("_w"), begin, F.timestamp_micros(F.col("_w") + F.lit(width_us))
+
+
 def trade_order() -> Column:
     """Total event-time order of trades inside a candle (nulls sort first)."""
     return F.struct("trade_time", "contract_no", "rate", "sector")
@@ -31,9 +70,10 @@ def ohlcv(trades: DataFrame, width: str = "1 minute", start_time: str | None = N
     counts rows (repeats included) and vwap is turnover / volume rounded
     half-up to cents, null at zero or null volume.
     """
-    window = F.window("trade_time", width, startTime=start_time) if start_time else F.window("trade_time", width)
+    key, window_start, window_end = _time_buckets(trades, "trade_time", width, start_time)
     order = trade_order()
-    grouped = trades.groupBy("symbol", window.alias("window")).agg(
+    timed = trades.where(F.col("trade_time").isNotNull())
+    grouped = timed.groupBy("symbol", key).agg(
         F.min_by("rate", order).alias("open"),
         F.max("rate").alias("high"),
         F.min("rate").alias("low"),
@@ -45,8 +85,8 @@ def ohlcv(trades: DataFrame, width: str = "1 minute", start_time: str | None = N
     )
     return grouped.select(
         "symbol",
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
+        window_start.alias("window_start"),
+        window_end.alias("window_end"),
         "open",
         "high",
         "low",
@@ -67,7 +107,8 @@ def rollup_candles(candles: DataFrame, width: str = "5 minutes") -> DataFrame:
     trade_count are sums; vwap is turnover / volume, unrounded, null at zero
     volume. window_start is the bucket start; there is no window_end.
     """
-    grouped = candles.groupBy("symbol", F.window("window_start", width).alias("bucket")).agg(
+    key, bucket_start, _ = _time_buckets(candles, "window_start", width, None)
+    grouped = candles.where(F.col("window_start").isNotNull()).groupBy("symbol", key).agg(
         F.min_by("open", "window_start").alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
@@ -79,7 +120,7 @@ def rollup_candles(candles: DataFrame, width: str = "5 minutes") -> DataFrame:
     )
     return grouped.select(
         "symbol",
-        F.col("bucket.start").alias("window_start"),
+        bucket_start.alias("window_start"),
         *[c for c in ROLLUP_COLUMNS if c not in ("symbol", "window_start", "vwap", "sector")],
         F.try_divide(F.col("turnover"), F.col("volume")).alias("vwap"),
         "sector",
