@@ -73,7 +73,9 @@ def ohlcv(trades: DataFrame, width: str = "1 minute", start_time: str | None = N
     key, window_start, window_end = _time_buckets(trades, "trade_time", width, start_time)
     order = trade_order()
     timed = trades.where(F.col("trade_time").isNotNull())
-    grouped = timed.groupBy("symbol", key).agg(
+    # The bucket leads the grouping key: the sort aggregate then sorts on a
+    # long prefix rather than on symbol text.
+    grouped = timed.groupBy(key, "symbol").agg(
         F.min_by("rate", order).alias("open"),
         F.max("rate").alias("high"),
         F.min("rate").alias("low"),
@@ -108,7 +110,7 @@ def rollup_candles(candles: DataFrame, width: str = "5 minutes") -> DataFrame:
     volume. window_start is the bucket start; there is no window_end.
     """
     key, bucket_start, _ = _time_buckets(candles, "window_start", width, None)
-    grouped = candles.where(F.col("window_start").isNotNull()).groupBy("symbol", key).agg(
+    grouped = candles.where(F.col("window_start").isNotNull()).groupBy(key, "symbol").agg(
         F.min_by("open", "window_start").alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
