@@ -30,7 +30,9 @@ def latest_candles(
     """
     payload = F.struct(*[F.col(c) for c in CANDLE_COLUMNS + version])
     order = F.struct(*version) if valid is None else F.when(valid, F.struct(*version))
-    newest = candles.groupBy(*CANDLE_KEY).agg(F.max_by(payload, order).alias("_newest"))
+    # window_start leads the grouping key so the sort aggregate sorts on a
+    # long prefix rather than on symbol text.
+    newest = candles.groupBy("window_start", "symbol").agg(F.max_by(payload, order).alias("_newest"))
     if valid is not None:
         newest = newest.where(F.col("_newest").isNotNull())
     return newest.select(*[F.col("_newest").getField(c).alias(c) for c in CANDLE_COLUMNS + version])
