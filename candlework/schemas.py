@@ -64,6 +64,10 @@ STORED_CANDLE_COLUMNS = [f.name for f in STORED_CANDLE_SCHEMA.fields]
 
 # Rollup candles carry no window_end and an unrounded vwap.
 ROLLUP_COLUMNS = [c for c in CANDLE_COLUMNS if c != "window_end"]
+# A stored rollup row, with its partition column.
+ROLLUP_TABLE_SCHEMA = T.StructType(
+    [f for f in CANDLE_SCHEMA.fields if f.name != "window_end"] + [T.StructField("trade_date", T.DateType())]
+)
 
 CANDLE_KEY = ["symbol", "window_start"]
 
@@ -94,3 +98,14 @@ SECTOR_WEIGHT_SCHEMA = T.StructType(
         T.StructField("weight", T.DoubleType()),
     ]
 )
+
+# The stored version of each candle in the changelog upsert's versions table.
+CANDLE_VERSION_SCHEMA = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("trade_date", T.DateType()),
+    ]
+)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from candlework.functions.times import utc_date
 from candlework.operators.market import candle_range
 from candlework.operators.merge import merge_candles, stored_form
-from candlework.schemas import STORED_CANDLE_COLUMNS
+from candlework.schemas import ROLLUP_TABLE_SCHEMA, STORED_CANDLE_COLUMNS, STORED_CANDLE_SCHEMA
 from candlework.sources.tables import new_work_dir, read_table
 
 
@@ -47,9 +47,11 @@ def write_candle_table(candles: DataFrame, path: str, mode: str = "errorifexists
     return path
 
 
-def read_candle_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a candle table written by write_candle_table."""
-    return spark.read.parquet(path)
+def read_candle_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a candle table written by write_candle_table; with `schema`, an
+    empty table (no data files yet) reads as no rows."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
 
 
 def scan_candles(
@@ -132,11 +134,13 @@ def upsert_candles(
             else:
                 dates = [r[0] for r in fresh.select("trade_date").distinct().collect()]
                 if dates:
-                    stored = read_candle_table(spark, table).where(F.col("trade_date").isin(dates))
+                    stored = read_candle_table(spark, table, STORED_CANDLE_SCHEMA).where(
+                        F.col("trade_date").isin(dates)
+                    )
                     replace_dates(spark, table, merge_candles(stored, fresh))
     finally:
         fresh.unpersist()
-    return read_candle_table(spark, table)
+    return read_candle_table(spark, table, STORED_CANDLE_SCHEMA)
 
 
 def relayout_candle_table(spark: SparkSession, path: str) -> str:
@@ -184,10 +188,10 @@ def replace_rollup_rows(spark: SparkSession, table: str, fresh: DataFrame, scope
             scoped = with_trade_date(scope.select("symbol", "window_start"))
             dates = [r[0] for r in scoped.select("trade_date").distinct().collect()]
             if dates:
-                stored = read_candle_table(spark, table).where(F.col("trade_date").isin(dates))
+                stored = read_candle_table(spark, table, ROLLUP_TABLE_SCHEMA).where(F.col("trade_date").isin(dates))
                 kept = stored.join(scoped.drop("trade_date"), ["symbol", "window_start"], "left_anti")
                 replace_dates(spark, table, kept.select(*columns).unionByName(fresh.select(*columns)), columns)
-    return read_candle_table(spark, table)
+    return read_candle_table(spark, table, ROLLUP_TABLE_SCHEMA)
 
 
 def refresh_rollup_table(
@@ -224,7 +228,9 @@ def refresh_rollup_table(
             write_candle_table(dated, table)
         else:
             bounds = spark.range(1).select(utc_date(lo).alias("a"), utc_date(hi).alias("b")).first()
-            stored = read_candle_table(spark, table).where(F.col("trade_date").between(bounds.a, bounds.b))
+            stored = read_candle_table(spark, table, ROLLUP_TABLE_SCHEMA).where(
+                F.col("trade_date").between(bounds.a, bounds.b)
+            )
             in_range = (F.col("window_start") >= lo) & (F.col("window_start") < hi)
             kept = stored.where(~in_range)
             replace_dates(spark, table, kept.select(*columns).unionByName(dated.select(*columns)), columns)

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from candlework.operators.merge import latest_candles, rollup_touched, touched_buckets
 from candlework.operators.messages import accepted_candles, decode_candles, ingest_metrics, rejected_candles
 from candlework.functions.times import utc_date
-from candlework.schemas import CANDLE_KEY
+from candlework.schemas import CANDLE_KEY, CANDLE_VERSION_SCHEMA
 from candlework.sources.candle_table import (
     read_candle_table,
     replace_dates,
@@ -42,7 +42,7 @@ def newer_snapshots(spark, versions: str, latest: DataFrame) -> DataFrame:
     if not table_exists(spark, versions):
         return latest
     dates = [r[0] for r in latest.select(utc_date("window_start")).distinct().collect()]
-    stored = read_candle_table(spark, versions).where(F.col("trade_date").isin(dates)).select(
+    stored = read_candle_table(spark, versions, CANDLE_VERSION_SCHEMA).where(F.col("trade_date").isin(dates)).select(
         *CANDLE_KEY, F.col("partition").alias("_sp"), F.col("offset").alias("_so")
     )
     joined = latest.join(stored, CANDLE_KEY, "left")
@@ -61,7 +61,7 @@ def record_versions(spark, versions: str, applied: DataFrame) -> None:
     dates = [r[0] for r in rows.select("trade_date").distinct().collect()]
     if not dates:
         return
-    stored = read_candle_table(spark, versions).where(F.col("trade_date").isin(dates))
+    stored = read_candle_table(spark, versions, CANDLE_VERSION_SCHEMA).where(F.col("trade_date").isin(dates))
     kept = stored.join(rows.select(*CANDLE_KEY), CANDLE_KEY, "left_anti")
     replace_dates(spark, versions, kept.select(*VERSION_COLUMNS).unionByName(rows.select(*VERSION_COLUMNS)),
                   VERSION_COLUMNS)

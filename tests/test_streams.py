@@ -187,3 +187,19 @@ def test_live_pipelines_on_files(spark):
     }
     # Buckets 11:00 (the 11:00 and 11:02 candles), 11:10 and 11:30.
     assert read_candle_table(spark, f"{work}/rollup").count() == 3
+
+
+def test_changelog_batch_with_only_rejects(spark):
+    from candlework.schemas import MESSAGE_SCHEMA, ROLLUP_TABLE_SCHEMA, STORED_CANDLE_SCHEMA
+    from candlework.streaming.changelog import start_changelog_upsert
+
+    work = new_work_dir(spark, "rejects-only")
+    # A broken payload made up for the test.
+    spark.createDataFrame([(b"AAA", b"{", "floor.ohlcv_1min", 0, 1, dt.datetime(2024, 1, 1))], MESSAGE_SCHEMA) \
+        .write.parquet(f"{work}/in")
+    query = start_changelog_upsert(read_message_stream(spark, f"{work}/in"), f"{work}/table", f"{work}/quarantine",
+                                   f"{work}/checkpoint", rollup=f"{work}/rollup", trigger=DRAIN_TRIGGER)
+    query.awaitTermination()
+    assert read_candle_table(spark, f"{work}/table", STORED_CANDLE_SCHEMA).count() == 0
+    assert read_candle_table(spark, f"{work}/rollup", ROLLUP_TABLE_SCHEMA).count() == 0
+    assert [r.reject_reason for r in spark.read.parquet(f"{work}/quarantine").collect()] == ["malformed"]
