@@ -15,6 +15,7 @@ from candlework.operators import candles as C
 from candlework.operators import merge as G
 from candlework.operators import messages as X
 from candlework.plans.dashboard import rollup_sql
+from candlework.schemas import STORED_CANDLE_SCHEMA
 from candlework.plans.trade_log import trade_candles
 from candlework.sources.candle_table import (
     read_candle_table,
@@ -33,7 +34,7 @@ def candle_table_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     until the caller switches to the returned table.
     """
     path = working_candle_table(spark, tables_dir, "candle-layout")
-    return read_candle_table(spark, path)
+    return read_candle_table(spark, path, STORED_CANDLE_SCHEMA)
 
 
 CANDLE_TABLE_LAYOUT_SQL = """

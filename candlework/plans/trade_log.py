@@ -13,6 +13,7 @@ from candlework.operators import candles as C
 from candlework.operators import market as M
 from candlework.operators import trades as T
 from candlework.plans.sql import TIMED_TRADES_CTE, candles_from_timed, half_up_cents, money_cents
+from candlework.schemas import CANDLE_TABLE_SCHEMA
 from candlework.sources.candle_table import copy_table, read_candle_table
 from candlework.sources.files import write_trades_csv
 from candlework.sources.tables import new_work_dir, read_table, read_trade_log as scan_trade_log, table_path
@@ -65,7 +66,7 @@ def trade_log_to_candles(spark: SparkSession, tables_dir: str, fmt: str = "parqu
     Returns the candle table as written.
     """
     path = copy_table(spark, trade_candles(spark, tables_dir, fmt=fmt), "trade-candles")
-    return read_candle_table(spark, path)
+    return read_candle_table(spark, path, CANDLE_TABLE_SCHEMA)
 
 
 TRADE_LOG_TO_CANDLES_SQL = f"""

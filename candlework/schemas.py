@@ -71,6 +71,10 @@ ROLLUP_TABLE_SCHEMA = T.StructType(
 
 CANDLE_KEY = ["symbol", "window_start"]
 
+# Candles built from trades, as written by the batch job: the twelve fields
+# plus the partition column.
+CANDLE_TABLE_SCHEMA = T.StructType(CANDLE_SCHEMA.fields + [T.StructField("trade_date", T.DateType())])
+
 # A message as a topic consumer receives it.
 MESSAGE_SCHEMA = T.StructType(
     [
@@ -83,6 +87,10 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
+# The file form of a candle topic: messages tagged with the micro-batch
+# that emitted them.
+TOPIC_FILE_SCHEMA = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+
 INSTRUMENT_SCHEMA = T.StructType(
     [
         T.StructField("symbol", T.StringType()),

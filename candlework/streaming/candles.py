@@ -18,12 +18,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from candlework.operators.candles import ohlcv, storable_candles
 from candlework.operators.merge import latest_candles
 from candlework.operators.messages import decode_trades, encode_candles
-from candlework.schemas import CANDLE_COLUMNS
+from candlework.schemas import CANDLE_COLUMNS, CANDLE_SCHEMA, TOPIC_FILE_SCHEMA
 from candlework.sources.candle_table import upsert_candles
 from candlework.sources.topics import KAFKA_PRODUCER_OPTIONS, as_topic_rows
 
@@ -49,6 +50,9 @@ def trade_message_candles(messages: DataFrame, width: str = "1 minute", lateness
     return stream_ohlcv(decode_trades(messages), width, lateness)
 
 
+EMISSION_SCHEMA = T.StructType(CANDLE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+
+
 class EmissionLog:
     """Every emitted candle version, appended under `path` by batch id.
 
@@ -65,7 +69,7 @@ class EmissionLog:
         tagged.write.mode("append").partitionBy("batch_id").parquet(self.path)
 
     def current(self, spark: SparkSession) -> DataFrame:
-        emitted = spark.read.parquet(self.path)
+        emitted = spark.read.schema(EMISSION_SCHEMA).parquet(self.path)
         return latest_candles(emitted, version=["batch_id"]).select(*CANDLE_COLUMNS)
 
 
@@ -92,7 +96,7 @@ class CandleTopicSink:
             ).parquet(self.target)
 
     def messages(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.target).drop("batch_id")
+        return spark.read.schema(TOPIC_FILE_SCHEMA).parquet(self.target).drop("batch_id")
 
 
 class CandleTableSink:
