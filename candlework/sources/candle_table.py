@@ -103,7 +103,10 @@ def replace_dates(
     write_candle_table(rows.select(*columns), staging)
     staged = spark.read.parquet(staging)
     (
+        # Each task rewrites staged files as they are; the local sort keeps
+        # the symbol and time order the writer's own date sort could break.
         staged.select(*columns)
+        .sortWithinPartitions("trade_date", "symbol", "window_start")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("trade_date")

@@ -183,3 +183,17 @@ def test_candle_job_reads_daily_csv_files(spark):
     from_csv = trade_log.trade_log_to_candles(spark, work, fmt="csv")
     from_parquet = trade_log.trade_log_to_candles(spark, tables)
     assert sorted(map(repr, from_csv.collect())) == sorted(map(repr, from_parquet.collect()))
+
+
+def test_upserted_files_stay_sorted(spark):
+    import glob as g
+
+    from candlework.operators.candles import storable_candles
+    from candlework.sources.candle_table import upsert_candles, working_candle_table
+
+    tables = data_dir("sf0.01")
+    table = working_candle_table(spark, tables, "sorted-test")
+    upsert_candles(spark, table, storable_candles(trade_log.trade_candles(spark, tables)))
+    for f in g.glob(os.path.join(table, "trade_date=*", "*.parquet")):
+        rows = [(r.symbol, r.window_start) for r in spark.read.parquet(f).select("symbol", "window_start").collect()]
+        assert rows == sorted(rows), f
