@@ -77,14 +77,23 @@ def _trade_topic_backfill_rows_sql() -> str:
     return merged_store_rows(f"{decoded_timed_cte()}, {candles_from_timed(60_000_000)}, fresh AS (SELECT * FROM candles)")
 
 
-def rollup_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rollup_refresh(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
     """Refresh the rollup buckets inside [as_of - 1 hour, as_of - 5 minutes),
-    as_of being the latest window_end; writes them into a rollup table and
-    returns the refreshed rows."""
+    as_of being UTC text such as '2024-03-20 15:00:00' or by default the
+    latest window_end; writes them into a rollup table and returns the
+    refreshed rows."""
     candles = read_table(spark, tables_dir, "candle_store")
+    anchor = None if as_of is None else _utc_instant(as_of)
     table = new_work_dir(spark, "rollup")
-    refresh_rollup_table(spark, table, candles)
-    return G.refresh_rollup(candles)
+    refresh_rollup_table(spark, table, candles, anchor)
+    return G.refresh_rollup(candles, None if anchor is None else F.lit(anchor))
+
+
+def _utc_instant(text: str):
+    import datetime as dt
+
+    parsed = dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=dt.timezone.utc)
 
 
 ROLLUP_REFRESH_SQL = f"""

@@ -197,3 +197,15 @@ def test_upserted_files_stay_sorted(spark):
     for f in g.glob(os.path.join(table, "trade_date=*", "*.parquet")):
         rows = [(r.symbol, r.window_start) for r in spark.read.parquet(f).select("symbol", "window_start").collect()]
         assert rows == sorted(rows), f
+
+
+def test_rollup_refresh_at_a_given_time(spark):
+    from candlework.plans import table_jobs
+
+    tables = data_dir("sf0.01")
+    rows = table_jobs.rollup_refresh(spark, tables, as_of="2024-03-20 12:00:00").collect()
+    assert rows
+    lo, hi = "2024-03-20 11:00:00", "2024-03-20 11:55:00"
+    assert all(lo <= r.window_start.strftime("%Y-%m-%d %H:%M:%S") < hi for r in rows)
+    default = table_jobs.rollup_refresh(spark, tables).collect()
+    assert default and {r.window_start for r in default}.isdisjoint({r.window_start for r in rows})
