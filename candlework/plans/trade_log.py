@@ -144,9 +144,17 @@ SELECT contract_no, rate, quantity,
 FROM q"""
 
 
-def tag_session(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Timed trades tagged with trade date, trading day and session position."""
-    return T.tag_session(timed_trades(spark, tables_dir))
+def tag_session(
+    spark: SparkSession,
+    tables_dir: str,
+    open_time: str = "11:00",
+    hours: float = 4,
+    weekdays: tuple[int, ...] = (0, 1, 2, 3, 4),
+) -> DataFrame:
+    """Timed trades tagged with trade date, trading day and session position;
+    the session opens at `open_time` UTC for `hours` on `weekdays` (0 is
+    Monday)."""
+    return T.tag_session(timed_trades(spark, tables_dir), open_time, hours, weekdays)
 
 
 TAG_SESSION_SQL = f"""

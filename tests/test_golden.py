@@ -195,3 +195,19 @@ def test_band_prices_carry_the_clipped_close(spark):
     assert banded == {"c0": 100.0, "c1": 200.0, "c2": 200.0, "c3": 150.0}
     compounded = {r.contract_no: r.price for r in T.compound_returns(timed, instruments).collect()}
     assert compounded["c2"] == pytest.approx(240.0) and compounded["c3"] == pytest.approx(75.0)
+
+
+def test_session_tags_follow_their_parameters(spark):
+    # A Sunday-Thursday calendar with a 10:00-14:00 session.
+    rows = [
+        ("s1", "AAA", 1, 2, 10, 1.0, 10.0, "2024-01-07 10:00:00.000", "S"),  # Sunday, at the open
+        ("s2", "AAA", 1, 2, 10, 1.0, 10.0, "2024-01-07 13:59:59.999", "S"),  # Sunday, just before the close
+        ("s3", "AAA", 1, 2, 10, 1.0, 10.0, "2024-01-05 11:00:00.000", "S"),  # Friday, no session
+        ("s4", "AAA", 1, 2, 10, 1.0, 10.0, "2024-01-08 14:00:00.000", "S"),  # Monday, at the close
+    ]
+    trades = T.parse_trade_times(spark.createDataFrame(rows, RAW_TRADE_SCHEMA))
+    tags = {r.contract_no: r for r in T.tag_session(trades, "10:00", 4, (6, 0, 1, 2, 3)).collect()}
+    assert (tags["s1"].is_trading_day, tags["s1"].in_session, tags["s1"].session_fraction) == (True, True, 0.0)
+    assert tags["s2"].in_session and tags["s2"].session_fraction == pytest.approx(1 - 0.001 / 14400)
+    assert (tags["s3"].is_trading_day, tags["s3"].in_session, tags["s3"].session_fraction) == (False, False, None)
+    assert (tags["s4"].is_trading_day, tags["s4"].in_session) == (True, False)
