@@ -106,3 +106,39 @@ def test_candle_messages_round_trip(spark, rows):
     decoded = X.decode_candles(encoded)
     assert decoded.where("reject_reason is not null").count() == 0
     assert bag(decoded.select(*CANDLE_COLUMNS).collect()) == bag(candles.collect())
+
+
+ordered_rows = st.lists(
+    st.tuples(
+        st.sampled_from(["HOT", "HOT", "HOT", "B", None]),
+        # Up to three days, so buckets, empty minutes and day boundaries occur.
+        st.integers(min_value=0, max_value=3 * 86_400_000),
+        st.integers(min_value=0, max_value=3),
+        st.floats(min_value=1, max_value=100, allow_nan=False),
+    ),
+    min_size=1,
+    max_size=80,
+)
+
+
+@SETTINGS
+@given(rows=ordered_rows)
+def test_bucketed_scans_equal_plain_windows(spark, rows):
+    from pyspark.sql import Window
+
+    from candlework.operators.ordered import with_previous, with_running_total
+
+    data = [(sym, BASE + dt.timedelta(milliseconds=ms), f"c{c}", v) for sym, ms, c, v in rows]
+    df = spark.createDataFrame(data, "sym string, t timestamp, c string, v double")
+    order = ["t", "c", "v"]
+    plain = Window.partitionBy("sym").orderBy(*order)
+    expected_prev = df.select("sym", "t", "c", "v", F.lag("v").over(plain).alias("prev_v"))
+    got_prev = with_previous(df, ["sym"], order, ["v"])
+    assert bag(got_prev.collect()) == bag(expected_prev.collect())
+    unkeyed = Window.orderBy(*order)
+    expected_all = df.select("sym", "t", "c", "v", F.lag("v").over(unkeyed).alias("prev_v"))
+    assert bag(with_previous(df, [], order, ["v"]).collect()) == bag(expected_all.collect())
+    running = plain.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    expected_sum = df.select("sym", "t", "c", "v", F.count(F.lit(1)).over(running).alias("n"))
+    got_sum = with_running_total(df, ["sym"], order, F.lit(1).cast("bigint"), "n")
+    assert bag(got_sum.collect()) == bag(expected_sum.collect())
