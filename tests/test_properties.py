@@ -142,3 +142,18 @@ def test_bucketed_scans_equal_plain_windows(spark, rows):
     expected_sum = df.select("sym", "t", "c", "v", F.count(F.lit(1)).over(running).alias("n"))
     got_sum = with_running_total(df, ["sym"], order, F.lit(1).cast("bigint"), "n")
     assert bag(got_sum.collect()) == bag(expected_sum.collect())
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(pairs=st.lists(st.tuples(st.integers(min_value=-10**12, max_value=10**12),
+                                st.integers(min_value=-10**6, max_value=10**6)), min_size=1, max_size=50))
+def test_half_up_division_matches_decimal(spark, pairs):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from candlework.functions.money import half_up_div
+
+    df = spark.createDataFrame(pairs, "n long, d long")
+    got = [r[0] for r in df.select(half_up_div(F.col("n"), F.col("d"))).collect()]
+    want = [None if d == 0 else int((Decimal(n) / Decimal(d)).quantize(Decimal(1), rounding=ROUND_HALF_UP))
+            for n, d in pairs]
+    assert got == want
