@@ -211,3 +211,16 @@ def test_session_tags_follow_their_parameters(spark):
     assert tags["s2"].in_session and tags["s2"].session_fraction == pytest.approx(1 - 0.001 / 14400)
     assert (tags["s3"].is_trading_day, tags["s3"].in_session, tags["s3"].session_fraction) == (False, False, None)
     assert (tags["s4"].is_trading_day, tags["s4"].in_session) == (True, False)
+
+
+def test_instrument_weights_default_and_missing_volume(spark):
+    instruments = spark.createDataFrame(
+        [("AAA", 10.0, 100, "Bank"), ("BBB", 10.0, 300, "Unknown"), ("CCC", 10.0, None, "Bank")],
+        "symbol string, base_price double, avg_volume bigint, sector string",
+    )
+    weights = spark.createDataFrame([("Bank", 0.5)], "sector string, weight double")
+    rows = {r.symbol: r for r in T.instrument_weights(instruments, weights).collect()}
+    # Raw weights: AAA 0.5 x 100 = 50, BBB 0.02 x 300 = 6; CCC has no volume.
+    assert rows["BBB"].sector_weight == 0.02
+    assert rows["AAA"].weight == pytest.approx(50 / 56) and rows["BBB"].weight == pytest.approx(6 / 56)
+    assert rows["CCC"].weight is None
