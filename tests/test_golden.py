@@ -224,3 +224,17 @@ def test_instrument_weights_default_and_missing_volume(spark):
     assert rows["BBB"].sector_weight == 0.02
     assert rows["AAA"].weight == pytest.approx(50 / 56) and rows["BBB"].weight == pytest.approx(6 / 56)
     assert rows["CCC"].weight is None
+
+
+def test_enrich_matches_symbols_exactly(spark):
+    rows = [
+        ("e1", "AAA", 1, 2, 10, 1.0, 10.0, "2024-01-01 11:00:00.000", "S"),
+        ("e2", "AAA ", 1, 2, 10, 1.0, 10.0, "2024-01-01 11:00:00.000", "S"),  # space-padded symbol
+        ("e3", None, 1, 2, 10, 1.0, 10.0, "2024-01-01 11:00:00.000", "S"),
+        ("e4", "aaa", 1, 2, 10, 1.0, 10.0, "2024-01-01 11:00:00.000", "S"),  # lower-case symbol
+    ]
+    trades = T.parse_trade_times(spark.createDataFrame(rows, RAW_TRADE_SCHEMA))
+    instruments = spark.createDataFrame([("AAA", 12.5, 1000, "Bank")],
+                                        "symbol string, base_price double, avg_volume bigint, sector string")
+    got = {r.contract_no: (r.base_price, r.instrument_sector) for r in T.enrich_trades(trades, instruments).collect()}
+    assert got == {"e1": (12.5, "Bank"), "e2": (None, None), "e3": (None, None), "e4": (None, None)}
