@@ -238,3 +238,15 @@ def test_enrich_matches_symbols_exactly(spark):
                                         "symbol string, base_price double, avg_volume bigint, sector string")
     got = {r.contract_no: (r.base_price, r.instrument_sector) for r in T.enrich_trades(trades, instruments).collect()}
     assert got == {"e1": (12.5, "Bank"), "e2": (None, None), "e3": (None, None), "e4": (None, None)}
+
+
+def test_derive_amount_lifts_small_lots_exactly(spark):
+    rows = [
+        ("d1", "AAA", 1, 2, 3, 10.05, 0.0, "2024-01-01 11:00:00.000", "S"),   # lifted to 10 shares
+        ("d2", "AAA", 1, 2, 33, 466.08, 0.0, "2024-01-01 11:00:00.000", "S"),  # 15380.64 exactly
+        ("d3", "AAA", 1, 2, None, 1.0, 0.0, "2024-01-01 11:00:00.000", "S"),
+        ("d4", "AAA", 1, 2, 20, None, 0.0, "2024-01-01 11:00:00.000", "S"),
+    ]
+    got = {r.contract_no: (r.quantity, r.amount)
+           for r in T.derive_amount(spark.createDataFrame(rows, RAW_TRADE_SCHEMA)).collect()}
+    assert got == {"d1": (10, 100.5), "d2": (33, 15380.64), "d3": (None, None), "d4": (20, None)}
