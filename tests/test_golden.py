@@ -250,3 +250,15 @@ def test_derive_amount_lifts_small_lots_exactly(spark):
     got = {r.contract_no: (r.quantity, r.amount)
            for r in T.derive_amount(spark.createDataFrame(rows, RAW_TRADE_SCHEMA)).collect()}
     assert got == {"d1": (10, 100.5), "d2": (33, 15380.64), "d3": (None, None), "d4": (20, None)}
+
+
+def test_replay_gaps_keep_weekends_and_ties(spark):
+    rows = [
+        ("g1", "AAA", 1, 2, 10, 1.0, 10.0, "2024-01-05 15:00:00.000", "S"),  # Friday
+        ("g2", "BBB", 1, 2, 10, 1.0, 10.0, "2024-01-08 11:00:00.000", "S"),  # Monday
+        ("g3", "AAA", 1, 2, 10, 1.0, 10.0, "2024-01-08 11:00:00.000", "S"),  # tied with g2
+        ("g4", "AAA", 1, 2, 10, 1.0, 10.0, "2024-01-08 11:00:01.500", "S"),
+    ]
+    trades = T.parse_trade_times(spark.createDataFrame(rows, RAW_TRADE_SCHEMA))
+    got = {r.contract_no: r.delay_s for r in T.trade_gaps(trades, 100).collect()}
+    assert got == {"g1": 0.0, "g2": 68 * 3600 / 100, "g3": 0.0, "g4": 1.5 / 100}
