@@ -262,3 +262,16 @@ def test_replay_gaps_keep_weekends_and_ties(spark):
     trades = T.parse_trade_times(spark.createDataFrame(rows, RAW_TRADE_SCHEMA))
     got = {r.contract_no: r.delay_s for r in T.trade_gaps(trades, 100).collect()}
     assert got == {"g1": 0.0, "g2": 68 * 3600 / 100, "g3": 0.0, "g4": 1.5 / 100}
+
+
+def test_contracts_renumbered_per_day_in_time_order(spark):
+    rows = [
+        ("z9", "AAA", 1, 2, 10, 1.0, 10.0, "2024-01-01 11:00:00.000", "S"),
+        ("a1", "BBB", 1, 2, 10, 1.0, 10.0, "2024-01-01 11:00:00.000", "S"),  # same time: old number decides
+        ("m5", "AAA", 1, 2, 10, 1.0, 10.0, "2024-01-01 10:59:59.999", "S"),
+        ("k2", "AAA", 1, 2, 10, 1.0, 10.0, "2024-01-02 09:00:00.000", "S"),  # next day starts again
+    ]
+    trades = T.parse_trade_times(spark.createDataFrame(rows, RAW_TRADE_SCHEMA))
+    got = {r.contract_no: r.new_contract_no for r in T.number_contracts(trades).collect()}
+    assert got == {"m5": "20240101-000001", "a1": "20240101-000002", "z9": "20240101-000003",
+                   "k2": "20240102-000001"}
