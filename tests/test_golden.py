@@ -275,3 +275,21 @@ def test_contracts_renumbered_per_day_in_time_order(spark):
     got = {r.contract_no: r.new_contract_no for r in T.number_contracts(trades).collect()}
     assert got == {"m5": "20240101-000001", "a1": "20240101-000002", "z9": "20240101-000003",
                    "k2": "20240102-000001"}
+
+
+def test_summary_and_derived_instruments(spark):
+    rows = [
+        ("c1", "AAA", 1, 2, 10, None, 10.0, "2024-01-01 11:00:00.000", None),
+        ("c2", "AAA", 1, 2, 30, 2.5, 75.0, "2024-01-01 11:00:01.000", "Bank"),
+        ("c3", "AAA", 1, 2, 15, 2.6, 39.0, "2024-01-02 11:00:00.000", "Other"),
+        ("c4", "AAA", 1, 2, 99, 9.9, 99.0, "2024-01-02T11:00:00.000", "Bank"),  # untimed
+    ]
+    raw = spark.createDataFrame(rows, RAW_TRADE_SCHEMA)
+    summary = T.trade_summary(raw).first()
+    assert (summary.rows, summary.timed_rows, str(summary.first_date), str(summary.last_date)) == (
+        4, 3, "2024-01-01", "2024-01-02")
+    empty = T.trade_summary(raw.where("contract_no = 'c4'")).first()
+    assert (empty.rows, empty.timed_rows, empty.first_date, empty.last_date) == (1, 0, None, None)
+    inst = T.instruments_from_trades(T.parse_trade_times(raw)).first()
+    # First rate and sector skip nulls; daily volumes 40 and 15 average to 27.5, half-up 28.
+    assert (inst.symbol, inst.base_price, inst.avg_volume, inst.sector) == ("AAA", 2.5, 28, "Bank")
