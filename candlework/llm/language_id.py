@@ -125,3 +125,8 @@ def predict_language(text: Column, profiles: dict[str, np.ndarray]) -> Column:
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(np.concatenate(scores) if scores else [], pa.float64())], ["lang", "score"])
 
     return F.arrow_udf(nearest, "lang string, score double")(text)
+
+
+def drop_unknown_languages(docs: DataFrame) -> DataFrame:
+    """The same columns, without the documents whose text has no letters; the labelled documents teach the languages."""
+    return docs.where(predict_language(F.col("text"), learn_profiles(docs))["lang"] != UNKNOWN)

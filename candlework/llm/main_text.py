@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlework.llm.saving import saved
 from candlework.llm.url_filter import url_parts
 from candlework.operators.joins import lookup_join
 
@@ -144,6 +145,6 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     hosted = pages.select("page_id", "url", "html", url_parts(F.col("url"))[0].alias("host"))
     votes = hosted.select("host", F.explode(container_votes(F.col("html"))).alias("vote"))
     counted = votes.groupBy("host", F.col("vote.path").alias("path")).agg(F.sum(F.round("vote.score").cast("long")).alias("score"))
-    winners = counted.groupBy("host").agg(F.min_by("path", F.struct(-F.col("score"), "path")).alias("path")).checkpoint()
+    winners = saved(counted.groupBy("host").agg(F.min_by("path", F.struct(-F.col("score"), "path")).alias("path")))
     text = text_within(F.col("html"), F.col("path"))
     return lookup_join(hosted, winners, "host").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from candlework.llm.decontamination import contamination_report
 from candlework.llm.language_id import learn_profiles, predict_language
 from candlework.llm.main_text import extract_main_text
+from candlework.llm.near_duplicates import duplicate_report
+from candlework.llm.piece_lattice import decode_pieces, encode_pieces, read_model
+from candlework.llm.quality_rules import judge_quality
 from candlework.llm.secrets import secret_report
 from candlework.llm.token_counts import count_tokens
 from candlework.llm.url_filter import judge_urls
@@ -47,6 +50,24 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's counts, perplexity and whether to keep it."""
+    return judge_quality(_table(spark, tables, "documents"))
+
+
+def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's piece ids, their number, and whether they spell the text again."""
+    model = read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = _table(spark, tables, "documents").select("doc_id", "text", encode_pieces(F.col("text"), model).alias("piece_ids"))
+    restored = decode_pieces(F.col("piece_ids"), model).eqNullSafe(F.col("text"))
+    return encoded.select("doc_id", "piece_ids", F.coalesce(F.size("piece_ids"), F.lit(0)).alias("n_pieces"), restored.alias("restored"))
+
+
+def document_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's group of near copies."""
+    return duplicate_report(_table(spark, tables, "documents"))
+
+
 def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it exceeds a training sequence."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -44,9 +44,9 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def code_points(texts: list[str | None], separator: str = "\0") -> tuple[np.ndarray, np.ndarray]:
-    """Code points of the texts with one separator after each, and where each text starts."""
+    """Code points of the texts with the separator after each, and where each text starts."""
     flat = np.frombuffer((separator.join(t or "" for t in texts) + separator).encode("utf-32-le", "surrogatepass"), np.uint32)
-    sizes = np.fromiter((len(t or "") + 1 for t in texts), np.int64, len(texts))
+    sizes = np.fromiter((len(t or "") + len(separator) for t in texts), np.int64, len(texts))
     return flat, np.cumsum(sizes) - sizes
 
 
@@ -65,18 +65,30 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up), np.cumprod(down)
 
 
-def span_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of symbols; codes has a random number for each symbol."""
-    size = 1 << max(10, int(len(symbols)).bit_length())
-    up, down = _powers(size)
+def running_sums(symbols: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """What hashes_from needs to hash any span of the symbols; codes has a random number for each symbol."""
     sums = np.zeros(len(symbols) + 1, np.uint64)
-    np.cumsum(codes[symbols] * up[: len(symbols)], out=sums[1:])
-    mixed = (sums[ends] - sums[starts]) * down[starts]
+    np.cumsum(codes[symbols] * _powers(_room(len(symbols)))[0][: len(symbols)], out=sums[1:])
+    return sums
+
+
+def _room(size: int) -> int:
+    return 1 << max(10, size.bit_length())
+
+
+def hashes_from(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of symbols."""
+    mixed = (sums[ends] - sums[starts]) * _powers(_room(len(sums) - 1))[1][starts]
     mixed ^= mixed >> np.uint64(32)
     mixed *= np.uint64(0xD6E8FEB86659FD93)
     return mixed ^ (mixed >> np.uint64(32))
 
 
+def span_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of symbols; codes has a random number for each symbol."""
+    return hashes_from(running_sums(symbols, codes), starts, ends)
+
+
 def byte_table(inside: bytes) -> np.ndarray:
     """For each byte whether it stands in `inside`."""
     table = np.zeros(256, bool)

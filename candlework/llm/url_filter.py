@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlework.llm.saving import saved
+
 #: The filters are sent to every task, so their size is checked: about 500 million listed keys.
 MAX_FILTER_BYTES = 512 << 20
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -43,7 +45,7 @@ def key_hashes(key: Column) -> tuple[Column, Column]:
 
 def _bits(first: np.ndarray, second: np.ndarray, level: int, size: int, n: int) -> np.ndarray:
     """n places in a filter of that many bits for each key; every level has places of its own."""
-    h = first.astype(np.uint64) + np.uint64(level + 1) * np.uint64(0x9E3779B97F4A7C15)
+    h = first.astype(np.uint64) + np.uint64((level + 1) * 0x9E3779B97F4A7C15 & (1 << 64) - 1)
     h = (h ^ (h >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) ^ second.astype(np.uint64)
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
     step = (h >> np.uint64(17)) | np.uint64(1)
@@ -104,7 +106,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     the checkpoint folder between levels; each level leaves at most about half of them.
     """
     hashed = [F.col("key"), *(h.alias(n) for h, n in zip(key_hashes(F.col("key")), ("first", "second"), strict=True))]
-    inside = listed.where("key is not null").distinct().select(hashed).checkpoint()
+    inside = saved(listed.where("key is not null").distinct().select(hashed))
     outside = universe.where("key is not null").distinct().join(inside, "key", "left_anti").select(hashed)
     n_inside = inside.count()
     cascade = Cascade([])
@@ -113,7 +115,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     while count:
         level = len(cascade.levels)
         cascade.levels.append(_filter(sides[0].select("first", "second"), count, level, rate))
-        wrong = sides[1].where(_let_through(cascade, level)).checkpoint()
+        wrong = saved(sides[1].where(_let_through(cascade, level)))
         sides, count, rate = [wrong, sides[0]], wrong.count(), 0.5
     return cascade
 
@@ -131,7 +133,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     lengths = sorted(r["n"] for r in listed.where("n is not null").select("n").distinct().collect())
     split = pages.select("page_id", host.alias("host"), path.alias("path"))
     keyed = split.withColumn("keys", url_keys(F.col("host"), F.col("path"), lengths)) if lengths else split.withColumn("keys", F.array().cast("array<string>"))
-    universe = keyed.select(F.explode("keys").alias("key")).distinct().checkpoint()
+    universe = saved(keyed.select(F.explode("keys").alias("key")).distinct())
     cascades = [build_cascade(listed.where(F.col("verdict") == v).select("key"), universe) for v in ("block", "allow")]
 
     def decide(first: pa.Array, second: pa.Array) -> pa.Array:
