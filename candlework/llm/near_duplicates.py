@@ -2,8 +2,8 @@
 
 Each permutation of the shingles gives two signature values, the least and the greatest, so half the hash evaluations
 do. Two permutations make a band; documents that agree in a band are candidates, and every link is confirmed on the full
-shingle sets. Within a band's group each member is compared with a few leaders, not with all others: groups that links
-already join are done, and what stays apart meets more leaders in the next round, up to every pair.
+shingle sets. In a large group of one band each member is compared with a leader, not with all others: groups that links
+then join are done, and what stays apart meets more leaders in the next round, up to every pair.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ HASH_BYTES = 5
 #: Bits of the filter that keeps most documents without a candidate out of the shuffle of shingle sets. Its size is
 #: fixed: with more documents it lets more through, which costs time but changes no result.
 FILTER_BITS = 1 << 26
+#: Groups of up to so many have every pair compared at once.
+PAIRED = 16
 #: Leaders of a group grow by this factor each round.
 MORE_LEADERS = 16
 
@@ -114,19 +116,33 @@ def _similar(one: Column, two: Column) -> Column:
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of the links (a, b); a component is named by its least node.
 
-    Each round every node joins its least neighbour, and links within what has joined fall away. If that neighbour joined
-    another in the same round, the link between them stays for the next. Rounds are written to the checkpoint folder.
+    Each round every node joins the first of itself and its neighbours, and links within what has joined fall away. If
+    that neighbour joined another in the same round, the link between them stays for the next. The order is that of the
+    ids, which joins a star at once, in turn with a random one, which shortens any chain by a share of its length.
     """
-    links = saved(links.where("a != b"))
-    found = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node"))
-    while not links.isEmpty():
-        both = links.union(links.select("b", "a"))
-        least = saved(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b")).select("node", F.least("node", "b").alias("next")))
-        found = saved(found.join(least.withColumnRenamed("node", "component"), "component", "left").select("node", F.coalesce("next", "component").alias("component")))
-        for end in "a", "b":
-            links = links.join(least.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("next", end).select(*sorted({"a", "b"}))
-        links = saved(links.where("a != b").distinct())
-    return found
+    found, rounds = None, 0
+    while found is None or not links.isEmpty():
+        ends = [F.struct(F.col(x).alias("node"), F.col(y).alias("near")) for x in ("a", "b") for y in ("a", "b")]
+        order = F.xxhash64("near", F.lit(rounds)) if rounds % 2 else F.col("near")
+        first = saved(links.select(F.inline(F.array(*ends))).groupBy("node").agg(F.min_by("near", order).alias("component")))
+        found = first if found is None else _moved(found, first)
+        links = saved(_renamed(links, first).where("a != b").distinct())
+        rounds += 1
+    names = found.groupBy("component").agg(F.min("node").alias("least"))
+    return saved(found.join(names, "component").select("node", F.col("least").alias("component")))
+
+
+def _moved(found: DataFrame, steps: DataFrame) -> DataFrame:
+    """Components (…, component) after the steps (node, component) that some of them take."""
+    steps = steps.select(F.col("node").alias("component"), F.col("component").alias("next"))
+    return found.join(steps, "component", "left").select(*(c for c in found.columns if c != "component"), F.coalesce("next", "component").alias("component"))
+
+
+def _renamed(links: DataFrame, steps: DataFrame) -> DataFrame:
+    for end in "a", "b":
+        other = "b" if end == "a" else "a"
+        links = links.join(steps.withColumnRenamed("node", end), end).select(other, F.col("component").alias(end))
+    return links.select("a", "b")
 
 
 def _candidate_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -157,28 +173,40 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = saved(signed.select("id", "n_shingles", "one", "two").join(classes, ["one", "two"], "left").select("id", "n_shingles", F.coalesce("same", "id").alias("same")))
     firsts = signed.join(members.where("id = same and n_shingles > 0").select("id"), "id", "left_semi")
     banded = firsts.select("id", F.posexplode("bands")).select("id", F.xxhash64("pos", "col").alias("band"))
-    crowded = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    groups = saved(banded.join(crowded, "band").withColumn("component", F.col("id")))
+    crowded = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    groups = saved(banded.join(crowded, "band"))
     sets = _candidate_sets(docs, groups.select("id").distinct())
-    links, components, leaders = None, None, 1
-    while not groups.isEmpty():
+    few = groups.where(F.col("n") <= PAIRED).groupBy("band").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    pairs = few.select("ids", F.posexplode("ids").alias("at", "a")).select("a", F.explode(F.slice("ids", F.col("at") + 2, PAIRED)).alias("b"))
+    many = groups.where(F.col("n") > PAIRED)
+    stars = many.join(many.groupBy("band").agg(F.min("id").alias("a")), "band").select("a", F.col("id").alias("b"))
+    components = connected_components(_confirmed(pairs.union(stars).where("a != b").distinct(), sets))
+    groups, leaders = many.select("id", "band", F.col("id").alias("component")), 1
+    while not (groups := _still_apart(groups, components)).isEmpty():
+        leaders *= MORE_LEADERS
         slot = F.pmod(F.xxhash64("id", F.lit(leaders)), F.lit(leaders))
         chosen = groups.groupBy("band", slot.alias("slot")).agg(F.min(F.struct("id", "component")).alias("leader"), F.count("*").alias("n"))
         pairs = groups.join(chosen.select("band", "leader"), "band").where("component != leader.component")
-        pairs = pairs.select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct()
-        joined = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a").join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("two")), "b")
-        new = saved(joined.where(_similar(F.col("one"), F.col("two"))).select("a", "b"))
-        links = new if links is None else links.union(new)
-        components = connected_components(links)
-        groups = groups.drop("component").join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-        apart = groups.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("band")
-        untested = chosen.groupBy("band").agg(F.max("n").alias("most")).where("most > 1").select("band")
-        groups = saved(groups.join(apart.join(untested, "band"), "band"))
-        leaders *= MORE_LEADERS
-    found = members.select("id", "n_shingles", "same")
-    if components is None:
-        return found.withColumnRenamed("same", "component")
-    return found.join(components.withColumnRenamed("node", "same"), "same", "left").select("id", "n_shingles", F.coalesce("component", "same").alias("component"))
+        pairs = pairs.select(F.col("id").alias("a"), F.col("leader.id").alias("b"), F.col("component").alias("from"), F.col("leader.component").alias("to")).dropDuplicates(["a", "b"])
+        steps = connected_components(_confirmed(pairs, sets).select(F.col("from").alias("a"), F.col("to").alias("b")).distinct())
+        known = components.join(steps.select("node"), "node", "full").withColumn("component", F.coalesce("component", "node"))
+        components = saved(_moved(known, steps))
+        groups = groups.join(chosen.where("n > 1").select("band").distinct(), "band", "left_semi")  # else all pairs have met
+    found = members.select("id", "n_shingles", F.col("same").alias("component"))
+    return _moved(found, components)
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b, …) whose whole shingle sets are similar."""
+    ones, twos = (sets.select(F.col("id").alias(end), F.col("shingles").alias(name)) for end, name in (("a", "one"), ("b", "two")))
+    return saved(pairs.join(ones, "a").join(twos, "b").where(_similar(F.col("one"), F.col("two"))).drop("one", "two"))
+
+
+def _still_apart(groups: DataFrame, components: DataFrame) -> DataFrame:
+    """Members of the groups that hold several components, with their components now."""
+    groups = groups.drop("component").join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    apart = groups.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    return saved(groups.join(apart.select("band"), "band"))
 
 
 def duplicate_report(docs: DataFrame) -> DataFrame:

@@ -1,15 +1,14 @@
-"""Cutting lineage through the shared checkpoint folder."""
+"""Cutting lineage through the shared work folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from candlework.sources.tables import work_root
+from candlework.sources.tables import new_work_dir
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """The same rows, written to the checkpoint folder once and read from there; lost executors do not lose them."""
-    root = work_root(df.sparkSession)
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        df.sparkSession.sparkContext.setCheckpointDir(root)
-    return df.checkpoint()
+    """The same rows, written once to the shared work folder and read from there; lost executors do not lose them."""
+    path = new_work_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

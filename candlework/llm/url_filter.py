@@ -103,7 +103,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     """A cascade that tells exactly which keys of the universe are listed. Both tables have one string column, key.
 
     Nulls and repeated keys change nothing; an empty list gives a cascade that contains no key. Mistakes are kept in
-    the checkpoint folder between levels; each level leaves at most about half of them.
+    the work folder between levels; each level leaves at most about half of them.
     """
     hashed = [F.col("key"), *(h.alias(n) for h, n in zip(key_hashes(F.col("key")), ("first", "second"), strict=True))]
     inside = saved(listed.where("key is not null").distinct().select(hashed))
