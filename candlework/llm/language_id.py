@@ -20,7 +20,7 @@ from candlework.llm.texts import code_points, text_blocks
 DIMENSIONS = 1024
 UNKNOWN = "und"
 #: Three-letter sequences whose vectors are held at once.
-SLICE = 1 << 14
+SLICE = 1 << 12
 
 
 @cache
@@ -67,7 +67,7 @@ def profile_sums(texts: list[str | None], groups: np.ndarray, n_groups: int) ->
         g, c = group[within], column[within] - at
         low = g.min(initial=n_groups)
         while low < n_groups:  # groups ascend; as many at once as fit a table of bounded size
-            high = min(n_groups, low + max(1, (1 << 23) // len(part)))
+            high = min(n_groups, low + max(1, (1 << 20) // len(part)))
             here = slice(*np.searchsorted(g, [low, high]))
             counts = np.bincount((g[here] - low) * len(part) + c[here], minlength=(high - low) * len(part))
             sums[low:high] += counts.reshape(high - low, -1).astype(np.float32) @ bound

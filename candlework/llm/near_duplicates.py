@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlework.llm.bit_filter import passes, send_filter
 from candlework.llm.saving import saved
 from candlework.llm.texts import BLANKS, LOWER, random_codes, span_hashes, text_blocks, utf8_bytes, word_spans
 
@@ -23,9 +24,6 @@ SIMILAR = 75
 BANDS = 40
 #: Bytes of a shingle's hash in the sets that confirm links.
 HASH_BYTES = 5
-#: Bits of the filter that keeps most documents without a candidate out of the shuffle of shingle sets. Its size is
-#: fixed: with more documents it lets more through, which costs time but changes no result.
-FILTER_BITS = 1 << 26
 #: Groups of up to so many have every pair compared at once.
 PAIRED = 16
 #: Leaders of a group grow by this factor each round.
@@ -147,18 +145,7 @@ def _renamed(links: DataFrame, steps: DataFrame) -> DataFrame:
 
 def _candidate_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """(id, shingles) of the documents in wanted."""
-    bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
-    words = np.zeros(FILTER_BITS // 64, np.uint64)
-    marks = wanted.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id), {FILTER_BITS}) % 64 as int))")).alias("bits"))
-    table = marks.toArrow()
-    words[table["word"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
-    sent = SparkSession.active().sparkContext.broadcast(words)
-
-    def may_be_wanted(bits: pa.Array) -> pa.Array:
-        at = bits.to_numpy().astype(np.uint64)
-        return pa.array((sent.value[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool))
-
-    near = docs.where(F.arrow_udf(may_be_wanted, "boolean")(bit))
+    near = docs.where(passes(F.col("id"), send_filter(wanted)))
     return saved(near.select("id", _by_block(F.col("text"), "binary", _packed_sets).alias("shingles")).join(wanted, "id", "left_semi"))
 
 

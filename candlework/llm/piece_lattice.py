@@ -21,7 +21,7 @@ from candlework.llm.texts import hashes_from, random_codes, running_sums, span_h
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Encoded words that a task keeps; more only cost a new look-up.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 150_000
 #: Characters of new words whose lattices are held at once, but for a longer single word.
 LATTICE = 1 << 18
 NO_PIECE = np.int32(1 << 30)
@@ -151,6 +151,7 @@ def encode_pieces(text: Column, model: bytes) -> Column:
             offsets = np.concatenate([[0], np.cumsum([len(p) // 4 for p in packed])]).astype(np.int32)
             ids = pa.array(np.frombuffer(b"".join(packed), np.int32))
             parts.append(pa.ListArray.from_arrays(pa.array(offsets), ids, mask=pa.array([t is None for t in values])))
+        table.known.clear()
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return F.arrow_udf(encode, "array<int>")(text)

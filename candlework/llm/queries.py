@@ -13,6 +13,7 @@ from candlework.llm.main_text import extract_main_text
 from candlework.llm.near_duplicates import duplicate_report
 from candlework.llm.piece_lattice import decode_pieces, encode_pieces, read_model
 from candlework.llm.quality_rules import judge_quality
+from candlework.llm.repeated_passages import remove_repeats
 from candlework.llm.secrets import secret_report
 from candlework.llm.token_counts import count_tokens
 from candlework.llm.url_filter import judge_urls
@@ -81,6 +82,12 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     return extract_main_text(_table(spark, tables, "pages"))
 
 
+def document_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's bytes that earlier documents have, and a digest of the others."""
+    docs = _table(spark, tables, "documents").select(F.col("doc_id").alias("id"), "text")
+    return remove_repeats(docs).drop("kept").withColumnRenamed("id", "doc_id")
+
+
 def document_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's overlap with the benchmark."""
     return contamination_report(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))

@@ -32,7 +32,7 @@ FREE, IN_LETTERS, IN_NUMBERS, IN_OTHER, IN_SPACE, JOINING, ONE_MORE, TWO_MORE =
 
 CHUNK = 64
 #: Distinct words whose counts a task keeps; more only cost a new look-up.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 250_000
 
 
 @cache
