@@ -19,6 +19,8 @@ from candlework.llm.texts import code_points, text_blocks
 
 DIMENSIONS = 1024
 UNKNOWN = "und"
+#: Bytes of text at once: their letter sequences are bound once for all of them.
+BLOCK_BYTES = 1 << 20
 #: Three-letter sequences whose vectors are held at once.
 SLICE = 1 << 12
 
@@ -89,7 +91,7 @@ def learn_profiles(labelled: DataFrame) -> dict[str, np.ndarray]:
             langs = order["lang"].combine_chunks() if isinstance(order["lang"], pa.ChunkedArray) else order["lang"]
             texts = order["text"].combine_chunks() if isinstance(order["text"], pa.ChunkedArray) else order["text"]
             at = 0
-            for block in text_blocks(texts):
+            for block in text_blocks(texts, BLOCK_BYTES):
                 names, group = np.unique(np.array(langs.slice(at, len(block)).to_pylist(), object), return_inverse=True)
                 at += len(block)
                 for name, vector in zip(names, profile_sums(block.to_pylist(), group, len(names)), strict=True):
@@ -115,7 +117,7 @@ def predict_language(text: Column, profiles: dict[str, np.ndarray]) -> Column:
 
     def nearest(texts: pa.Array) -> pa.Array:
         langs, scores = [], []
-        for block in text_blocks(texts):
+        for block in text_blocks(texts, BLOCK_BYTES):
             sums = profile_sums(block.to_pylist(), np.arange(len(block)), len(block))
             norms = np.linalg.norm(sums, axis=1)
             known = (norms > 0) & bool(profiles)

@@ -23,7 +23,7 @@ WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Encoded words that a task keeps; more only cost a new look-up.
 KEPT_WORDS = 150_000
 #: Characters of new words whose lattices are held at once, but for a longer single word.
-LATTICE = 1 << 18
+LATTICE = 1 << 16
 NO_PIECE = np.int32(1 << 30)
 
 
