@@ -11,13 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal type of one money value in cents; sums widen it by ten digits.
-MONEY = "decimal(18,2)"
+# Decimal type of one money value in cents; sums widen it by ten digits. A value
+# beyond it counts as missing, so that one message cannot stop a stream.
+MONEY = "decimal(28,2)"
+
+
+# Whole numbers as large as a sum of money in cents.
+WHOLE = "decimal(38,0)"
 
 
 def as_money(col: Column | str) -> Column:
     """A double amount as an exact decimal in cents (half-up at the cent)."""
-    return F.col(col).cast(MONEY) if isinstance(col, str) else col.cast(MONEY)
+    return F.col(col).try_cast(MONEY) if isinstance(col, str) else col.try_cast(MONEY)
 
 
 def money_sum(col: Column | str) -> Column:
@@ -27,7 +32,7 @@ def money_sum(col: Column | str) -> Column:
 
 def cents(decimal_money: Column) -> Column:
     """A decimal money value (scale 2) as a whole number of cents."""
-    return (decimal_money * F.lit(100)).cast("bigint")
+    return (decimal_money * F.lit(100)).cast(WHOLE)
 
 
 def half_up_div(numerator: Column, denominator: Column) -> Column:
@@ -36,11 +41,12 @@ def half_up_div(numerator: Column, denominator: Column) -> Column:
     Both arguments are integral columns. The result is null when either is
     null or the denominator is 0.
     """
-    den = F.nullif(denominator.cast("bigint"), F.lit(0))
-    num = numerator.cast("bigint")
-    sign = (F.signum(num) * F.signum(den)).cast("bigint")
-    quotient = F.call_function("div", F.lit(2) * F.abs(num) + F.abs(den), F.lit(2) * F.abs(den))
-    return sign * quotient
+    den = F.nullif(denominator.cast("bigint"), F.lit(0)).cast(WHOLE)
+    num = numerator.cast(WHOLE)
+    rest = F.abs(num) % F.abs(den)
+    # Without the rest the division comes out even, whatever scale it is given.
+    quotient = ((F.abs(num) - rest) / F.abs(den)).cast(WHOLE) + F.when(F.lit(2) * rest >= F.abs(den), 1).otherwise(0)
+    return F.when((num < 0) != (den < 0), -quotient).otherwise(quotient).cast(WHOLE)
 
 
 def cents_to_double(cents_col: Column) -> Column:

@@ -40,6 +40,11 @@ CANDLE_WIRE_SCHEMA = T.StructType(
 # The same fields read as raw text, to tell a JSON null from a wrong type.
 CANDLE_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in CANDLE_COLUMNS])
 
+# "NaN" and "Infinity" are text, not numbers.
+STRICT_NUMBERS = {"allowNonNumericNumbers": "false"}
+# Largest trade_count the candle table can hold.
+MAX_TRADE_COUNT = 2**31 - 1
+
 REJECT_REASONS = ["malformed", "missing_field", "null_field", "bad_type"]
 
 
@@ -61,8 +66,15 @@ def message_text(value: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object (null or false otherwise)."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is one JSON object and nothing else (null or false otherwise).
+
+    Spark's parsers stop after the first value. Inside an array the text must
+    be the only element, and inside an object what follows it must go on: no
+    trailing text satisfies both.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    closed = F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit(',"b":0}'))).isNotNull()
+    return F.json_object_keys(text).isNotNull() & alone & closed
 
 
 def decode_trade_payloads(messages: DataFrame) -> DataFrame:
@@ -73,7 +85,7 @@ def decode_trade_payloads(messages: DataFrame) -> DataFrame:
     """
     text = message_text(F.col("value"))
     objects = messages.select(text.alias("_text")).where(is_json_object(F.col("_text")))
-    parsed = objects.select(F.from_json("_text", RAW_TRADE_SCHEMA).alias("_t"))
+    parsed = objects.select(F.from_json("_text", RAW_TRADE_SCHEMA, STRICT_NUMBERS).alias("_t"))
     return parsed.select(*[F.col("_t").getField(c).alias(c) for c in RAW_TRADE_COLUMNS])
 
 
@@ -128,11 +140,12 @@ def decode_candles(messages: DataFrame) -> DataFrame:
     UTF-8, not JSON or not an object), 'missing_field' (a key of the twelve
     is absent), 'null_field' (one of them is null) or 'bad_type' (a number
     that is not numeric, a volume or trade_count that is not an integer, a
+    trade_count beyond the candle table's integer column, a
     window that is not ISO-8601 text with a zone). Rejected rows keep their
     partition and offset and have null candle fields.
     """
     raw = F.col("value").cast("string")
-    keys = F.json_object_keys(raw)
+    keys = F.when(is_json_object(raw), F.json_object_keys(raw))
     required = F.array(*[F.lit(c) for c in CANDLE_COLUMNS])
     staged = messages.select(
         "partition",
@@ -141,7 +154,7 @@ def decode_candles(messages: DataFrame) -> DataFrame:
         (F.col("value").isNull() | ~F.is_valid_utf8(raw) | keys.isNull()).alias("_malformed"),
         F.size(F.array_except(required, F.coalesce(keys, F.array().cast("array<string>")))).alias("_missing"),
     )
-    typed = F.from_json("_text", CANDLE_WIRE_SCHEMA)
+    typed = F.from_json("_text", CANDLE_WIRE_SCHEMA, STRICT_NUMBERS)
     text = F.from_json("_text", CANDLE_TEXT_SCHEMA)
     parsed = staged.select(
         "partition", "offset", "_malformed", "_missing", typed.alias("_v"), text.alias("_s")
@@ -156,6 +169,8 @@ def decode_candles(messages: DataFrame) -> DataFrame:
         if f.name in ("window_start", "window_end"):
             value = _parse_window(value)
         bad_type = bad_type | value.isNull()
+        if f.name == "trade_count":
+            bad_type = bad_type | (value > MAX_TRADE_COUNT)
         values[f.name] = value
     reason = (
         F.when(F.col("_malformed"), F.lit("malformed"))

@@ -65,12 +65,18 @@ def derive_amount(raw_trades: DataFrame, min_lot: int = 10) -> DataFrame:
     rounded half-up to cents; null when either is null.
     """
     quantity = F.when(F.col("quantity").isNotNull(), F.greatest(F.col("quantity"), F.lit(min_lot)))
-    exact = F.col("rate").cast("decimal(20,6)") * quantity.cast("decimal(10,0)")
+    rate, lots = F.col("rate"), quantity.cast("decimal(10,0)")
+
+    def product(decimals: int) -> Column:
+        return F.round(rate.try_cast(f"decimal(27,{decimals})") * lots, 2).cast("double")
+
+    # A double has 17 digits, so the larger the rate the fewer decimals hold it whole.
+    amount = F.when(F.abs(rate) < 1e7, product(20)).when(F.abs(rate) < 1e15, product(12)).otherwise(F.coalesce(product(2), rate * quantity))
     return raw_trades.select(
         "contract_no",
         "rate",
         quantity.cast("int").alias("quantity"),
-        F.round(exact, 2).cast("double").alias("amount"),
+        amount.alias("amount"),
     )
 
 

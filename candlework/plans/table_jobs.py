@@ -85,8 +85,7 @@ def rollup_refresh(spark: SparkSession, tables_dir: str, as_of: str | None = Non
     candles = read_table(spark, tables_dir, "candle_store")
     anchor = None if as_of is None else _utc_instant(as_of)
     table = new_work_dir(spark, "rollup")
-    refresh_rollup_table(spark, table, candles, anchor)
-    return G.refresh_rollup(candles, None if anchor is None else F.lit(anchor))
+    return refresh_rollup_table(spark, table, candles, anchor)
 
 
 def _utc_instant(text: str):
@@ -106,24 +105,5 @@ src AS (
 SELECT * FROM ({rollup_sql(300_000_000, 'src')})"""
 
 
-def candle_changelog_upsert_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The changelog applied in one batch: decode, quarantine rejects,
-    collapse to the newest snapshot per key and upsert."""
-    table = working_candle_table(spark, tables_dir, "changelog-upsert")
-    decoded = X.decode_candles(read_table(spark, tables_dir, "candle_changes"))
-    latest = G.latest_candles(decoded, valid=F.col("reject_reason").isNull()).drop("partition", "offset")
-    return upsert_candles(spark, table, latest)
-
-
-def changelog_rollup_refresh_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """After the changelog upsert, the rollup rows of every touched bucket."""
-    table = working_candle_table(spark, tables_dir, "changelog-rollup")
-    decoded = X.decode_candles(read_table(spark, tables_dir, "candle_changes")).persist()
-    accepted = X.accepted_candles(decoded)
-    upserted = upsert_candles(spark, table, G.latest_candles(accepted).drop("partition", "offset"))
-    touched = G.touched_buckets(accepted)
-    return G.rollup_touched(upserted, touched)
-
-
 # The table after trade_topic_backfill, without the write time.
 TRADE_TOPIC_BACKFILL_ROWS_SQL = _trade_topic_backfill_rows_sql()

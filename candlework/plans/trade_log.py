@@ -318,7 +318,7 @@ def trade_log_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     read back with the nine-column schema."""
     path = new_work_dir(spark, "trade-export")
     write_trades_csv(raw_trades(spark, tables_dir), path)
-    return scan_trade_log(spark, path, fmt="csv")
+    return scan_trade_log(spark, path, fmt="csv", multiline=True)
 
 
 TRADE_LOG_EXPORT_SQL = READ_TRADE_LOG_SQL

@@ -13,10 +13,14 @@ beside the table.
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections.abc import Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from candlework.functions.times import utc_date
 from candlework.operators.market import candle_range
@@ -79,45 +83,99 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def _write_text(fs, path, text: str, overwrite: bool) -> None:
+    out = fs.create(path, overwrite)
+    try:
+        out.write(text.encode())
+    finally:
+        out.close()
+
+
+def _read_text(fs, path) -> str:
+    size = fs.getFileStatus(path).getLen()
+    source = fs.open(path)
+    try:
+        return bytes(source.readNBytes(int(size))).decode()
+    finally:
+        source.close()
+
+
 @contextmanager
-def writer_lock(spark: SparkSession, table: str):
-    """Hold `<table>._writer.lock` while writing; fail if another writer does."""
+def writer_lock(spark: SparkSession, table: str, owner: str | None = None):
+    """Hold `<table>._writer.lock` while writing; fail if another writer does.
+
+    A job that names itself as `owner` takes over the lock that its own killed
+    run left behind. A swap that a killed run left unfinished is finished first.
+    """
     fs, lock = _fs(spark, table.rstrip("/") + "._writer.lock")
-    if not fs.createNewFile(lock):
-        raise RuntimeError(f"another writer holds {lock}")
+    owner = owner or uuid.uuid4().hex
+    if fs.exists(lock):
+        if _read_text(fs, lock) != owner:
+            raise RuntimeError(f"another writer holds {lock}")
+        _write_text(fs, lock, owner, overwrite=True)
+    else:
+        _write_text(fs, lock, owner, overwrite=False)
     try:
+        _, swap = _fs(spark, _swap_note(table))
+        if fs.exists(swap) and (note := _read_text(fs, swap)):
+            _swap_in(spark, table, json.loads(note))
         yield
     finally:
         fs.delete(lock, False)
 
 
-def replace_dates(
-    spark: SparkSession, table: str, rows: DataFrame, columns: list[str] = STORED_CANDLE_COLUMNS
-) -> None:
-    """Replace the date partitions present in `rows` with `rows`.
+def _swap_note(table: str) -> str:
+    return table.rstrip("/") + "._swap"
 
-    The rows are staged in a new folder first, so a failure before the swap
-    leaves the table as it was; the staging folder is removed afterwards.
-    """
-    staging = new_work_dir(spark, "candle-staging")
-    write_candle_table(rows.select(*columns), staging)
-    staged = spark.read.parquet(staging)
+
+def _swap_in(spark: SparkSession, table: str, note: dict) -> None:
+    """Replace the table's dates by the staged ones, and empty those that are
+    listed without rows. The note beside the table says what is staged until
+    this is done; doing it twice does no harm."""
+    fs, path = _fs(spark, _swap_note(table))
+    _write_text(fs, path, json.dumps(note), overwrite=True)
+    schema = StructType.fromJson(note["schema"])
+    staged = spark.read.schema(schema).parquet(note["staging"])
     (
         # Each task rewrites staged files as they are; the local sort keeps
         # the symbol and time order the writer's own date sort could break.
-        staged.select(*columns)
-        .sortWithinPartitions("trade_date", "symbol", "window_start")
+        staged.sortWithinPartitions("trade_date", "symbol", "window_start")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("trade_date")
         .parquet(table)
     )
+    filled = {str(r[0]) for r in staged.select("trade_date").distinct().collect()}
+    for date in sorted(set(note["dates"]) - filled):
+        empty = spark.createDataFrame([], schema).drop("trade_date")
+        empty.write.mode("overwrite").parquet(f"{table.rstrip('/')}/trade_date={date}")
+    _write_text(fs, path, "", overwrite=True)
+
+
+def replace_dates(
+    spark: SparkSession,
+    table: str,
+    rows: DataFrame,
+    columns: list[str] = STORED_CANDLE_COLUMNS,
+    dates: Sequence = (),
+) -> None:
+    """Replace the date partitions present in `rows` with `rows`; those in
+    `dates` that have no rows become empty.
+
+    The rows are staged in a new folder first, so a failure before the swap
+    leaves the table as it was, and one during the swap is mended by the next
+    writer; the staging folder is removed afterwards.
+    """
+    staging = new_work_dir(spark, "candle-staging")
+    rows = rows.select(*columns)
+    write_candle_table(rows, staging)
+    _swap_in(spark, table, {"staging": staging, "schema": rows.schema.jsonValue(), "dates": [str(d) for d in dates]})
     fs, jpath = _fs(spark, staging)
     fs.delete(jpath, True)
 
 
 def upsert_candles(
-    spark: SparkSession, table: str, updates: DataFrame, now: Column | None = None
+    spark: SparkSession, table: str, updates: DataFrame, now: Column | None = None, owner: str | None = None
 ) -> DataFrame:
     """Apply candle updates to the table by (symbol, window_start).
 
@@ -125,13 +183,14 @@ def upsert_candles(
     (collapse a changelog with latest_candles first). A match replaces the
     stored row whole and sets ingested_at; new keys are inserted; dates
     without updates are not touched. Applying the same updates twice changes
-    only ingested_at. Returns the table as read afterwards.
+    only ingested_at. A job that can be killed and restarted names itself as
+    `owner` (see writer_lock). Returns the table as read afterwards.
     """
     # The updates feed the date list, the merge and the staged write; keep
     # them so their plan runs once.
     fresh = stored_form(updates, now).persist()
     try:
-        with writer_lock(spark, table):
+        with writer_lock(spark, table, owner):
             if not table_exists(spark, table):
                 write_candle_table(fresh.select(*STORED_CANDLE_COLUMNS), table)
             else:
@@ -154,8 +213,6 @@ def relayout_candle_table(spark: SparkSession, path: str) -> str:
     complete; the old files are kept under the returned path for the caller
     to remove when no reader needs them.
     """
-    import uuid
-
     base = path.rstrip("/")
     suffix = uuid.uuid4().hex[:12]
     fresh, previous = f"{base}.relayout-{suffix}", f"{base}.previous-{suffix}"
@@ -176,7 +233,8 @@ def copy_table(spark: SparkSession, candles: DataFrame, purpose: str) -> str:
     return path
 
 
-def replace_rollup_rows(spark: SparkSession, table: str, fresh: DataFrame, scope: DataFrame) -> DataFrame:
+def replace_rollup_rows(spark: SparkSession, table: str, fresh: DataFrame, scope: DataFrame,
+                        owner: str | None = None) -> DataFrame:
     """Replace rollup rows: every stored row whose (symbol, window_start) is in
     `scope` is dropped and the `fresh` rows are written in their place; other
     dates are untouched. Returns the rollup table as read afterwards."""
@@ -184,7 +242,7 @@ def replace_rollup_rows(spark: SparkSession, table: str, fresh: DataFrame, scope
 
     columns = ROLLUP_COLUMNS + ["trade_date"]
     fresh = with_trade_date(fresh.select(*ROLLUP_COLUMNS))
-    with writer_lock(spark, table):
+    with writer_lock(spark, table, owner):
         if not table_exists(spark, table):
             write_candle_table(fresh, table)
         else:
@@ -193,7 +251,7 @@ def replace_rollup_rows(spark: SparkSession, table: str, fresh: DataFrame, scope
             if dates:
                 stored = read_candle_table(spark, table, ROLLUP_TABLE_SCHEMA).where(F.col("trade_date").isin(dates))
                 kept = stored.join(scoped.drop("trade_date"), ["symbol", "window_start"], "left_anti")
-                replace_dates(spark, table, kept.select(*columns).unionByName(fresh.select(*columns)), columns)
+                replace_dates(spark, table, kept.select(*columns).unionByName(fresh.select(*columns)), columns, dates)
     return read_candle_table(spark, table, ROLLUP_TABLE_SCHEMA)
 
 
@@ -224,20 +282,22 @@ def refresh_rollup_table(
     lo = anchor - F.expr(f"INTERVAL {start_offset}")
     hi = anchor - F.expr(f"INTERVAL {end_offset}")
     fresh = refresh_rollup(candles, anchor, start_offset, end_offset)
+    in_range = (F.col("window_start") >= lo) & (F.col("window_start") + F.expr("INTERVAL 5 minutes") <= hi)
     columns = ROLLUP_COLUMNS + ["trade_date"]
     dated = with_trade_date(fresh.select(*ROLLUP_COLUMNS))
     with writer_lock(spark, table):
         if not table_exists(spark, table):
             write_candle_table(dated, table)
         else:
+            # A bucket is in range when it starts and ends inside, as in refresh_rollup.
             bounds = spark.range(1).select(utc_date(lo).alias("a"), utc_date(hi).alias("b")).first()
             stored = read_candle_table(spark, table, ROLLUP_TABLE_SCHEMA).where(
                 F.col("trade_date").between(bounds.a, bounds.b)
             )
-            in_range = (F.col("window_start") >= lo) & (F.col("window_start") < hi)
             kept = stored.where(~in_range)
-            replace_dates(spark, table, kept.select(*columns).unionByName(dated.select(*columns)), columns)
-    return fresh
+            dates = [r[0] for r in stored.select("trade_date").distinct().collect()]
+            replace_dates(spark, table, kept.select(*columns).unionByName(dated.select(*columns)), columns, dates)
+    return read_candle_table(spark, table, ROLLUP_TABLE_SCHEMA).where(in_range).select(*ROLLUP_COLUMNS)
 
 
 def working_candle_table(spark: SparkSession, tables_dir: str, purpose: str) -> str:

@@ -9,6 +9,10 @@ from candlework.schemas import RAW_TRADE_COLUMNS
 from candlework.sources.tables import read_trade_log
 
 
+# A file with line breaks inside fields is read by one task, so files stay small.
+ROWS_PER_FILE = 1_000_000
+
+
 def write_trades_csv(raw_trades: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Export trades as headed CSV part files in trade-time order.
 
@@ -23,12 +27,16 @@ def write_trades_csv(raw_trades: DataFrame, path: str, mode: str = "errorifexist
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')
+        .option("lineSep", "\n")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .csv(path)
     )
     return path
 
 
-def read_trades_csv(spark: SparkSession, *paths: str) -> DataFrame:
+def read_trades_csv(spark: SparkSession, *paths: str, multiline: bool = True) -> DataFrame:
     """Typed scan of headed nine-column trade CSV files (a folder of daily
-    files reads as one table); a bad number or a missing path fails."""
-    return read_trade_log(spark, *paths, fmt="csv")
+    files reads as one table); a bad number or a missing path fails. Fields may hold line breaks unless
+    `multiline` is off, which lets several tasks share a file."""
+    return read_trade_log(spark, *paths, fmt="csv", multiline=multiline)

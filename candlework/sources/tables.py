@@ -27,26 +27,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-# Stand-in for a quoted empty CSV field while reading.
-_EMPTY_MARK = "\u0001"
-
-
-def read_trade_log(spark: SparkSession, *paths: str, fmt: str = "parquet") -> DataFrame:
+def read_trade_log(spark: SparkSession, *paths: str, fmt: str = "parquet", multiline: bool = False) -> DataFrame:
     """Typed scan of one or many trade-log files with the fixed schema.
 
     Parquet files are read with their column names and checked against the
     nine-column schema. CSV files need a header; a value that is not a number
     in a numeric column fails the job (FAILFAST) instead of becoming null.
-    A missing path fails the job.
+    A missing path fails the job. With `multiline`, quoted CSV fields may hold
+    line breaks; each file is then read by one task.
     """
     if fmt == "csv":
+        # Stands in for a quoted empty field while reading; no file can hold it.
+        empty = uuid.uuid4().hex
         rows = (
             spark.read.schema(RAW_TRADE_SCHEMA)
             .option("header", True)
             .option("mode", "FAILFAST")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
-            .option("emptyValue", _EMPTY_MARK)
+            .option("emptyValue", empty)
+            .option("escape", '"')
+            .option("multiLine", multiline)
+            .option("lineSep", "\n")
             .option("enforceSchema", False)
             .option("recursiveFileLookup", True)
             .csv(list(paths))
@@ -55,7 +57,7 @@ def read_trade_log(spark: SparkSession, *paths: str, fmt: str = "parquet") -> Da
         # the marker keeps the two apart through the CSV reader.
         return rows.select(
             *[
-                F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+                F.when(F.col(f.name) == empty, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
                 if isinstance(f.dataType, StringType)
                 else F.col(f.name)
                 for f in RAW_TRADE_SCHEMA.fields

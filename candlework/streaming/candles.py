@@ -202,11 +202,8 @@ def preview_stream(candles: DataFrame, rows: int = 20, trigger: dict = LIVE_TRIG
     )
 
 
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows dropped as late over the query's recent progress reports."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            rows = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += rows or 0
-    return total
+def late_trades(trades: DataFrame, candles: DataFrame) -> int:
+    """Trades dropped as late over a whole run: the timed trades of the topic
+    that no candle's latest emission counts."""
+    counted = candles.agg(F.sum("trade_count")).first()[0] or 0
+    return trades.where(F.col("trade_time").isNotNull()).count() - counted

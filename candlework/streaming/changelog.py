@@ -30,6 +30,7 @@ from candlework.sources.candle_table import (
     table_exists,
     upsert_candles,
     write_candle_table,
+    writer_lock,
 )
 from candlework.streaming.candles import LIVE_TRIGGER
 
@@ -52,19 +53,20 @@ def newer_snapshots(spark, versions: str, latest: DataFrame) -> DataFrame:
     return joined.where(higher).drop("_sp", "_so")
 
 
-def record_versions(spark, versions: str, applied: DataFrame) -> None:
+def record_versions(spark, versions: str, applied: DataFrame, owner: str | None = None) -> None:
     """Store the versions of the applied snapshots, replacing older ones."""
     rows = applied.select(*CANDLE_KEY, "partition", "offset", utc_date("window_start").alias("trade_date"))
-    if not table_exists(spark, versions):
-        write_candle_table(rows, versions)
-        return
-    dates = [r[0] for r in rows.select("trade_date").distinct().collect()]
-    if not dates:
-        return
-    stored = read_candle_table(spark, versions, CANDLE_VERSION_SCHEMA).where(F.col("trade_date").isin(dates))
-    kept = stored.join(rows.select(*CANDLE_KEY), CANDLE_KEY, "left_anti")
-    replace_dates(spark, versions, kept.select(*VERSION_COLUMNS).unionByName(rows.select(*VERSION_COLUMNS)),
-                  VERSION_COLUMNS)
+    with writer_lock(spark, versions, owner):
+        if not table_exists(spark, versions):
+            write_candle_table(rows, versions)
+            return
+        dates = [r[0] for r in rows.select("trade_date").distinct().collect()]
+        if not dates:
+            return
+        stored = read_candle_table(spark, versions, CANDLE_VERSION_SCHEMA).where(F.col("trade_date").isin(dates))
+        kept = stored.join(rows.select(*CANDLE_KEY), CANDLE_KEY, "left_anti")
+        merged = kept.select(*VERSION_COLUMNS).unionByName(rows.select(*VERSION_COLUMNS))
+        replace_dates(spark, versions, merged, VERSION_COLUMNS)
 
 
 def _append(rows: DataFrame, folder: str, batch_id: int) -> None:
@@ -78,8 +80,9 @@ class ChangelogUpsert:
     """foreachBatch sink applying candle messages to the candle table."""
 
     def __init__(self, table: str, quarantine: str, rollup: str | None = None, metrics: str | None = None,
-                 versions: str | None = None):
+                 versions: str | None = None, owner: str | None = None):
         self.table = table
+        self.owner = owner
         self.versions = versions or table.rstrip("/") + "_versions"
         self.quarantine = quarantine.rstrip("/")
         self.rollup = rollup
@@ -95,14 +98,15 @@ class ChangelogUpsert:
             accepted = accepted_candles(decoded)
             latest = newer_snapshots(spark, self.versions, latest_candles(accepted)).persist()
             try:
-                table = upsert_candles(spark, self.table, latest.drop("partition", "offset"))
-                record_versions(spark, self.versions, latest)
+                table = upsert_candles(spark, self.table, latest.drop("partition", "offset"), owner=self.owner)
+                record_versions(spark, self.versions, latest, self.owner)
             finally:
                 latest.unpersist()
             if self.rollup:
                 touched = touched_buckets(accepted).withColumnRenamed("_bucket", "window_start")
-                fresh = rollup_touched(table, touched.withColumnRenamed("window_start", "_bucket"))
-                replace_rollup_rows(spark, self.rollup, fresh, touched)
+                days = touched.select(utc_date("window_start").alias("day")).distinct().collect()
+                fresh = rollup_touched(table.where(F.col("trade_date").isin([r.day for r in days])), touched.withColumnRenamed("window_start", "_bucket"))
+                replace_rollup_rows(spark, self.rollup, fresh, touched, self.owner)
         finally:
             decoded.unpersist()
 
@@ -122,7 +126,7 @@ def start_changelog_upsert(
     outcome (accepted or reject reason) under that folder.
     """
     return (
-        messages.writeStream.foreachBatch(ChangelogUpsert(table, quarantine, rollup, metrics))
+        messages.writeStream.foreachBatch(ChangelogUpsert(table, quarantine, rollup, metrics, owner=checkpoint))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()

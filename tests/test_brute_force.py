@@ -102,5 +102,6 @@ def test_band_prices_match_a_sequential_fold(spark):
         got[(r.symbol, r.trade_time, r.contract_no)].append(r.price)
     assert got.keys() == expected.keys()
     for k, prices in got.items():
+        assert len(prices) == len(expected[k])
         for a, b in zip(sorted(prices), sorted(expected[k])):
             assert abs(a - b) <= 0.0051, (k, a, b)

@@ -17,7 +17,7 @@ from candlework.streaming.candles import (
     CandleTableSink,
     CandleTopicSink,
     EmissionLog,
-    dropped_by_watermark,
+    late_trades,
     start_candle_stream,
     trade_message_candles,
 )
@@ -27,7 +27,7 @@ LATE_BATCHES = [
     [("11:00:30", 11.0), ("11:00:50", 12.0)],
     [("11:00:05", 10.0), ("11:12:30", 20.0)],
     [("11:00:55", 13.0)],
-    [("11:00:58", 99.0), ("11:01:59", 77.0), ("11:02:10", 15.0)],
+    [("11:00:56", 97.0), ("11:00:57", 98.0), ("11:00:58", 99.0), ("11:01:59", 77.0), ("11:02:10", 15.0)],
     [("11:30:00", 30.0)],
 ]
 
@@ -70,14 +70,14 @@ def _summary(df):
 def test_late_trades_follow_the_previous_watermark(spark):
     work = new_work_dir(spark, "late-test")
     _write_batches(spark, f"{work}/in", LATE_BATCHES)
-    log, query = _run(spark, f"{work}/in", work)
+    log, _ = _run(spark, f"{work}/in", work)
     assert _summary(log.current(spark)) == {
         "11:00": (10.0, 13.0, 4),
         "11:12": (20.0, 20.0, 1),
         "11:02": (15.0, 15.0, 1),
         "11:30": (30.0, 30.0, 1),
     }
-    assert dropped_by_watermark(query) == 2
+    assert late_trades(X.decode_trades(spark.read.parquet(f"{work}/in")), log.current(spark)) == 4
 
 
 def test_restart_from_checkpoint_equals_one_run(spark):
