@@ -18,19 +18,28 @@ BITS = 1 << 27
 
 def send_filter(keys: DataFrame) -> Broadcast:
     """A filter of the keys, a table with one bigint column, sent to every task."""
-    place = F.pmod(F.xxhash64(keys.columns[0]), F.lit(BITS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("place") % 64).cast("int"))
-    table = keys.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    table = keys.select(place(F.col(keys.columns[0])).alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     words = np.zeros(BITS // 64, np.uint64)
     words[table["word"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
     return keys.sparkSession.sparkContext.broadcast(words)
 
 
+def place(key: Column) -> Column:
+    """Where a bigint key stands in the filter."""
+    return F.pmod(F.xxhash64(key), F.lit(BITS))
+
+
+def in_filter(places: pa.Array, sent: Broadcast) -> np.ndarray:
+    """Whether the keys at these places may be in the filter."""
+    at = places.to_numpy().astype(np.uint64)
+    return (sent.value[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
 def passes(key: Column, sent: Broadcast) -> Column:
     """Whether a bigint key may be in the filter."""
 
     def test(places: pa.Array) -> pa.Array:
-        at = places.to_numpy().astype(np.uint64)
-        return pa.array((sent.value[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool))
+        return pa.array(in_filter(places, sent))
 
-    return F.arrow_udf(test, "boolean")(F.pmod(F.xxhash64(key), F.lit(BITS)))
+    return F.arrow_udf(test, "boolean")(place(key))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlework.llm.bit_filter import passes, send_filter
+from candlework.llm.bit_filter import in_filter, place, send_filter
 from candlework.llm.saving import saved
 from candlework.llm.texts import BLANKS, LOWER, random_codes, span_hashes, text_blocks, utf8_bytes, word_spans
 
@@ -40,12 +40,12 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts, ends, owner = word_spans(flat, at, ~BLANKS)
     words = span_hashes(LOWER[flat], starts, ends, random_codes(256, 6))
     sizes = np.bincount(owner, minlength=len(texts))
-    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    begins = np.flatnonzero((place + SHINGLE <= sizes[owner]) | (place == 0))
+    nth = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    begins = np.flatnonzero((nth + SHINGLE <= sizes[owner]) | (nth == 0))
     shingles = np.zeros(len(begins), np.uint64)
     padded = np.append(words, np.zeros(SHINGLE, np.uint64))
     for i in range(SHINGLE):
-        within = place[begins] + i < sizes[owner[begins]]
+        within = nth[begins] + i < sizes[owner[begins]]
         shingles = shingles * np.uint64(0x9FB21C651E98DF25) + np.where(within, padded[begins + i], np.uint64(i + 1))
     shingles ^= shingles >> np.uint64(32)
     shingles *= np.uint64(0xD6E8FEB86659FD93)
@@ -78,11 +78,11 @@ def _signatures(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(n, pa.int64()), *(pa.array(d.view(np.int64)) for d in digests), lists], ["n_shingles", "one", "two", "bands"])
 
 
-def _packed_sets(texts: pa.Array) -> pa.Array:
+def _packed_sets(texts: pa.Array) -> list[bytes]:
     shingles, owner = shingle_sets(texts)
     ends = np.cumsum(np.bincount(owner, minlength=len(texts)))
     short = np.ascontiguousarray(shingles.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES])
-    return pa.array([short[a:b].tobytes() for a, b in zip(np.append(0, ends[:-1]), ends, strict=True)], pa.binary())
+    return [short[a:b].tobytes() for a, b in zip(np.append(0, ends[:-1]), ends, strict=True)]
 
 
 def _by_block(column: Column, kind: str, work) -> Column:
@@ -145,8 +145,18 @@ def _renamed(links: DataFrame, steps: DataFrame) -> DataFrame:
 
 def _candidate_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """(id, shingles) of the documents in wanted."""
-    near = docs.where(passes(F.col("id"), send_filter(wanted)))
-    return saved(near.select("id", _by_block(F.col("text"), "binary", _packed_sets).alias("shingles")).join(wanted, "id", "left_semi"))
+    sent = send_filter(wanted)
+
+    def pack(texts: pa.Array, places: pa.Array) -> pa.Array:
+        near = in_filter(places, sent)
+        texts, parts = texts.filter(pa.array(near)), []
+        for block in text_blocks(texts):
+            parts += _packed_sets(block)
+        found = iter(parts)
+        return pa.array([next(found) if n else None for n in near], pa.binary())
+
+    packed = docs.select("id", F.arrow_udf(pack, "binary")("text", place(F.col("id"))).alias("shingles"))
+    return saved(packed.where("shingles is not null").join(wanted, "id", "left_semi"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -7,8 +7,19 @@ from pyspark.sql import DataFrame
 from candlework.sources.tables import new_work_dir
 
 
+#: Rows that go to a Python worker at once while a step is written: whole texts and sets are large.
+ROWS_AT_ONCE = 1000
+ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def saved(df: DataFrame) -> DataFrame:
     """The same rows, written once to the shared work folder and read from there; lost executors do not lose them."""
     path = new_work_dir(df.sparkSession, "step")
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(ROWS_SETTING)
+    conf.set(ROWS_SETTING, str(ROWS_AT_ONCE))
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(ROWS_SETTING, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)

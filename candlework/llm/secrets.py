@@ -76,41 +76,46 @@ def novel_spans(text: str, taken: Sequence[tuple[int, int]], identifiers: bytes)
     return found
 
 
+def all_spans(text: str, identifiers: bytes) -> list[tuple[int, str, int]]:
+    """(start, kind, end) of all secrets of a text, by start and then kind."""
+    spans = pattern_spans(text)
+    spans += novel_spans(text, [(a, b) for a, _, b in spans], identifiers)
+    return sorted(spans, key=lambda s: (s[0], KINDS.index(s[1])))
+
+
+def _known(identifiers: Sequence[str]) -> bytes:
+    return ("\n".join(identifiers) + "\n").encode()
+
+
 def secret_spans(text: Column, identifiers: Sequence[str] = IDENTIFIERS) -> Column:
     """Secrets in a text column as an array of (kind, start, end), in code points, end exclusive, by start and then kind.
 
     Null and empty texts give an empty array. Overlapping finds of different kinds are all listed.
     """
-    known = ("\n".join(identifiers) + "\n").encode()
+    known = _known(identifiers)
 
     def scan(texts: pa.Array) -> pa.Array:
-        out = []
-        for value in texts:
-            t = value.as_py() or ""
-            spans = pattern_spans(t)
-            spans += novel_spans(t, [(a, b) for a, _, b in spans], known)
-            spans.sort(key=lambda s: (s[0], KINDS.index(s[1])))
-            out.append([{"kind": k, "start": a, "end": b} for a, k, b in spans])
-        return pa.array(out, _SPAN_TYPE)
+        return pa.array([[{"kind": k, "start": a, "end": b} for a, k, b in all_spans(t.as_py() or "", known)] for t in texts], _SPAN_TYPE)
 
     return F.arrow_udf(scan, SPANS)(text)
 
 
-def redact(docs: DataFrame, column: str = "text", mark: str = "[SECRET]") -> DataFrame:
+def redact(docs: DataFrame, column: str = "text", mark: str = "[SECRET]", identifiers: Sequence[str] = IDENTIFIERS) -> DataFrame:
     """The same rows and columns with every secret in the text replaced by a mark. Null texts stay null."""
+    known = _known(identifiers)
 
-    def clean(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def clean(texts: pa.Array) -> pa.Array:
         out = []
-        for value, found in zip(texts, spans, strict=True):
+        for value in texts:
             t, kept, at = value.as_py(), [], 0
-            for s in found.as_py() or ():
-                if s["start"] >= at:
-                    kept += [t[at : s["start"]], mark]
-                at = max(at, s["end"])
+            for start, _, end in all_spans(t or "", known):
+                if start >= at:
+                    kept += [t[at:start], mark]
+                at = max(at, end)
             out.append("".join([*kept, t[at:]]) if kept else t)
         return pa.array(out, pa.string())
 
-    return docs.withColumn(column, F.arrow_udf(clean, "string")(F.col(column), secret_spans(F.col(column))))
+    return docs.withColumn(column, F.arrow_udf(clean, "string")(column))
 
 
 def secret_report(docs: DataFrame) -> DataFrame:
