@@ -3,7 +3,7 @@
 Each permutation of the shingles gives two signature values, the least and the greatest, so half the hash evaluations
 do. Two permutations make a band; documents that agree in a band are candidates, and every link is confirmed on the full
 shingle sets. In a large group of one band each member is compared with a leader, not with all others: groups that links
-then join are done, and what stays apart meets more leaders in the next round, up to every pair.
+then join are done, and what stays apart meets more members of the part with the least id in the next round, up to every pair.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ HASH_BYTES = 5
 #: Groups of up to so many have every pair compared at once.
 PAIRED = 16
 #: Leaders of a group grow by this factor each round.
-MORE_LEADERS = 16
+MORE_LEADERS = 4
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -182,13 +182,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     while not (groups := _still_apart(groups, components)).isEmpty():
         leaders *= MORE_LEADERS
         slot = F.pmod(F.xxhash64("id", F.lit(leaders)), F.lit(leaders))
-        chosen = groups.groupBy("band", slot.alias("slot")).agg(F.min(F.struct("id", "component")).alias("leader"), F.count("*").alias("n"))
-        pairs = groups.join(chosen.select("band", "leader"), "band").where("component != leader.component")
-        pairs = pairs.select(F.col("id").alias("a"), F.col("leader.id").alias("b"), F.col("component").alias("from"), F.col("leader.component").alias("to")).dropDuplicates(["a", "b"])
+        groups = groups.join(groups.groupBy("band").agg(F.min("component").alias("low")), "band")
+        inside = F.col("component") == F.col("low")
+        chosen = groups.where(inside).groupBy("band", slot.alias("slot")).agg(F.min("id").alias("b"), F.count("*").alias("n"))
+        pairs = groups.where(~inside).join(chosen.select("band", "b"), "band")
+        pairs = pairs.select(F.col("id").alias("a"), "b", F.col("component").alias("from"), F.col("low").alias("to")).distinct()
+        done = chosen.groupBy("band").agg((F.max("n") == 1).alias("done"))  # the least component has met all others
+        groups = groups.join(done, "band").where(~(F.col("done") & inside)).drop("low", "done")
         steps = connected_components(_confirmed(pairs, sets).select(F.col("from").alias("a"), F.col("to").alias("b")).distinct())
         known = components.join(steps.select("node"), "node", "full").withColumn("component", F.coalesce("component", "node"))
         components = saved(_moved(known, steps))
-        groups = groups.join(chosen.where("n > 1").select("band").distinct(), "band", "left_semi")  # else all pairs have met
     found = members.select("id", "n_shingles", F.col("same").alias("component"))
     return _moved(found, components)
 
