@@ -2,8 +2,9 @@
 
 Each permutation of the shingles gives two signature values, the least and the greatest, so half the hash evaluations
 do. Two permutations make a band; documents that agree in a band are candidates, and every link is confirmed on the full
-shingle sets. In a large group of one band each member is compared with a leader, not with all others: groups that links
-then join are done, and what stays apart meets more leaders in the next round, up to every pair.
+shingle sets. In a large group of one band each member is first compared with the most typical one only, which joins
+most of them. A document with too many shingles that no other candidate has can't be similar to any and leaves the group.
+What then stays apart is compared pair by pair, each pair once, however many bands it shares.
 """
 
 from __future__ import annotations
@@ -26,8 +27,6 @@ BANDS = 40
 HASH_BYTES = 5
 #: Groups of up to so many have every pair compared at once.
 PAIRED = 16
-#: Leaders of a group grow by this factor each round.
-MORE_LEADERS = 16
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -92,18 +91,19 @@ def _by_block(column: Column, kind: str, work) -> Column:
     return F.arrow_udf(run, kind)(column)
 
 
+def _unpacked(packed: bytes) -> np.ndarray:
+    wide = np.zeros((len(packed) // HASH_BYTES, 8), np.uint8)
+    wide[:, :HASH_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, HASH_BYTES)
+    return wide.view(np.uint64).ravel()
+
+
 def _similar(one: Column, two: Column) -> Column:
     """Whether two packed sets share enough."""
 
-    def unpack(packed: bytes) -> np.ndarray:
-        wide = np.zeros((len(packed) // HASH_BYTES, 8), np.uint8)
-        wide[:, :HASH_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, HASH_BYTES)
-        return wide.view(np.uint64).ravel()
-
     def compare(ones: pa.Array, twos: pa.Array) -> pa.Array:
         out = []
         for a, b in zip(ones, twos, strict=True):
-            a, b = unpack(a.as_py()), unpack(b.as_py())
+            a, b = _unpacked(a.as_py()), _unpacked(b.as_py())
             shared = len(a) + len(b) - len(np.unique(np.concatenate([a, b]))) if 100 * min(len(a), len(b)) >= SIMILAR * max(len(a), len(b)) else 0
             out.append(100 * shared >= SIMILAR * (len(a) + len(b) - shared))
         return pa.array(out, pa.bool_())
@@ -169,28 +169,47 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = signed.where("n_shingles > 0").groupBy("one", "two").agg(F.min("id").alias("same"))
     members = saved(signed.select("id", "n_shingles", "one", "two").join(classes, ["one", "two"], "left").select("id", "n_shingles", F.coalesce("same", "id").alias("same")))
     firsts = signed.join(members.where("id = same and n_shingles > 0").select("id"), "id", "left_semi")
-    banded = firsts.select("id", F.posexplode("bands")).select("id", F.xxhash64("pos", "col").alias("band"))
+    banded = firsts.select("id", "n_shingles", F.posexplode("bands")).select("id", "n_shingles", F.xxhash64("pos", "col").alias("band"))
     crowded = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     groups = saved(banded.join(crowded, "band"))
     sets = _candidate_sets(docs, groups.select("id").distinct())
     few = groups.where(F.col("n") <= PAIRED).groupBy("band").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     pairs = few.select("ids", F.posexplode("ids").alias("at", "a")).select("a", F.explode(F.slice("ids", F.col("at") + 2, PAIRED)).alias("b"))
-    many = groups.where(F.col("n") > PAIRED)
-    stars = many.join(many.groupBy("band").agg(F.min("id").alias("a")), "band").select("a", F.col("id").alias("b"))
+    many = _linkable(groups.where(F.col("n") > PAIRED).select("id", "band", "n_shingles"), sets)
+    typical = many.groupBy("band").agg(F.min(F.struct(F.col("unshared") / F.col("n_shingles"), "id")).alias("typical"))
+    stars = many.join(typical, "band").select(F.least("id", "typical.id").alias("a"), F.greatest("id", "typical.id").alias("b"))
     components = connected_components(_confirmed(pairs.union(stars).where("a != b").distinct(), sets))
-    groups, leaders = many.select("id", "band", F.col("id").alias("component")), 1
-    while not (groups := _still_apart(groups, components)).isEmpty():
-        leaders *= MORE_LEADERS
-        slot = F.pmod(F.xxhash64("id", F.lit(leaders)), F.lit(leaders))
-        chosen = groups.groupBy("band", slot.alias("slot")).agg(F.min(F.struct("id", "component")).alias("leader"), F.count("*").alias("n"))
-        pairs = groups.join(chosen.select("band", "leader"), "band").where("component != leader.component")
-        pairs = pairs.select(F.col("id").alias("a"), F.col("leader.id").alias("b"), F.col("component").alias("from"), F.col("leader.component").alias("to")).dropDuplicates(["a", "b"])
-        steps = connected_components(_confirmed(pairs, sets).select(F.col("from").alias("a"), F.col("to").alias("b")).distinct())
-        known = components.join(steps.select("node"), "node", "full").withColumn("component", F.coalesce("component", "node"))
-        components = saved(_moved(known, steps))
-        groups = groups.join(chosen.where("n > 1").select("band").distinct(), "band", "left_semi")  # else all pairs have met
+    apart = _still_apart(_linkable(_still_apart(many, components), sets), components)
+    steps = connected_components(_confirmed(_pairs_across(apart), sets).select(F.col("from").alias("a"), F.col("to").alias("b")).distinct())
+    known = components.join(steps.select("node"), "node", "full").withColumn("component", F.coalesce("component", "node"))
     found = members.select("id", "n_shingles", F.col("same").alias("component"))
-    return _moved(found, components)
+    return _moved(found, saved(_moved(known, steps)))
+
+
+def _linkable(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Members of the groups that share enough shingles with others to be similar to the group's smallest, with the number they don't share."""
+
+    def unpack(packed: pa.Array) -> pa.Array:
+        return pa.array([_unpacked(p.as_py()).view(np.int64) for p in packed], pa.list_(pa.int64()))
+
+    shingles = sets.join(groups.select("id").distinct(), "id", "left_semi").select("id", F.explode(F.arrow_udf(unpack, "array<long>")("shingles")).alias("shingle"))
+    once = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1")
+    unshared = once.groupBy("id").agg(F.count("*").alias("unshared"))
+    least = groups.groupBy("band").agg(F.min("n_shingles").alias("least"))
+    counted = groups.drop("unshared").join(unshared, "id", "left").fillna(0, "unshared").join(least, "band")
+    enough = (100 + SIMILAR) * (F.col("n_shingles") - F.col("unshared")) >= SIMILAR * (F.col("n_shingles") + F.col("least"))
+    return saved(counted.where(enough).drop("least"))
+
+
+def _pairs_across(groups: DataFrame) -> DataFrame:
+    """Every pair (a, b) of one group and two components (from, to), once."""
+    bands = groups.groupBy("id").agg(F.collect_list("band").alias("bands"))
+    largest = groups.groupBy("band").agg(F.mode("component", True).alias("largest"))
+    members = saved(groups.select("id", "band", "component").join(bands, "id").join(largest, "band"))
+    ones = members.where("component != largest").select("band", F.col("id").alias("a"), F.col("component").alias("from"), F.col("bands").alias("ours"))
+    twos = members.select("band", F.col("id").alias("b"), F.col("component").alias("to"), F.col("bands").alias("theirs"), "largest")
+    new = F.expr("from != to and (to = largest or a < b) and band = array_min(array_intersect(ours, theirs))")
+    return ones.join(twos, "band").where(new).select("a", "b", "from", "to")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
