@@ -179,13 +179,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     typical = many.groupBy("band").agg(F.min(F.struct(F.col("unshared") / F.col("n_shingles"), "id")).alias("typical"))
     stars = many.join(typical, "band").select(F.least("id", "typical.id").alias("a"), F.greatest("id", "typical.id").alias("b"))
     components = connected_components(_confirmed(pairs.union(stars).where("a != b").distinct(), sets))
-    apart = _still_apart(_linkable(_still_apart(many, components), sets), components)
+    joined = _told(many, components.withColumnRenamed("node", "id")).withColumn("component", F.coalesce("component", "id"))
+    apart = _still_apart(_linkable(_still_apart(joined), sets))
     steps = connected_components(_confirmed(_pairs_across(apart), sets).select(F.col("from").alias("a"), F.col("to").alias("b")).distinct())
     known = components.join(steps.select("node"), "node", "full").withColumn("component", F.coalesce("component", "node"))
     found = members.select("id", "n_shingles", F.col("same").alias("component"))
     return _moved(found, saved(_moved(known, steps)))
 
 
+def _told(groups: DataFrame, facts: DataFrame) -> DataFrame:
+    """Members of groups (id, band, …) with what facts (id, …) has on them, looked up once for each document."""
+    same = [F.min(c).alias(c) for c in groups.columns if c not in ("id", "band")]
+    docs = groups.groupBy("id").agg(F.collect_list("band").alias("bands"), *same)
+    return docs.join(facts, "id", "left").withColumn("band", F.explode("bands")).drop("bands")
+
+
 def _linkable(groups: DataFrame, sets: DataFrame) -> DataFrame:
     """Members of the groups that share enough shingles with others to be similar to the group's smallest, with the number they don't share."""
 
@@ -196,7 +204,7 @@ def _linkable(groups: DataFrame, sets: DataFrame) -> DataFrame:
     once = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1")
     unshared = once.groupBy("id").agg(F.count("*").alias("unshared"))
     least = groups.groupBy("band").agg(F.min("n_shingles").alias("least"))
-    counted = groups.drop("unshared").join(unshared, "id", "left").fillna(0, "unshared").join(least, "band")
+    counted = _told(groups.drop("unshared"), unshared).fillna(0, "unshared").join(least, "band")
     enough = (100 + SIMILAR) * (F.col("n_shingles") - F.col("unshared")) >= SIMILAR * (F.col("n_shingles") + F.col("least"))
     return saved(counted.where(enough).drop("least"))
 
@@ -218,9 +226,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return saved(pairs.join(ones, "a").join(twos, "b").where(_similar(F.col("one"), F.col("two"))).drop("one", "two"))
 
 
-def _still_apart(groups: DataFrame, components: DataFrame) -> DataFrame:
-    """Members of the groups that hold several components, with their components now."""
-    groups = groups.drop("component").join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+def _still_apart(groups: DataFrame) -> DataFrame:
+    """Members of the groups that hold several components."""
     apart = groups.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     return saved(groups.join(apart.select("band"), "band"))
 
