@@ -1,14 +1,16 @@
 """The main text of web pages by consensus of each host's pages.
 
-Every page scores its containers. The containers' generalised paths (tags and classes, without numbers) are then voted
-on across all pages of a host, and each page's text is taken from where its host usually has it.
+Every page votes for the smallest container that holds all its running text outside the frame. Containers go by their
+generalised paths (tags and classes, without numbers), so that all pages of a host vote together. Each page's text is
+taken from where its host usually has it, and from as far around as the page has running text.
 """
 
 from __future__ import annotations
 
 import html
+import os
 import re
-from collections import defaultdict
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -53,6 +55,8 @@ def page_blocks(page: str) -> list[tuple[str, str, int]]:
 
     def end_block() -> None:
         nonlocal linked
+        if stack and stack[-1][0] == "h1":
+            linked = 0  # a title is text, even if it links to its page
         if text and not (stack and stack[-1][2]) and (joined := " ".join(html.unescape("".join(text)).split())):
             blocks.append((stack[-1][1] if stack else "", joined, linked))
         text.clear()
@@ -97,39 +101,41 @@ def page_blocks(page: str) -> list[tuple[str, str, int]]:
     return blocks
 
 
-def container_scores(blocks: list[tuple[str, str, int]]) -> dict[str, float]:
-    """Characters of running text in each container, half of those one level down; an article counts fivefold."""
-    scores: dict[str, float] = defaultdict(float)
-    for path, text, linked in blocks:
-        weight = (max(0, len(text) - 2 * linked)) * (5 if re.search(r"\b(article|main)\b", path) else 1)
-        scores[path] += weight
-        if "/" in path[1:]:
-            scores[path.rpartition("/")[0]] += weight / 2
-    return scores
+def _common(paths: Iterable[str]) -> str:
+    """The path of the smallest container that holds all of these."""
+    return "/".join(os.path.commonprefix([p.split("/") for p in paths]))
 
 
-def _best(scores: dict[str, float]) -> str | None:
-    return min(scores, key=lambda p: (-scores[p], p), default=None)
+def text_container(blocks: list[tuple[str, str, int]], usual: str | None = None) -> tuple[str, int] | None:
+    """The smallest container of a page's running text and its characters; it takes in the usual one if the page has that.
+
+    Blocks that are links for the most part count only on pages that have nothing else.
+    """
+    running = {path for path, text, linked in blocks if len(text) > 2 * linked}
+    if usual is not None and any(b[0] == usual or b[0].startswith(f"{usual}/") for b in blocks):
+        running.add(usual)
+    size = sum(max(0, len(text) - 2 * linked) for _, text, linked in blocks)
+    return (_common(running or {b[0] for b in blocks}), size) if blocks else None
 
 
-def container_votes(page: Column) -> Column:
-    """Paths of a page's containers with their scores; null and empty pages have none."""
+def container_vote(page: Column) -> Column:
+    """The path of the container that holds a page's running text, and its characters; null for pages without text."""
 
-    def score(pages: pa.Array) -> pa.Array:
-        return pa.array([[{"path": k, "score": v} for k, v in container_scores(page_blocks(p.as_py() or "")).items()] for p in pages], pa.list_(pa.struct([("path", pa.string()), ("score", pa.float64())])))
+    def vote(pages: pa.Array) -> pa.Array:
+        found = [text_container(page_blocks(p.as_py() or "")) for p in pages]
+        return pa.array([f and {"path": f[0], "score": f[1]} for f in found], pa.struct([("path", pa.string()), ("score", pa.int64())]))
 
-    return F.arrow_udf(score, "array<struct<path:string,score:double>>")(page)
+    return F.arrow_udf(vote, "path string, score long")(page)
 
 
 def text_within(page: Column, path: Column) -> Column:
-    """The page's blocks inside the path, joined by an empty line; a page that lacks the path uses its own best one."""
+    """The page's blocks inside the path and the container of its running text, joined by an empty line."""
 
     def extract(pages: pa.Array, paths: pa.Array) -> pa.Array:
         out = []
         for p, usual in zip(pages, paths, strict=True):
-            blocks, within = page_blocks(p.as_py() or ""), usual.as_py()
-            if not any(b[0] == within or within is not None and b[0].startswith(within + "/") for b in blocks):
-                within = _best(container_scores(blocks))
+            blocks = page_blocks(p.as_py() or "")
+            within, _ = text_container(blocks, usual.as_py()) or ("", 0)
             out.append("\n\n".join(b[1] for b in blocks if b[0] == within or b[0].startswith(f"{within}/")))
         return pa.array(out, pa.string())
 
@@ -143,8 +149,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     the alphabet.
     """
     hosted = pages.select("page_id", "url", "html", url_parts(F.col("url"))[0].alias("host"))
-    votes = hosted.select("host", F.explode(container_votes(F.col("html"))).alias("vote"))
-    counted = votes.groupBy("host", F.col("vote.path").alias("path")).agg(F.sum(F.round("vote.score").cast("long")).alias("score"))
+    votes = hosted.select("host", container_vote(F.col("html")).alias("vote")).where("vote is not null")
+    counted = votes.groupBy("host", F.col("vote.path").alias("path")).agg(F.sum("vote.score").alias("score"))
     winners = saved(counted.groupBy("host").agg(F.min_by("path", F.struct(-F.col("score"), "path")).alias("path")))
     text = text_within(F.col("html"), F.col("path"))
     return lookup_join(hosted, winners, "host").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
