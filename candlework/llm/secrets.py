@@ -52,16 +52,24 @@ def pattern_spans(text: str) -> list[tuple[int, str, int]]:
     return found
 
 
+def _value(secret: str) -> str:
+    """The secret without a name before or a filling after it, as in `id=...` and `...==`."""
+    return max(secret.split("="), key=len)
+
+
 def marginal_bytes(text: str, start: int, end: int, identifiers: bytes) -> int:
-    """Bytes that text[start:end] adds to what is already known: the identifiers and the text around it."""
-    around = text[max(0, start - SURROUNDINGS) : start] + "\n" + text[end : end + SURROUNDINGS]
+    """Bytes that text[start:end] adds to what is already known: the identifiers and the text around it, without copies."""
+    value = _value(text[start:end])
+    reach, blank = SURROUNDINGS + len(value), "\n" * len(value)  # a copy at the edge counts as a whole
+    before = text[max(0, start - reach) : start].replace(value, blank)[-SURROUNDINGS:]
+    around = before + "\n" + text[end : end + reach].replace(value, blank)[:SURROUNDINGS]
     known = zstandard.ZstdCompressionDict(identifiers + around.encode("utf-8", "replace"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     packer = zstandard.ZstdCompressor(level=19, dict_data=known, write_content_size=False, write_checksum=False)
     return len(packer.compress(text[start:end].encode())) - len(packer.compress(b""))
 
 
 def novel_spans(text: str, taken: Sequence[tuple[int, int]], identifiers: bytes) -> list[tuple[int, str, int]]:
-    """Strings soon after a sensitive word that hold letters and digits and do not compress."""
+    """Strings soon after a sensitive word that hold letters and digits and do not compress, and all their copies."""
     found, last = [], -1
     for word in SENSITIVE.finditer(text):
         m = CANDIDATE.search(text, word.end(), word.end() + REACH)
@@ -73,6 +81,10 @@ def novel_spans(text: str, taken: Sequence[tuple[int, int]], identifiers: bytes)
             continue
         if marginal_bytes(text, start, end, identifiers) >= NOVELTY * (end - start):
             found.append((start, "novel", end))
+    known = [*taken, *((a, b) for a, _, b in found)]
+    for value in {_value(text[a:b]) for a, _, b in found}:
+        copies = [(m.start(), "novel", m.end()) for m in re.finditer(re.escape(value), text)]
+        found += [c for c in copies if not any(a < c[2] and c[0] < b for a, b in known)]
     return found
 
 
