@@ -19,10 +19,24 @@ PATTERNS = (
 ASSIGN_WORDS = ("passw", "secret", "token", "apikey", "api_key")
 KINDS = ("assign", "access", "hex", "novel")
 
-#: Words that announce a credential, and a long string within 40 characters after them.
-SENSITIVE = re.compile(r"(?:credential|bearer|authorization|auth|private|signature|passphrase|access|login|pwd|key)(?=[^A-Za-z0-9])", re.IGNORECASE | re.ASCII)
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: Words that announce a credential: a long string that starts at most REACH characters after them.
+SENSITIVE = re.compile(
+    r"(?:credential|bearer|authorization|auth|private|signature|passphrase|password|passwd|secret|token|access|login|pwd|key)s?(?=[^A-Za-z0-9])",
+    re.IGNORECASE | re.ASCII,
+)
+SHORTEST = 20
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
 REACH = 40
+#: What may stand between the lines or parts of one credential.
+BREAK = re.compile(rf"[^A-Za-z0-9]{{0,{REACH}}}")
+#: The lines of a private key, after its headers. The last may be short if the end of the block follows.
+KEY_BLOCK = re.compile(
+    r"""-----BEGIN\ [A-Z0-9 ]{0,40}PRIVATE\ KEY[A-Z ]{0,10}-----
+    (?:(?:\\[nrt]|[\s"'>|,;])++[A-Za-z-]++:[^\n\\]*+)*+
+    (?:\\[nrt]|[\s"'>|,;])*+
+    (?P<lines>[A-Za-z0-9+/=]{20,}+(?:(?:\\[nrt]|[\s"'>|,;])++(?:[A-Za-z0-9+/=]{20,}+|[A-Za-z0-9+/=]++(?=(?:\\[nrt]|[\s"'>|,;])*+-----END)))*+)""",
+    re.VERBOSE,
+)
 
 #: Identifiers that are common in source code and configuration: text that compresses against them is no secret.
 IDENTIFIERS = (
@@ -69,18 +83,23 @@ def marginal_bytes(text: str, start: int, end: int, identifiers: bytes) -> int:
 
 
 def novel_spans(text: str, taken: Sequence[tuple[int, int]], identifiers: bytes) -> list[tuple[int, str, int]]:
-    """Strings soon after a sensitive word that hold letters and digits and do not compress, and all their copies."""
-    found, last = [], -1
+    """Private keys, strings soon after a sensitive word that hold letters and digits and do not compress, and all copies."""
+    found = [(m.start("lines"), "novel", m.end("lines")) for m in KEY_BLOCK.finditer(text)]
+    taken = [*taken, *((a, b) for a, _, b in found)]
+    seen, last = set(), 0
     for word in SENSITIVE.finditer(text):
-        m = CANDIDATE.search(text, word.end(), word.end() + REACH)
-        if not m or m.start() <= last:
-            continue
-        start = last = m.start()
-        end = CANDIDATE.match(text, start).end()
-        if any(a < end and start < b for a, b in taken) or not (re.search(r"\d", text[start:end]) and re.search(r"[A-Za-z]", text[start:end])):
-            continue
-        if marginal_bytes(text, start, end, identifiers) >= NOVELTY * (end - start):
-            found.append((start, "novel", end))
+        at, limit = max(word.end(), last), word.end() + REACH
+        while m := CANDIDATE.search(text, at, limit + SHORTEST):
+            start = m.start()
+            at = end = CANDIDATE.match(text, start).end()
+            if start in seen:
+                continue
+            seen.add(start)
+            if any(a < end and start < b for a, b in taken) or not (re.search(r"\d", text[start:end]) and re.search(r"[A-Za-z]", text[start:end])):
+                continue
+            if marginal_bytes(text, start, end, identifiers) >= NOVELTY * (end - start):
+                found.append((start, "novel", end))
+                last, limit = end, max(limit, BREAK.match(text, end).end())
     known = [*taken, *((a, b) for a, _, b in found)]
     for value in {_value(text[a:b]) for a, _, b in found}:
         copies = [(m.start(), "novel", m.end()) for m in re.finditer(re.escape(value), text)]
