@@ -5,6 +5,9 @@ nearby. Anchors found in one document only are dropped first. What surrounds the
 strings of equal length, whose suffixes are sorted as for a Burrows-Wheeler transform of many texts: one symbol of every
 string is put in front each round, and one stable sort by that symbol updates the order. Neighbours in the order that
 agree in their next 50 bytes are the repeated strings.
+
+What surrounds an anchor of very many documents is not sorted in one place: equal surroundings are reduced to the least
+id first, and then equal strings of 50 bytes in them, each wherever its own bytes lead.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ ANCHOR = 20
 BEFORE, AFTER = MATCH - ANCHOR, MATCH
 #: Strings sorted at once; strings of one anchor stay together.
 SORTED = 200_000
+#: Documents above which the strings of an anchor are compared by their own bytes instead.
+CROWD = 5_000
 
 
 def _slid(values: np.ndarray, width: int, pick: np.ufunc, fill: int) -> np.ndarray:
@@ -130,11 +135,35 @@ def _repeats(rows: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"id": pa.array(owner[begin], pa.int64()), "start": pa.array(start[begin], pa.int64()), "end": pa.array(reach[end], pa.int64())})
 
 
+def crowded_spans(strings: DataFrame) -> DataFrame:
+    """(id, start, end) as in repeated_spans, for strings (id, anchor, place, around) of anchors in any number of documents."""
+    forms = saved(strings.where(F.octet_length("around") >= MATCH).groupBy("around").agg(F.min("id").alias("first")))
+    offsets = F.explode(F.sequence(F.lit(0), F.octet_length("around") - MATCH)).alias("offset")
+    windows = forms.select("around", "first", offsets).withColumn("window", F.substring("around", F.col("offset") + 1, F.lit(MATCH)))
+    earliest = windows.groupBy("window").agg(F.min("first").alias("earliest"), F.max("first").alias("latest")).where("earliest < latest")
+    later = windows.join(earliest.select("window", "earliest"), "window").where("earliest < first")
+    offsets_of = later.groupBy("around").agg(F.collect_set("offset").alias("offsets"))
+    known = forms.join(offsets_of, "around", "left")
+    begin = F.col("place") - F.least("place", F.lit(BEFORE))
+    whole = F.array(F.struct(F.lit(0).alias("from"), F.octet_length("around").alias("to")))
+    parts = F.transform("offsets", lambda o: F.struct(o.alias("from"), (o + MATCH).alias("to")))
+    spans = F.explode(F.when(F.col("first") < F.col("id"), whole).otherwise(parts)).alias("span")
+    found = strings.join(known, "around").select("id", begin.alias("begin"), spans)
+    return found.select("id", (F.col("begin") + F.col("span.from")).cast("long").alias("start"), (F.col("begin") + F.col("span.to")).cast("long").alias("end"))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(id, start, end) in bytes of what documents (id, text) share with documents of smaller ids; spans may overlap."""
     found = docs.select(F.explode(text_anchors(F.col("text"))).alias("anchor")).groupBy("anchor").agg(F.count("*").alias("n"))
-    shared = send_filter(found.where("n > 1").select("anchor"))
+    found = saved(found.where("n > 1"))
+    shared = send_filter(found.select("anchor"))
     strings = docs.select("id", F.inline(anchored_strings(F.col("text")))).where(passes(F.col("anchor"), shared))
+    crowds = found.where(F.col("n") > CROWD).select("anchor")
+    crowded = None
+    if not crowds.isEmpty():
+        among = passes(F.col("anchor"), send_filter(crowds))
+        crowded = crowded_spans(saved(strings.where(among)))
+        strings = strings.where(~among)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -150,7 +179,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         if held:
             yield _repeats(pa.Table.from_batches(held))
 
-    return strings.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort, "id long, start long, end long")
+    spans = strings.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort, "id long, start long, end long")
+    return spans.unionByName(crowded) if crowded else spans
 
 
 def _cut(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
