@@ -9,14 +9,19 @@ from pyspark.sql import functions as F
 
 from candlework.llm.decontamination import contamination_report
 from candlework.llm.language_id import learn_profiles, predict_language
+from candlework.llm.filter_audit import audit_filters
 from candlework.llm.main_text import extract_main_text
 from candlework.llm.near_duplicates import duplicate_report
 from candlework.llm.piece_lattice import decode_pieces, encode_pieces, read_model
 from candlework.llm.quality_rules import judge_quality
 from candlework.llm.repeated_passages import remove_repeats
+from candlework.llm.saving import saved
 from candlework.llm.secrets import secret_report
 from candlework.llm.token_counts import count_tokens
+from candlework.llm.token_files import read_token_files, write_token_files
 from candlework.llm.url_filter import judge_urls
+from candlework.llm.whitening import whiten
+from candlework.sources.tables import new_work_dir
 
 #: Tokens that fit a training sequence.
 MAX_TOKENS = 512
@@ -96,3 +101,25 @@ def document_leaks(spark: SparkSession, tables: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's credentials."""
     return secret_report(_table(spark, tables, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding along the 32 directions in which embeddings vary most, one row for each."""
+    found = whiten(_table(spark, tables, "embeddings"), components=32)
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "part")
+    return found.select("vec_id", "n", "deviation", "identity_error", parts).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error"
+    )
+
+
+def token_files(spark: SparkSession, tables: str) -> DataFrame:
+    """The corpus as compressed token files, read back: where each document starts, its size and a checksum of its ids."""
+    folder = new_work_dir(spark, "token-files")
+    write_token_files(_table(spark, tables, "documents"), folder, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    n_tokens = (F.octet_length("ids") / 4).cast("long")
+    return saved(read_token_files(spark, folder).select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32")))
+
+
+def filter_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """What five text filters remove from each source in every order."""
+    return audit_filters(_table(spark, tables, "documents"), _table(spark, tables, "labels"))

@@ -12,9 +12,8 @@ ROWS_AT_ONCE = 1000
 ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """The same rows, written once to the shared work folder and read from there; lost executors do not lose them."""
-    path = new_work_dir(df.sparkSession, "step")
+def write_step(df: DataFrame, path: str) -> None:
+    """Write the rows as Parquet, sending few of them to a Python worker at once."""
     conf = df.sparkSession.conf
     before = conf.get(ROWS_SETTING)
     conf.set(ROWS_SETTING, str(ROWS_AT_ONCE))
@@ -22,4 +21,10 @@ def saved(df: DataFrame) -> DataFrame:
         df.write.parquet(path)
     finally:
         conf.set(ROWS_SETTING, before)
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """The same rows, written once to the shared work folder and read from there; lost executors do not lose them."""
+    path = new_work_dir(df.sparkSession, "step")
+    write_step(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
