@@ -6,15 +6,17 @@ two such spaces has the same ids in every text. Each such word is given to the l
 
 from __future__ import annotations
 
+from array import array
+
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Distinct words whose ids a task keeps; more only cost a new look-up.
-KEPT_WORDS = 400_000
+#: Distinct words, and runs of letters in them, whose ids a task keeps; more only cost a new look-up.
+KEPT_WORDS, KEPT_LETTERS = 400_000, 400_000
 #: Longer words are not kept.
 KEPT_LENGTH = 40
-#: Marks that never join the letters before them.
-MARKS = ".,;:!?"
+#: Signs that never join the letters before them; an apostrophe may.
+SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 def _byte_letters() -> dict[int, str]:
@@ -35,7 +37,9 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(model)
         self.letters = _byte_letters()
         self.known: dict[str, bytes] = {}
-        self.marks = {m: self._by_library([m])[0] for m in MARKS}
+        self.known_letters: dict[str, bytes] = {}
+        self.known_signs = {"": b""}
+        self.line_end = self._by_library(["\n"])[0]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
@@ -44,10 +48,13 @@ class TextEncoder:
         if len(self.known) + len(rest) > KEPT_WORDS:
             self.known.clear()
             rest = set().union(*(w[1:] for w in words))
+        if len(self.known_letters) > KEPT_LETTERS:
+            self.known_letters.clear()
         # A word next to white space does not stand alone; texts that hold one go to the library as they are.
         new = [w for w in rest if w and not w[0].isspace() and not w[-1].isspace()]
-        spelled = [w for w in new if not self._learn(w)]
-        self.known.update(zip(spelled, self._by_library([" " + w for w in spelled]), strict=True))
+        self.known.update((w, ids) for w in new if (ids := self._by_merges(" " + w)) is not None)
+        others = [w for w in new if w not in self.known]
+        self.known.update(zip(others, self._by_library([" " + w for w in others]), strict=True))
         firsts = self._by_library([w[0] for w in words])
         found = [self._joined(first, w) for first, w in zip(firsts, words, strict=True)]
         whole = [i for i, ids in enumerate(found) if ids is None]
@@ -66,16 +73,25 @@ class TextEncoder:
         except KeyError:
             return None
 
-    def _learn(self, word: str) -> bool:
-        """Look up a word of letters, with or without a mark after it, by the library's merges alone: its split pattern keeps such words whole."""
-        mark = word[-1] if word[-1] in MARKS else ""
-        letters = word[: len(word) - len(mark)]
-        if not letters.isalpha():
-            return False
-        spelled = "".join(map(self.letters.__getitem__, (" " + letters).encode()))
-        ids = [t.id for t in self.tokenizer.model.tokenize(spelled)]
-        self.known[word] = np.array(ids, "<u4").tobytes() + self.marks.get(mark, b"")
-        return True
+    def _by_merges(self, word: str) -> bytes | None:
+        """The ids of runs of letters, each with or without signs after it, on one or more lines; of other words None.
+        The split pattern keeps such runs whole, so the library's merges alone give their ids."""
+        found = []
+        for line in word.split("\n"):
+            letters = line.rstrip(SIGNS)
+            ids = self.known_letters.get(letters)
+            if ids is None:
+                if not letters.removeprefix(" ").isalpha():
+                    return None
+                spelled = "".join(map(self.letters.__getitem__, letters.encode()))
+                ids = self.known_letters[letters] = array("I", [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes()
+            signs = line[len(letters) :]
+            if signs not in self.known_signs:
+                if len(signs) > KEPT_LENGTH or len(self.known_signs) > KEPT_WORDS:
+                    return None
+                self.known_signs[signs] = self._by_library([signs])[0]
+            found.append(ids + self.known_signs[signs])
+        return self.line_end.join(found)
 
     def _by_library(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

@@ -17,7 +17,7 @@ FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 ODD = [
     None, "", " ", "  ", "a", " a", "a ", "a  b", "a b\n", "\n a", "a \n b c", "it's we'll don't 'tis o'ne", "x. y, z.. w.) 3.5 v2.", "_a_. b_",
     "<|endoftext|>", "a <|endoftext|> b", "a<|endoftext|>b c", "é漢字 ЖЗ, ñandú. 😀 \x00 \x1c a", "a b   c　 d", "a\x1c b", "ǅ ª² ٣٤ xª. x². ",
-    "word " * 3000, "y" * 20000, "!!!! !", "a\r\n\r\nb c\td",
+    "word " * 3000, "y" * 20000, "!!!! !", "a\r\n\r\nb c\td", "a b<|endoftext|>c d<|endoftext|> <|endoftext|>\ne",
 ]
 
 
