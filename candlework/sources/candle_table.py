@@ -4,11 +4,12 @@ Layout: one folder per UTC trade date; inside a date, files hold disjoint
 symbol ranges and are sorted by symbol and window_start, so a time range
 prunes dates and a symbol filter skips files by their min/max statistics.
 
-Upserts rewrite only the dates an update touches: the merged rows of those
-dates are staged first and then swapped in with a dynamic partition
-overwrite, which leaves every other date's files alone. The swap itself is
-not atomic across dates, so one writer at a time is enforced with a lock file
-beside the table.
+Upserts rewrite only the dates an update touches, and write them once: the
+merged rows are staged in the table's layout and the finished date folders are
+then moved into place, which leaves every other date's files alone. A move is
+atomic for one date but not across dates, so a note beside the table says what
+is still to be moved, the next writer finishes what a killed one began, and one
+writer at a time is enforced with a lock file.
 """
 
 from __future__ import annotations
@@ -20,11 +21,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from candlework.functions.times import utc_date
 from candlework.operators.market import candle_range
-from candlework.operators.merge import merge_candles, stored_form
+from candlework.operators.merge import merge_candles, rollup_touched, stored_form, touched_buckets
 from candlework.schemas import ROLLUP_TABLE_SCHEMA, STORED_CANDLE_COLUMNS, STORED_CANDLE_SCHEMA
 from candlework.sources.tables import new_work_dir, read_table
 
@@ -128,30 +128,46 @@ def _swap_note(table: str) -> str:
     return table.rstrip("/") + "._swap"
 
 
+#: Date folders that this process moved into its tables. When they are replaced in turn they are its own to remove.
+_moved_here: set[str] = set()
+
+
+def _date_folders(spark: SparkSession, folder: str) -> list[str]:
+    fs, path = _fs(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory() and "=" in s.getPath().getName())
+
+
 def _swap_in(spark: SparkSession, table: str, note: dict) -> None:
-    """Replace the table's dates by the staged ones, and empty those that are
-    listed without rows. The note beside the table says what is staged until
-    this is done; doing it twice does no harm."""
+    """Move the staged date folders into the table and those they replace out of it; `emptied` dates only move out.
+
+    The note beside the table says what is to be done until all is; a second run goes on where a killed one stopped. A
+    replaced folder is removed if this process wrote it; others stay under `replaced` in the staging folder.
+    """
     fs, path = _fs(spark, _swap_note(table))
     _write_text(fs, path, json.dumps(note), overwrite=True)
-    schema = StructType.fromJson(note["schema"])
-    staged = spark.read.schema(schema).parquet(note["staging"])
-    (
-        # Each task rewrites staged files as they are; the local sort keeps
-        # the symbol and time order the writer's own date sort could break.
-        staged.sortWithinPartitions("trade_date", "symbol", "window_start")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("trade_date")
-        .parquet(table)
-    )
-    filled = {str(r[0]) for r in staged.select("trade_date").distinct().collect()}
-    for date in sorted(set(note["dates"]) - filled):
-        empty = spark.createDataFrame([], schema).drop("trade_date")
-        empty.write.mode("overwrite").parquet(f"{table.rstrip('/')}/trade_date={date}")
+    base, staging = table.rstrip("/"), note["staging"]
+    staged = _date_folders(spark, staging)
+    for name in staged + note["emptied"]:
+        current, replaced = f"{base}/{name}", f"{staging}/replaced/{name}"
+        if table_exists(spark, current):
+            _move(spark, current, replaced)
+            if current in _moved_here:
+                _moved_here.discard(current)
+                fs.delete(_fs(spark, replaced)[1], True)
+        if name in staged:
+            _move(spark, f"{staging}/{name}", current)
+            _moved_here.add(current)
     _write_text(fs, path, "", overwrite=True)
 
 
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    fs, start = _fs(spark, source)
+    _, end = _fs(spark, target)
+    fs.mkdirs(end.getParent())
+    if not fs.rename(start, end):
+        raise RuntimeError(f"could not move {source} to {target}")
+
+
 def replace_dates(
     spark: SparkSession,
     table: str,
@@ -162,16 +178,17 @@ def replace_dates(
     """Replace the date partitions present in `rows` with `rows`; those in
     `dates` that have no rows become empty.
 
-    The rows are staged in a new folder first, so a failure before the swap
+    The rows are staged beside the table first, so a failure before the swap
     leaves the table as it was, and one during the swap is mended by the next
-    writer; the staging folder is removed afterwards.
+    writer.
     """
-    staging = new_work_dir(spark, "candle-staging")
-    rows = rows.select(*columns)
-    write_candle_table(rows, staging)
-    _swap_in(spark, table, {"staging": staging, "schema": rows.schema.jsonValue(), "dates": [str(d) for d in dates]})
-    fs, jpath = _fs(spark, staging)
-    fs.delete(jpath, True)
+    staging = f"{table.rstrip('/')}._staging-{uuid.uuid4().hex[:12]}"
+    write_candle_table(rows.select(*columns), staging)
+    staged = _date_folders(spark, staging)
+    _swap_in(spark, table, {"staging": staging, "emptied": [d for d in (f"trade_date={d}" for d in dates) if d not in staged]})
+    if not table_exists(spark, f"{staging}/replaced") or not _date_folders(spark, f"{staging}/replaced"):
+        fs, path = _fs(spark, staging)
+        fs.delete(path, True)
 
 
 def upsert_candles(
@@ -255,6 +272,16 @@ def replace_rollup_rows(spark: SparkSession, table: str, fresh: DataFrame, scope
     return read_candle_table(spark, table, ROLLUP_TABLE_SCHEMA)
 
 
+def refresh_touched(spark: SparkSession, table: DataFrame, rollup: str, changed: DataFrame, owner: str | None = None) -> DataFrame:
+    """Recompute the 5-minute rows of every bucket that holds one of the changed
+    candles from the candle table, and replace them in the rollup table; only
+    the dates of these buckets are read. Returns the rollup table."""
+    touched = touched_buckets(changed)
+    days = [r.day for r in touched.select(utc_date("_bucket").alias("day")).distinct().collect()]
+    fresh = rollup_touched(table.where(F.col("trade_date").isin(days)), touched)
+    return replace_rollup_rows(spark, rollup, fresh, touched.withColumnRenamed("_bucket", "window_start"), owner)
+
+
 def refresh_rollup_table(
     spark: SparkSession,
     table: str,

@@ -25,7 +25,7 @@ from candlework.operators.candles import ohlcv, storable_candles
 from candlework.operators.merge import latest_candles
 from candlework.operators.messages import decode_trades, encode_candles
 from candlework.schemas import CANDLE_COLUMNS, CANDLE_SCHEMA, TOPIC_FILE_SCHEMA
-from candlework.sources.candle_table import upsert_candles
+from candlework.sources.candle_table import refresh_touched, upsert_candles
 from candlework.sources.topics import KAFKA_PRODUCER_OPTIONS, as_topic_rows
 
 # Offsets reserved per micro-batch in a file topic: batch b's messages get
@@ -101,13 +101,24 @@ class CandleTopicSink:
 
 class CandleTableSink:
     """Changed candles upserted into the candle table; candles with a null
-    field are left out, as the table forbids nulls."""
+    field are left out, as the table forbids nulls. With `rollup`, the 5-minute
+    rows of every bucket that holds one of them are then recomputed from the
+    table and replaced in that rollup table.
+
+    Both writes replace whole rows by what the table and the batch say, so a
+    batch that is replayed after the first one gives the same two tables. A
+    query that can be killed names its checkpoint as `owner`: its next run then
+    takes over the locks left behind (see writer_lock).
+    """
 
-    def __init__(self, table: str):
-        self.table = table
+    def __init__(self, table: str, rollup: str | None = None, owner: str | None = None):
+        self.table, self.rollup, self.owner = table, rollup, owner
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        upsert_candles(batch.sparkSession, self.table, storable_candles(batch))
+        spark, fresh = batch.sparkSession, storable_candles(batch)
+        table = upsert_candles(spark, self.table, fresh, owner=self.owner)
+        if self.rollup:
+            refresh_touched(spark, table, self.rollup, fresh, self.owner)
 
 
 def write_each_batch(sinks: Sequence) -> callable:

@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candlework.operators.merge import latest_candles, rollup_touched, touched_buckets
+from candlework.operators.merge import latest_candles
 from candlework.operators.messages import accepted_candles, decode_candles, ingest_metrics, rejected_candles
 from candlework.functions.times import utc_date
 from candlework.schemas import CANDLE_KEY, CANDLE_VERSION_SCHEMA
 from candlework.sources.candle_table import (
     read_candle_table,
+    refresh_touched,
     replace_dates,
-    replace_rollup_rows,
     table_exists,
     upsert_candles,
     write_candle_table,
@@ -103,10 +103,7 @@ class ChangelogUpsert:
             finally:
                 latest.unpersist()
             if self.rollup:
-                touched = touched_buckets(accepted).withColumnRenamed("_bucket", "window_start")
-                days = touched.select(utc_date("window_start").alias("day")).distinct().collect()
-                fresh = rollup_touched(table.where(F.col("trade_date").isin([r.day for r in days])), touched.withColumnRenamed("window_start", "_bucket"))
-                replace_rollup_rows(spark, self.rollup, fresh, touched, self.owner)
+                refresh_touched(spark, table, self.rollup, accepted, self.owner)
         finally:
             decoded.unpersist()
 

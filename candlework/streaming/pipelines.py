@@ -45,7 +45,7 @@ def start_trade_to_candles(
     messages = read_trade_stream(spark, trade_topic, fmt, max_per_trigger, **kafka_options)
     sinks = [CandleTopicSink(candle_topic, fmt, topic=candle_topic, **kafka_options)]
     if table:
-        sinks.append(CandleTableSink(table))
+        sinks.append(CandleTableSink(table, owner=checkpoint))
     return start_candle_stream(trade_message_candles(messages, lateness=lateness), sinks, checkpoint, trigger)
 
 
