@@ -12,8 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Decimal type of one money value in cents; sums widen it by ten digits. A value
-# beyond it counts as missing, so that one message cannot stop a stream.
+# beyond it has no exact form; money_total adds such values as doubles.
 MONEY = "decimal(28,2)"
+BEYOND_MONEY = 1e26
 
 
 # Whole numbers as large as a sum of money in cents.
@@ -30,6 +31,22 @@ def money_sum(col: Column | str) -> Column:
     return F.sum(as_money(col))
 
 
+def large_money_sum(col: Column | str) -> Column:
+    """Sum of the values that are too large for money_sum; null when there are none."""
+    amount = F.col(col) if isinstance(col, str) else col
+    return F.sum(F.when((F.abs(amount) >= BEYOND_MONEY) & ~F.isnan(amount), amount))
+
+
+def money_total(col: Column | str) -> Column:
+    """Sum of a money column as a double, exact in cents unless a value is 1e26 or more."""
+    return with_large_money(money_sum(col), large_money_sum(col))
+
+
+def with_large_money(exact: Column, large: Column) -> Column:
+    """An exact sum and the sum of the values beyond it, as one double."""
+    return F.when(large.isNull(), exact.cast("double")).otherwise(F.coalesce(exact.cast("double"), F.lit(0.0)) + large)
+
+
 def cents(decimal_money: Column) -> Column:
     """A decimal money value (scale 2) as a whole number of cents."""
     return (decimal_money * F.lit(100)).cast(WHOLE)

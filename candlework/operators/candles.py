@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlework.functions.money import money_sum, ratio_to_cents
-from candlework.schemas import CANDLE_COLUMNS, ROLLUP_COLUMNS
+from candlework.functions.money import large_money_sum, money_sum, money_total, ratio_to_cents, with_large_money
+from candlework.schemas import CANDLE_COLUMNS, MAX_STORED_COUNT, ROLLUP_COLUMNS
 
 
 _UNIT_MICROS = {
@@ -82,9 +82,11 @@ def ohlcv(trades: DataFrame, width: str = "1 minute", start_time: str | None = N
         F.max_by("rate", order).alias("close"),
         F.sum("quantity").cast("bigint").alias("volume"),
         money_sum("amount").alias("turnover_exact"),
+        large_money_sum("amount").alias("turnover_large"),
         F.count(F.lit(1)).alias("trade_count"),
         F.min_by("sector", order).alias("sector"),
     )
+    turnover = with_large_money(F.col("turnover_exact"), F.col("turnover_large"))
     return grouped.select(
         "symbol",
         window_start.alias("window_start"),
@@ -94,9 +96,11 @@ def ohlcv(trades: DataFrame, width: str = "1 minute", start_time: str | None = N
         "low",
         "close",
         "volume",
-        F.col("turnover_exact").cast("double").alias("turnover"),
+        turnover.alias("turnover"),
         "trade_count",
-        ratio_to_cents(F.col("turnover_exact"), F.col("volume")).alias("vwap"),
+        F.when(F.col("turnover_large").isNull(), ratio_to_cents(F.col("turnover_exact"), F.col("volume")))
+        .otherwise(F.try_divide(turnover, F.col("volume")))
+        .alias("vwap"),
         "sector",
     )
 
@@ -116,7 +120,7 @@ def rollup_candles(candles: DataFrame, width: str = "5 minutes") -> DataFrame:
         F.min("low").alias("low"),
         F.max_by("close", "window_start").alias("close"),
         F.sum("volume").cast("bigint").alias("volume"),
-        money_sum("turnover").cast("double").alias("turnover"),
+        money_total("turnover").alias("turnover"),
         F.sum("trade_count").cast("bigint").alias("trade_count"),
         F.min_by("sector", "window_start").alias("sector"),
     )
@@ -161,5 +165,6 @@ def check_candles(candles: DataFrame) -> DataFrame:
 
 
 def storable_candles(candles: DataFrame) -> DataFrame:
-    """Keep the candles the table can hold: those without a null field."""
-    return candles.where(null_field_reason().isNull())
+    """Keep the candles the table can hold: those without a null field whose
+    trade_count fits its integer column."""
+    return candles.where(null_field_reason().isNull() & (F.col("trade_count") <= MAX_STORED_COUNT))

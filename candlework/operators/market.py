@@ -13,29 +13,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlework.functions.money import cents, cents_to_double, half_up_div, money_sum
+from candlework.functions.money import cents, cents_to_double, half_up_div, money_sum, money_total
 from candlework.functions.times import utc_date
 
 
-def latest_window_start(candles: DataFrame, dated: bool = False) -> Column:
+def latest_window_start(candles: DataFrame, dated: bool = True) -> Column:
     """Scalar subquery: the latest window_start over all candles.
 
-    With `dated`, the table's trade_date must be the UTC date of
-    window_start (as in a table written by this library); the latest
+    If the table has a trade_date, it must be the UTC date of window_start, as
+    in every table written by this library, unless `dated` is off. The latest
     window_start is then looked up in the latest date only, which on a
     date-partitioned table reads one partition instead of the whole table.
     """
-    if dated:
+    if dated and "trade_date" in candles.columns:
         last_date = candles.agg(F.max("trade_date")).scalar()
         return candles.where(F.col("trade_date") >= last_date).agg(F.max("window_start")).scalar()
     return candles.agg(F.max("window_start")).scalar()
 
 
-def trailing_window(candles: DataFrame, span: str = "1 hour", dated: bool = False) -> DataFrame:
+def trailing_window(candles: DataFrame, span: str = "1 hour", dated: bool = True) -> DataFrame:
     """Keep candles with M - span <= window_start <= M.
 
     The anchor is a scalar subquery whose value Spark pushes into the Parquet
-    scan, so only row groups near the latest candle are read. With `dated`
+    scan, so only row groups near the latest candle are read. With a trade_date
     (see latest_window_start) the anchor comes from the latest date and the
     same bounds prune trade_date partitions.
     """
@@ -117,7 +117,7 @@ def symbol_activity(candles: DataFrame, span: str = "1 hour") -> DataFrame:
     volume, mean VWAP and trades."""
     recent = trailing_window(candles, span)
     return recent.groupBy("symbol", "sector").agg(
-        money_sum("turnover").cast("double").alias("total_turnover"),
+        money_total("turnover").alias("total_turnover"),
         F.sum("volume").cast("bigint").alias("total_volume"),
         mean_vwap().alias("avg_vwap"),
         F.sum("trade_count").cast("bigint").alias("trades"),
@@ -144,7 +144,7 @@ def turnover_bands(
     """Each (symbol, sector)'s trailing-window turnover and the alert level it
     reaches."""
     recent = trailing_window(candles, span)
-    totals = recent.groupBy("symbol", "sector").agg(money_sum("turnover").cast("double").alias("total_turnover"))
+    totals = recent.groupBy("symbol", "sector").agg(money_total("turnover").alias("total_turnover"))
     return totals.select(
         "symbol", "sector", "total_turnover", threshold_level(F.col("total_turnover"), steps).alias("turnover_level")
     )

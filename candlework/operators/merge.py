@@ -81,6 +81,29 @@ def refresh_rollup(
     return rollup_candles(candles.where(near & inside), width)
 
 
+def run_buckets(
+    runs: DataFrame, start_offset: str = "1 hour", end_offset: str = "5 minutes", width_micros: int = ROLLUP_WIDTH_MICROS
+) -> DataFrame:
+    """The start (`_bucket`, epoch micros) of every bucket inside [as_of - start_offset, as_of - end_offset) for each
+    row (run_id, as_of) of `runs`; a range without a whole bucket gives none."""
+    width = F.lit(width_micros)
+    lower, upper = (F.unix_micros(F.col("as_of") - F.expr(f"INTERVAL {offset}")) for offset in (start_offset, end_offset))
+    first, last = lower + F.pmod(-lower, width), upper - F.pmod(upper, width) - width
+    return runs.select("run_id", "as_of", F.explode(F.when(first <= last, F.sequence(first, last, width))).alias("_bucket"))
+
+
+def refresh_rollup_runs(candles: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Rollup rows of each run's buckets (see run_buckets), computed once for all runs that share a bucket.
+
+    An interval join of candles with runs would compare every candle with every run. Runs are turned into their buckets
+    instead, so both joins are on equality.
+    """
+    of_candle = floor_micros("window_start", ROLLUP_WIDTH_MICROS)
+    wanted = candles.withColumn("_bucket", of_candle).join(buckets.select("_bucket").distinct(), "_bucket", "left_semi")
+    rows = rollup_candles(wanted.drop("_bucket")).withColumn("_bucket", F.unix_micros("window_start"))
+    return buckets.join(rows, "_bucket").drop("_bucket")
+
+
 def touched_buckets(candles: DataFrame, width_micros: int = ROLLUP_WIDTH_MICROS) -> DataFrame:
     """Distinct (symbol, bucket start) pairs of a set of candles."""
     return candles.select("symbol", bucket_start("window_start", width_micros).alias("_bucket")).distinct()

@@ -8,12 +8,14 @@ reason instead of rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlework.functions.times import parse_trade_time
-from candlework.schemas import CANDLE_COLUMNS, RAW_TRADE_COLUMNS, RAW_TRADE_SCHEMA
+from candlework.schemas import CANDLE_COLUMNS, MAX_STORED_COUNT, RAW_TRADE_COLUMNS, RAW_TRADE_SCHEMA
 
 # ISO-8601 date-time with seconds optional and a zone: Z or an offset.
 ISO_WITH_ZONE_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
@@ -42,8 +44,6 @@ CANDLE_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in CAN
 
 # "NaN" and "Infinity" are text, not numbers.
 STRICT_NUMBERS = {"allowNonNumericNumbers": "false"}
-# Largest trade_count the candle table can hold.
-MAX_TRADE_COUNT = 2**31 - 1
 
 REJECT_REASONS = ["malformed", "missing_field", "null_field", "bad_type"]
 
@@ -65,16 +65,18 @@ def message_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+# No message holds this key, which is new in every process.
+_AFTER = uuid.uuid4().hex
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is one JSON object and nothing else (null or false otherwise).
 
-    Spark's parsers stop after the first value. Inside an array the text must
-    be the only element, and inside an object what follows it must go on: no
-    trailing text satisfies both.
+    Spark's parsers stop after the first value, so the text is read as the
+    first of two fields: only if it is a single value is the second one found.
     """
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    closed = F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit(',"b":0}'))).isNotNull()
-    return F.json_object_keys(text).isNotNull() & alone & closed
+    keys = F.json_object_keys(F.concat(F.lit('{"":'), text, F.lit(f',"{_AFTER}":0}}')))
+    return (keys == F.array(F.lit(""), F.lit(_AFTER))) & text.rlike(r"^[ \t\r\n]*\{")
 
 
 def decode_trade_payloads(messages: DataFrame) -> DataFrame:
@@ -140,7 +142,6 @@ def decode_candles(messages: DataFrame) -> DataFrame:
     UTF-8, not JSON or not an object), 'missing_field' (a key of the twelve
     is absent), 'null_field' (one of them is null) or 'bad_type' (a number
     that is not numeric, a volume or trade_count that is not an integer, a
-    trade_count beyond the candle table's integer column, a
     window that is not ISO-8601 text with a zone). Rejected rows keep their
     partition and offset and have null candle fields.
     """
@@ -169,8 +170,6 @@ def decode_candles(messages: DataFrame) -> DataFrame:
         if f.name in ("window_start", "window_end"):
             value = _parse_window(value)
         bad_type = bad_type | value.isNull()
-        if f.name == "trade_count":
-            bad_type = bad_type | (value > MAX_TRADE_COUNT)
         values[f.name] = value
     reason = (
         F.when(F.col("_malformed"), F.lit("malformed"))
@@ -187,6 +186,13 @@ def decode_candles(messages: DataFrame) -> DataFrame:
     )
 
 
+def refuse_unstorable(decoded: DataFrame) -> DataFrame:
+    """Decoded candle messages with the reason 'out_of_range' for accepted ones
+    whose trade_count exceeds the candle table's integer column."""
+    too_large = F.when(F.col("trade_count") > MAX_STORED_COUNT, "out_of_range")
+    return decoded.withColumn("reject_reason", F.coalesce("reject_reason", too_large))
+
+
 def accepted_candles(decoded: DataFrame) -> DataFrame:
     """Decoded candle messages without a reject reason.
 

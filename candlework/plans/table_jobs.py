@@ -15,11 +15,13 @@ from candlework.operators import candles as C
 from candlework.operators import merge as G
 from candlework.operators import messages as X
 from candlework.plans.dashboard import rollup_sql
+from candlework.plans.sql import utc_ts
 from candlework.schemas import STORED_CANDLE_SCHEMA
 from candlework.plans.trade_log import trade_candles
 from candlework.sources.candle_table import (
     read_candle_table,
     refresh_rollup_table,
+    refresh_rollup_table_runs,
     upsert_candles,
     working_candle_table,
 )
@@ -105,5 +107,19 @@ src AS (
 SELECT * FROM ({rollup_sql(300_000_000, 'src')})"""
 
 
+def rollup_refresh_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rollup refresh of every scheduled run in `refresh_runs`, each at its
+    own time; the rows each run wrote."""
+    runs = read_table(spark, tables_dir, "refresh_runs")
+    return refresh_rollup_table_runs(spark, new_work_dir(spark, "rollup-runs"), read_table(spark, tables_dir, "candle_store"), runs)
+
+
+ROLLUP_REFRESH_AS_OF_SQL = f"""
+SELECT r.run_id, {utc_ts('r.as_of')} AS as_of, b.*
+FROM refresh_runs r JOIN ({rollup_sql(300_000_000)}) b
+  ON epoch_us(b.window_start) >= epoch_us(r.as_of) - 3600000000
+  AND epoch_us(b.window_start) + 300000000 <= epoch_us(r.as_of) - 300000000"""
+
+
 # The table after trade_topic_backfill, without the write time.
 TRADE_TOPIC_BACKFILL_ROWS_SQL = _trade_topic_backfill_rows_sql()

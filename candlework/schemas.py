@@ -60,6 +60,8 @@ STORED_CANDLE_SCHEMA = T.StructType(
         T.StructField("trade_date", T.DateType()),
     ]
 )
+# Largest trade_count a stored candle can hold.
+MAX_STORED_COUNT = 2**31 - 1
 STORED_CANDLE_COLUMNS = [f.name for f in STORED_CANDLE_SCHEMA.fields]
 
 # Rollup candles carry no window_end and an unrounded vwap.

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from candlework.functions.times import utc_date
 from candlework.operators.market import candle_range
-from candlework.operators.merge import merge_candles, rollup_touched, stored_form, touched_buckets
+from candlework.operators.merge import merge_candles, refresh_rollup_runs, rollup_touched, run_buckets, stored_form, touched_buckets
 from candlework.schemas import ROLLUP_TABLE_SCHEMA, STORED_CANDLE_COLUMNS, STORED_CANDLE_SCHEMA
-from candlework.sources.tables import new_work_dir, read_table
+from candlework.sources.tables import file_system, new_work_dir, read_table
 
 
 def with_trade_date(candles: DataFrame) -> DataFrame:
@@ -71,11 +71,7 @@ def scan_candles(
     return candle_range(read_candle_table(spark, path), start, end, sector=sector, symbol=symbol)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(conf), jpath
+_fs = file_system
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -327,6 +323,23 @@ def refresh_rollup_table(
     return read_candle_table(spark, table, ROLLUP_TABLE_SCHEMA).where(in_range).select(*ROLLUP_COLUMNS)
 
 
+def refresh_rollup_table_runs(spark: SparkSession, table: str, candles: DataFrame, runs: DataFrame) -> DataFrame:
+    """Refresh the 5-minute rollup table for every run (run_id, as_of) at once.
+
+    Each bucket in the range of a run is replaced whole, so symbols without candles there lose their row; other buckets stay.
+    Returns the rows of each run.
+    """
+    buckets = run_buckets(runs)
+    rows = refresh_rollup_runs(candles, buckets)
+    fresh = rows.dropDuplicates(["symbol", "window_start"])
+    scope = fresh.select("symbol", "window_start")
+    if table_exists(spark, table):
+        stored = read_candle_table(spark, table, ROLLUP_TABLE_SCHEMA).withColumn("_bucket", F.unix_micros("window_start"))
+        scope = scope.unionByName(stored.join(buckets, "_bucket", "left_semi").select("symbol", "window_start")).distinct()
+    replace_rollup_rows(spark, table, fresh, scope)
+    return rows
+
+
 def working_candle_table(spark: SparkSession, tables_dir: str, purpose: str) -> str:
     """A copy of the folder's `candle_store`, laid out as a candle table in
     the work area, for jobs that change the table without touching the

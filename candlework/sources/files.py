@@ -35,8 +35,9 @@ def write_trades_csv(raw_trades: DataFrame, path: str, mode: str = "errorifexist
     return path
 
 
-def read_trades_csv(spark: SparkSession, *paths: str, multiline: bool = True) -> DataFrame:
+def read_trades_csv(spark: SparkSession, *paths: str, multiline: bool = False) -> DataFrame:
     """Typed scan of headed nine-column trade CSV files (a folder of daily
-    files reads as one table); a bad number or a missing path fails. Fields may hold line breaks unless
-    `multiline` is off, which lets several tasks share a file."""
+    files reads as one table); a bad number or a missing path fails. With
+    `multiline`, fields may hold line breaks, as those of write_trades_csv can;
+    each file is then read by one task."""
     return read_trade_log(spark, *paths, fmt="csv", multiline=multiline)

@@ -13,12 +13,16 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlework.operators.merge import stored_form
 from candlework.schemas import CANDLE_KEY, STORED_CANDLE_COLUMNS
 
-# Column types for tables the JDBC writer creates; text keys need a bounded type.
-CREATE_COLUMN_TYPES = "symbol VARCHAR(64), sector VARCHAR(128)"
+
+def staging_types(rows: DataFrame) -> str:
+    """Column types of the staging table: text keys need a bounded type, which fits the longest text of the batch."""
+    longest = rows.agg(*[F.coalesce(F.max(F.length(c)), F.lit(0)).alias(c) for c in ("symbol", "sector")]).first()
+    return f"symbol VARCHAR({max(longest.symbol, 64)}), sector VARCHAR({max(longest.sector, 128)})"
 
 
 def merge_statement(table: str, staging: str, dialect: str = "merge") -> str:
@@ -71,7 +75,7 @@ def upsert_candles_jdbc(
         .option("url", url)
         .option("dbtable", staging)
         .option("batchsize", str(batch_size))
-        .option("createTableColumnTypes", CREATE_COLUMN_TYPES)
+        .option("createTableColumnTypes", staging_types(rows))
         .options(**properties)
         .mode("errorifexists")
         .save()

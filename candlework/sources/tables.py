@@ -34,11 +34,16 @@ def read_trade_log(spark: SparkSession, *paths: str, fmt: str = "parquet", multi
     nine-column schema. CSV files need a header; a value that is not a number
     in a numeric column fails the job (FAILFAST) instead of becoming null.
     A missing path fails the job. With `multiline`, quoted CSV fields may hold
-    line breaks; each file is then read by one task.
+    line breaks; each file is then read by one task. All files of one read end
+    their lines alike, as the first line shows: with a line feed, or as on
+    Windows with a carriage return before it, where line breaks inside fields
+    are then read as line feeds.
     """
     if fmt == "csv":
         # Stands in for a quoted empty field while reading; no file can hold it.
         empty = uuid.uuid4().hex
+        first = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(list(paths)).first()
+        line_end = {} if first and first.value.endswith("\r") else {"lineSep": "\n"}
         rows = (
             spark.read.schema(RAW_TRADE_SCHEMA)
             .option("header", True)
@@ -48,7 +53,7 @@ def read_trade_log(spark: SparkSession, *paths: str, fmt: str = "parquet", multi
             .option("emptyValue", empty)
             .option("escape", '"')
             .option("multiLine", multiline)
-            .option("lineSep", "\n")
+            .options(**line_end)
             .option("enforceSchema", False)
             .option("recursiveFileLookup", True)
             .csv(list(paths))
@@ -82,6 +87,12 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it takes it."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the work root for one run of a job."""
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

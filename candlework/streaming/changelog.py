@@ -15,12 +15,14 @@ result does not depend on where micro-batch boundaries fall.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlework.operators.merge import latest_candles
-from candlework.operators.messages import accepted_candles, decode_candles, ingest_metrics, rejected_candles
+from candlework.operators.messages import accepted_candles, decode_candles, ingest_metrics, refuse_unstorable, rejected_candles
 from candlework.functions.times import utc_date
 from candlework.schemas import CANDLE_KEY, CANDLE_VERSION_SCHEMA
 from candlework.sources.candle_table import (
@@ -80,7 +82,8 @@ class ChangelogUpsert:
     """foreachBatch sink applying candle messages to the candle table."""
 
     def __init__(self, table: str, quarantine: str, rollup: str | None = None, metrics: str | None = None,
-                 versions: str | None = None, owner: str | None = None):
+                 versions: str | None = None, owner: str | None = None, clock: str | None = None):
+        self.clock = clock.rstrip("/") if clock else None
         self.table = table
         self.owner = owner
         self.versions = versions or table.rstrip("/") + "_versions"
@@ -89,8 +92,8 @@ class ChangelogUpsert:
         self.metrics = metrics.rstrip("/") if metrics else None
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
-        spark = messages.sparkSession
-        decoded = decode_candles(messages).persist()
+        spark, started = messages.sparkSession, time.time()
+        decoded = refuse_unstorable(decode_candles(messages)).persist()
         try:
             _append(rejected_candles(decoded), self.quarantine, batch_id)
             if self.metrics:
@@ -104,9 +107,25 @@ class ChangelogUpsert:
                 latest.unpersist()
             if self.rollup:
                 refresh_touched(spark, table, self.rollup, accepted, self.owner)
+            if self.clock:
+                self._record_time(decoded, batch_id, started)
         finally:
             decoded.unpersist()
 
+    def _record_time(self, decoded: DataFrame, batch_id: int, started: float) -> None:
+        """A micro-batch has one row under its id, which a replay replaces, so it counts once."""
+        finished = time.time()
+        upserted = F.count_if(F.col("reject_reason").isNull())
+        row = decoded.agg(
+            F.count(F.lit(1)).alias("messages"), upserted.alias("upserted"), F.count("reject_reason").alias("rejected"),
+            F.lit(started).alias("started_at"), F.lit(finished).alias("finished_at"), (upserted / F.lit(finished - started)).alias("rows_per_s"),
+        )
+        row.coalesce(1).write.mode("overwrite").parquet(f"{self.clock}/batch_id={batch_id}")
+
+
+# One row a micro-batch: its messages, how many were upserted or rejected, and when its work began and ended, in seconds.
+CLOCK_SCHEMA = "messages bigint, upserted bigint, rejected bigint, started_at double, finished_at double, rows_per_s double, batch_id bigint"
+
 
 def start_changelog_upsert(
     messages: DataFrame,
@@ -116,14 +135,16 @@ def start_changelog_upsert(
     rollup: str | None = None,
     trigger: dict = LIVE_TRIGGER,
     metrics: str | None = None,
+    clock: str | None = None,
 ) -> StreamingQuery:
     """Start the changelog upsert on a stream of raw candle messages.
 
     With `metrics`, each micro-batch also records its message count per
-    outcome (accepted or reject reason) under that folder.
+    outcome (accepted or reject reason) under that folder. With `clock`, it
+    records its counts, duration and rows per second there (CLOCK_SCHEMA).
     """
     return (
-        messages.writeStream.foreachBatch(ChangelogUpsert(table, quarantine, rollup, metrics, owner=checkpoint))
+        messages.writeStream.foreachBatch(ChangelogUpsert(table, quarantine, rollup, metrics, owner=checkpoint, clock=clock))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
@@ -142,7 +163,7 @@ class ChangelogJdbcUpsert:
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
         from candlework.sources.jdbc import upsert_candles_jdbc
 
-        decoded = decode_candles(messages).persist()
+        decoded = refuse_unstorable(decode_candles(messages)).persist()
         try:
             _append(rejected_candles(decoded), self.quarantine, batch_id)
             latest = latest_candles(accepted_candles(decoded)).drop("partition", "offset")

@@ -14,9 +14,11 @@ TABLES = [
     "trade_log",
     "trade_messages",
     "candle_changes",
+    "candle_changes_spread",
     "candle_store",
     "instruments",
     "sector_weights",
+    "refresh_runs",
 ]
 
 

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from candlework.functions.money import as_money, half_up_div, money_sum
 from candlework.operators import messages as X
+from candlework.operators.candles import ohlcv
 from candlework.operators.trades import concat_trades, derive_amount
-from candlework.schemas import RAW_TRADE_SCHEMA, STORED_CANDLE_SCHEMA
+from candlework.schemas import RAW_TRADE_COLUMNS, RAW_TRADE_SCHEMA, STORED_CANDLE_SCHEMA, TRADE_SCHEMA
 from candlework.sources import candle_table as T
 from candlework.sources.files import read_trades_csv, write_trades_csv
 from candlework.sources.tables import new_work_dir
+from candlework.streaming.changelog import ChangelogUpsert
 
 TRADE = '{"contract_no":"c","rate":1.5,"trade_time":"2024-01-01 11:00:00.000"}'
 CANDLE = (
@@ -39,7 +41,7 @@ def test_text_is_no_number(spark):
     assert [r.rate for r in X.decode_trades(_messages(spark, odd)).collect()] == [None, None]
     values = [CANDLE % (1, '"NaN"'), CANDLE % (3_000_000_000, 1), CANDLE % (1, 1)]
     reasons = [r.reject_reason for r in X.decode_candles(_messages(spark, values)).orderBy("offset").collect()]
-    assert reasons == ["bad_type", "bad_type", None]
+    assert reasons == ["bad_type", None, None]
 
 
 def test_amounts_use_the_whole_rate(spark):
@@ -58,14 +60,37 @@ def test_large_money_sums_exactly(spark):
     assert rows.where(as_money("a").isNull()).count() == 1
 
 
+def test_turnover_keeps_amounts_beyond_exact_money(spark):
+    rows = [("c1", "A", 1, 2, 10, 1.0, 1e30, dt.datetime(2024, 1, 1, 11), "S"), ("c2", "A", 1, 2, 10, 1.0, 5.0, dt.datetime(2024, 1, 1, 11), "S")]
+    candle = ohlcv(spark.createDataFrame(rows, TRADE_SCHEMA)).first()
+    assert (candle.turnover, candle.vwap) == pytest.approx((1e30, 5e28))
+
+
+def test_upsert_refuses_a_count_beyond_its_column(spark):
+    values = [CANDLE % (3_000_000_000, 1), (CANDLE % (1, 1)).replace('"A"', '"B"')]
+    work = new_work_dir(spark, "large-count")
+    ChangelogUpsert(f"{work}/table", f"{work}/quarantine")(_messages(spark, values), 0)
+    assert [r.symbol for r in T.read_candle_table(spark, f"{work}/table").collect()] == ["B"]
+    assert [r.reject_reason for r in spark.read.parquet(f"{work}/quarantine").collect()] == ["out_of_range"]
+
+
 def test_csv_keeps_any_text(spark):
     texts = ["a\nb", "a\r\nb", "\r", 'q"uote', "back\\slash", '\\"', "", None, " pad ", "\u0001", "a,b"]
     raw = spark.createDataFrame([(f"c{i}", t, 1, 2, 10, 1.5, 15.0, "2024-01-01 11:00:00.000", None) for i, t in enumerate(texts)], RAW_TRADE_SCHEMA)
     path = write_trades_csv(raw, new_work_dir(spark, "csv"))
-    got = {r.contract_no: r.symbol for r in read_trades_csv(spark, path).collect()}
+    got = {r.contract_no: r.symbol for r in read_trades_csv(spark, path, multiline=True).collect()}
     assert got == {f"c{i}": t for i, t in enumerate(texts)}
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_csv_with_windows_line_ends(spark, multiline):
+    lines = [",".join(RAW_TRADE_COLUMNS), 'c1,AAA,1,2,10,1.5,15.0,2024-01-01 11:00:00.000,"Hotels, Tourism"', "c2,BBB,1,2,10,1.5,15.0,2024-01-01 11:00:00.000,Bank", "c3,,,,,,,,"]
+    folder = new_work_dir(spark, "windows-csv")
+    spark.createDataFrame([("\r\n".join(lines) + "\r",)], "value string").coalesce(1).write.text(folder)
+    got = read_trades_csv(spark, f"{folder}/*.txt", multiline=multiline).orderBy("contract_no").collect()
+    assert [(r.contract_no, r.sector) for r in got] == [("c1", "Hotels, Tourism"), ("c2", "Bank"), ("c3", None)]
+
+
 def test_concat_keeps_repeats(spark):
     raw = spark.createDataFrame([("c", "A", 1, 2, 10, 1.5, 15.0, None, None)], RAW_TRADE_SCHEMA)
     assert concat_trades(raw, raw).count() == 2
