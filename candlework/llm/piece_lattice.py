@@ -154,7 +154,8 @@ def encode_pieces(text: Column, model: bytes) -> Column:
         table.known.clear()
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
-    return F.arrow_udf(encode, "array<int>")(text)
+    # Without the mark Spark would encode the text again for every column that is made from the ids.
+    return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
 
 
 def decode_pieces(ids: Column, model: bytes) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from candlework.sources.tables import new_work_dir
 
@@ -12,6 +12,11 @@ ROWS_AT_ONCE = 1000
 ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
+def send_few_rows(spark: SparkSession) -> None:
+    """From now on, send few rows at once to the session's Python workers, as whole texts need."""
+    spark.conf.set(ROWS_SETTING, str(ROWS_AT_ONCE))
+
+
 def write_step(df: DataFrame, path: str) -> None:
     """Write the rows as Parquet, sending few of them to a Python worker at once."""
     conf = df.sparkSession.conf
