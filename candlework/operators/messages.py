@@ -100,6 +100,16 @@ def decode_trades(messages: DataFrame) -> DataFrame:
     )
 
 
+def with_trades(messages: DataFrame) -> DataFrame:
+    """All messages with `trade`, the typed trade that decode_trades makes of
+    each, or null where it makes none."""
+    text = message_text(F.col("value"))
+    raw = messages.withColumn("_t", F.when(is_json_object(text), F.from_json(text, RAW_TRADE_SCHEMA, STRICT_NUMBERS)))
+    timed = raw.withColumn("_time", parse_trade_time(F.col("_t.trade_time")))
+    trade = F.struct(*[(F.col("_time") if c == "trade_time" else F.col("_t")[c]).alias(c) for c in RAW_TRADE_COLUMNS])
+    return timed.withColumn("trade", F.when(F.col("_time").isNotNull(), trade)).drop("_t", "_time")
+
+
 def trade_ingest_metrics(messages: DataFrame) -> DataFrame:
     """One row: messages received, decoded as JSON objects, and kept with a
     parsable trade time, plus the malformed and untimed differences."""

@@ -40,7 +40,7 @@ def fill_candles(candles: DataFrame) -> DataFrame:
         "symbol", "sector", "close", (start + MICROS_PER_MINUTE).alias("_from"), F.coalesce(following - MICROS_PER_MINUTE, last).alias("_to")
     ).where(F.col("_from") <= F.col("_to")).withColumn("_days", days)
     within = F.filter("_days", lambda d: ((d + 1) * MICROS_PER_DAY > F.col("_from")) & (d * MICROS_PER_DAY <= F.col("_to")))
-    dated = gaps.withColumn("_day", F.explode(within) * MICROS_PER_DAY)
+    dated = gaps.withColumn("_day", F.explode(within)).withColumn("_day", F.col("_day") * MICROS_PER_DAY)
     first = F.greatest("_from", F.col("_day") + OPEN)
     final = F.least("_to", F.col("_day") + (CLOSE - MICROS_PER_MINUTE))
     minutes = dated.withColumn("_minute", F.explode(F.when(first <= final, F.sequence(first, final, F.lit(MICROS_PER_MINUTE)))))

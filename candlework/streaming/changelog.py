@@ -71,7 +71,7 @@ def record_versions(spark, versions: str, applied: DataFrame, owner: str | None
         replace_dates(spark, versions, merged, VERSION_COLUMNS)
 
 
-def _append(rows: DataFrame, folder: str, batch_id: int) -> None:
+def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
     """Append rows tagged with their batch id; a replayed batch appends the
     same rows again, so readers keep distinct rows."""
     tagged = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -95,9 +95,9 @@ class ChangelogUpsert:
         spark, started = messages.sparkSession, time.time()
         decoded = refuse_unstorable(decode_candles(messages)).persist()
         try:
-            _append(rejected_candles(decoded), self.quarantine, batch_id)
+            append_batch(rejected_candles(decoded), self.quarantine, batch_id)
             if self.metrics:
-                _append(ingest_metrics(decoded), self.metrics, batch_id)
+                append_batch(ingest_metrics(decoded), self.metrics, batch_id)
             accepted = accepted_candles(decoded)
             latest = newer_snapshots(spark, self.versions, latest_candles(accepted)).persist()
             try:
@@ -165,7 +165,7 @@ class ChangelogJdbcUpsert:
 
         decoded = refuse_unstorable(decode_candles(messages)).persist()
         try:
-            _append(rejected_candles(decoded), self.quarantine, batch_id)
+            append_batch(rejected_candles(decoded), self.quarantine, batch_id)
             latest = latest_candles(accepted_candles(decoded)).drop("partition", "offset")
             upsert_candles_jdbc(messages.sparkSession, latest, self.url, self.table, self.properties, self.dialect)
         finally:

@@ -12,6 +12,8 @@ from candlework.sources import candle_table as T
 from candlework.sources.tables import new_work_dir, read_table
 from candlework.sources.topics import cut_topic, read_message_stream
 from candlework.streaming import candles as S
+from candlework.streaming.alerts import TurnoverAlerts, read_alerts, start_turnover_alerts
+from candlework.streaming.archive import read_archive, start_trade_archive
 from candlework.streaming.changelog import CLOCK_SCHEMA, ChangelogUpsert
 from tests.compare import assert_same, data_dir
 
@@ -117,3 +119,36 @@ def test_throughput_counts_every_message(spark):
     assert row.messages == row.upserted + row.rejected == read_table(spark, tables, "candle_changes").count()
     assert row.upserted > 0 and row.rejected > 0 and row.elapsed_s > 0
     assert row.rows_per_s == pytest.approx(row.upserted / row.elapsed_s)
+
+
+def test_batches_and_repeated_runs_do_not_change_the_archive(spark):
+    tables, work = data_dir("odd"), new_work_dir(spark, "archive")
+    messages = read_table(spark, tables, "trade_messages")
+    cut_topic(messages, f"{work}/in", 3000)
+    for run in range(2):
+        stream = read_message_stream(spark, f"{work}/in", max_per_trigger=1)
+        start_trade_archive(stream, f"{work}/archive", f"{work}/quarantine", f"{work}/checkpoint{run}", S.DRAIN_TRIGGER).awaitTermination()
+    archive = read_archive(spark, f"{work}/archive")
+    assert_same(archive, tables, streams.TRADE_TOPIC_ARCHIVE_SQL)
+    aside = spark.read.parquet(f"{work}/quarantine").select("partition", "offset", "value").distinct()
+    usable = messages.count() - aside.count()
+    assert usable >= archive.count() and aside.count() > 0
+
+
+def test_alerts_are_raised_once_over_several_batches(spark):
+    tables, work = data_dir("sf0.01"), new_work_dir(spark, "alerts")
+    cut_topic(read_table(spark, tables, "trade_messages"), f"{work}/in", 2000)
+    stream = read_message_stream(spark, f"{work}/in", max_per_trigger=1)
+    start_turnover_alerts(stream, f"{work}/alerts", f"{work}/totals", f"{work}/checkpoint", trigger=S.DRAIN_TRIGGER).awaitTermination()
+    assert_same(read_alerts(spark, f"{work}/alerts"), tables, streams.TRADE_TURNOVER_ALERTS_SQL)
+
+
+def test_a_replayed_batch_raises_no_second_alert(spark):
+    work = new_work_dir(spark, "alert-replay")
+    _trade_topic(spark, f"{work}/in", [0, 1, 2])  # amounts 10, 20 and 30
+    messages = spark.read.parquet(f"{work}/in")
+    sink = TurnoverAlerts(f"{work}/alerts", f"{work}/totals", steps=(25, 65))
+    for batch_id in (0, 0, 1, 1):
+        sink(messages, batch_id)
+    found = read_alerts(spark, f"{work}/alerts").orderBy("step").collect()
+    assert [(r.step, r.turnover, r.contract_no) for r in found] == [(25, 30.0, "c1"), (65, 70.0, "c0")]
