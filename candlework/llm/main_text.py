@@ -20,7 +20,7 @@ from candlework.llm.saving import saved
 from candlework.llm.url_filter import url_parts
 from candlework.operators.joins import lookup_join
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)""", re.DOTALL | re.IGNORECASE)
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*)(?:>|\Z)""", re.DOTALL | re.IGNORECASE)
 LABELS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 LABEL_WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
@@ -36,6 +36,14 @@ FRAME_WORDS = frozenset(
 )
 #: A name with one of these describes the layout around it, as in `content with-sidebar`.
 LAYOUT_WORDS = frozenset("has no open with without".split())
+#: Words that name a page's frame only at the end of a name or before one of the others, as in `share-links` but not `share-price`.
+OFTEN_CONTENT = frozenset("ad ads alert notice promotion response responses share sharing".split())
+FRAME_PARTS = frozenset("area bar block box button buttons container icons inner links list section tools widget wrap wrapper".split())
+#: A line that states the rights to a page belongs to its footer, wherever it stands outside an article.
+RIGHTS = re.compile(r"(?:copyright\s*)?(?:©|\(c\))\s*(?:copyright\s*)?\d{4}\b|copyright\s+\d{4}\b", re.IGNORECASE)
+RIGHTS_LENGTH = 200
+#: What a page's text stands in or begins with.
+TEXT_MARKS = frozenset("article h1 main".split())
 HOLDERS = frozenset("article body div main section td".split())
 
 
@@ -43,13 +51,24 @@ def _names_frame(tag: str, labels: list[list[str]]) -> bool:
     """Whether a class, id or role says that an element is no content; of an article only its first word counts."""
     if tag in ("article", "body", "html", "main"):
         return tag != "body" and tag != "html" and bool(labels) and labels[0][0] in FRAME_WORDS
-    return any(not FRAME_WORDS.isdisjoint(words) and LAYOUT_WORDS.isdisjoint(words) for words in labels)
+
+    def says_frame(words: list[str]) -> bool:
+        following = [*words[1:], ""]
+        named = any(w in FRAME_WORDS and (w not in OFTEN_CONTENT or not n or n in FRAME_PARTS or n in FRAME_WORDS) for w, n in zip(words, following, strict=True))
+        return named and LAYOUT_WORDS.isdisjoint(words)
+
+    return any(map(says_frame, labels))
 
 
 def page_blocks(page: str) -> list[tuple[str, str, int]]:
-    """(path, text, characters that are links) of all blocks outside the page's frame, in page order."""
-    blocks: list[tuple[str, str, int]] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, path, whether it is of the frame
+    """(path, text, characters that are links) of all blocks outside the page's frame, in page order.
+
+    An element is of the frame by its tag or name, unless it holds most of the page's running text and also the page's title or
+    article, or all there is: whole pages stand in a form, or in a wrapper named after the sidebar beside it.
+    """
+    blocks: list[tuple[str, str, int, tuple[int, ...]]] = []  # with the frame elements around it
+    stack: list[tuple[str, str, tuple[int, ...]]] = []  # tag, path, frame elements from the outermost on
+    marked: list[bool] = []  # for each frame element whether a title or an article stands in it
     text: list[str] = []
     linked, in_link = 0, False
 
@@ -57,8 +76,10 @@ def page_blocks(page: str) -> list[tuple[str, str, int]]:
         nonlocal linked
         if stack and stack[-1][0] == "h1":
             linked = 0  # a title is text, even if it links to its page
-        if text and not (stack and stack[-1][2]) and (joined := " ".join(html.unescape("".join(text)).split())):
-            blocks.append((stack[-1][1] if stack else "", joined, linked))
+        if text and (joined := " ".join(html.unescape("".join(text)).split())):
+            _, path, frame = stack[-1] if stack else ("", "", ())
+            if len(joined) > RIGHTS_LENGTH or not RIGHTS.match(joined) or re.search(r"/(article|main)\b", path):
+                blocks.append((path, joined, linked, frame))
         text.clear()
         linked = 0
 
@@ -91,14 +112,31 @@ def page_blocks(page: str) -> list[tuple[str, str, int]]:
                 continue
             names = " ".join(k[2] or k[3] or k[4] or "" for k in LABELS.finditer(m[4])).split() if m[4] else []
             labels = [words for n in names if (words := [w.lower() for w in LABEL_WORD.findall(n)])]
-            outer = stack[-1] if stack else ("", "", False)
-            frame = outer[2] or tag in FRAME or tag == "header" and "article" not in outer[1] or _names_frame(tag, labels)
+            outer = stack[-1] if stack else ("", "", ())
+            frame = outer[2]
+            if tag in TEXT_MARKS:
+                for f in frame:
+                    marked[f] = True
+            if tag in FRAME or tag == "header" and "article" not in outer[1] or _names_frame(tag, labels):
+                frame = (*frame, len(marked))
+                marked.append(False)
             holds = tag in HOLDERS and not re.search(r"\barticle\b", outer[1])
             stack.append((tag, f"{outer[1]}/{'.'.join([tag, *(w for words in labels for w in words)])}" if holds else outer[1], frame))
     if at < len(page):
         add(page[at:])
     end_block()
-    return blocks
+    return _outside_frame(blocks, marked)
+
+
+def _outside_frame(blocks: list[tuple[str, str, int, tuple[int, ...]]], marked: list[bool]) -> list[tuple[str, str, int]]:
+    sizes = [max(0, len(text) - 2 * linked) for _, text, linked, _ in blocks]
+    within = [0] * len(marked)
+    for size, (*_, frame) in zip(sizes, blocks, strict=True):
+        for f in frame:
+            within[f] += size
+    outside = sum(size for size, (*_, frame) in zip(sizes, blocks, strict=True) if not frame)
+    content = {f for f, size in enumerate(within) if 2 * size > sum(sizes) and (marked[f] or not outside)}
+    return [(path, text, linked) for path, text, linked, frame in blocks if content.issuperset(frame)]
 
 
 def _common(paths: Iterable[str]) -> str:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
+import ahocorasick
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
@@ -85,7 +86,13 @@ def marginal_bytes(text: str, start: int, end: int, identifiers: bytes) -> int:
 def novel_spans(text: str, taken: Sequence[tuple[int, int]], identifiers: bytes) -> list[tuple[int, str, int]]:
     """Private keys, strings soon after a sensitive word that hold letters and digits and do not compress, and all copies."""
     found = [(m.start("lines"), "novel", m.end("lines")) for m in KEY_BLOCK.finditer(text)]
-    taken = [*taken, *((a, b) for a, _, b in found)]
+    covered = bytearray(len(text))  # 1 where a secret is known
+
+    def cover(spans: Iterable[tuple[int, int]]) -> None:
+        for a, b in spans:
+            covered[a:b] = b"\1" * (b - a)
+
+    cover([*taken, *((a, b) for a, _, b in found)])
     seen, last = set(), 0
     for word in SENSITIVE.finditer(text):
         at, limit = max(word.end(), last), word.end() + REACH
@@ -95,15 +102,29 @@ def novel_spans(text: str, taken: Sequence[tuple[int, int]], identifiers: bytes)
             if start in seen:
                 continue
             seen.add(start)
-            if any(a < end and start < b for a, b in taken) or not (re.search(r"\d", text[start:end]) and re.search(r"[A-Za-z]", text[start:end])):
+            if covered.find(1, start, end) >= 0 or not (re.search(r"\d", text[start:end]) and re.search(r"[A-Za-z]", text[start:end])):
                 continue
             if marginal_bytes(text, start, end, identifiers) >= NOVELTY * (end - start):
                 found.append((start, "novel", end))
                 last, limit = end, max(limit, BREAK.match(text, end).end())
-    known = [*taken, *((a, b) for a, _, b in found)]
-    for value in {_value(text[a:b]) for a, _, b in found}:
-        copies = [(m.start(), "novel", m.end()) for m in re.finditer(re.escape(value), text)]
-        found += [c for c in copies if not any(a < c[2] and c[0] < b for a, b in known)]
+    cover((a, b) for a, _, b in found)
+    return found + [(a, "novel", b) for a, b in _copies(text, {_value(text[a:b]) for a, _, b in found}) if covered.find(1, a, b) < 0]
+
+
+def _copies(text: str, values: set[str]) -> list[tuple[int, int]]:
+    """Where the values stand in the text, each from left to right without overlaps, found in one pass for all of them."""
+    finder = ahocorasick.Automaton()
+    for value in values:
+        finder.add_word(value, value)
+    if not values:
+        return []
+    finder.make_automaton()
+    found, ends = [], dict.fromkeys(values, 0)
+    for last, value in finder.iter(text):
+        start = last + 1 - len(value)
+        if start >= ends[value]:
+            ends[value] = last + 1
+            found.append((start, last + 1))
     return found
 
 
