@@ -3,6 +3,8 @@ reads, publish order within a key, partition pruning and JVM-only plans."""
 
 import glob
 import os
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -209,3 +211,49 @@ def test_rollup_refresh_at_a_given_time(spark):
     assert all(lo <= r.window_start.strftime("%Y-%m-%d %H:%M:%S") < hi for r in rows)
     default = table_jobs.rollup_refresh(spark, tables).collect()
     assert default and {r.window_start for r in default}.isdisjoint({r.window_start for r in rows})
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_panels_read_only_the_latest_dates(spark):
+    from candlework.operators import market as M
+
+    path = new_work_dir(spark, "panel-pruning")
+    write_candle_table(read_table(spark, data_dir("sf0.001"), "candle_store"), path)
+    table = spark.read.parquet(path)
+    for panel in (M.trailing_window(table), M.sector_vwap(table), M.sector_share(table), M.symbol_activity(table), M.top_by_turnover(table),
+                  M.turnover_bands(table), M.candle_series(table, "A"), M.volume_series(table, "A")):
+        assert "PartitionFilters: [isnotnull(trade_date" in _plan(panel)
+
+
+def test_log_returns_shuffle_the_trades_once(spark):
+    plan = _plan(trade_log.log_returns_from_trades(spark, data_dir("sf0.001")))
+    # The shuffle of the trades carries their contract numbers; that of the summaries does not.
+    initial = plan.split("Initial Plan")[0]
+    assert initial.count("Exchange hashpartitioning(_bucket") <= 3
+    scans = [line for line in initial.splitlines() if "Exchange" in line]
+    assert len({line.strip(" +-:") for line in scans}) <= 4
+
+
+PREVIEW = """
+import sys
+from pyspark.sql import SparkSession
+from candlework.sources.topics import read_message_stream
+from candlework.streaming.candles import preview_stream, trade_message_candles
+
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "2").getOrCreate()
+messages = read_message_stream(spark, sys.argv[1])
+preview_stream(trade_message_candles(messages), rows=3, trigger={"availableNow": True}).awaitTermination()
+"""
+
+
+def test_preview_prints_changed_candles(spark):
+    folder = new_work_dir(spark, "preview")
+    publish_trades(read_table(spark, data_dir("sf0.001"), "trade_log").limit(50), folder)
+    # In a process of its own, as the JVM prints and not Python.
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {**os.environ, "PYTHONPATH": os.pathsep.join([root, os.environ.get("PYTHONPATH", "")])}
+    run = subprocess.run([sys.executable, "-c", PREVIEW, folder], env=env, capture_output=True, text=True, check=True, timeout=300)
+    assert "Batch: 0" in run.stdout and "window_start" in run.stdout and "only showing top 3 rows" in run.stdout
