@@ -4,7 +4,9 @@ Each permutation of the shingles gives two signature values, the least and the g
 do. Two permutations make a band; documents that agree in a band are candidates, and every link is confirmed on the full
 shingle sets. In a large group of one band each member is first compared with the most typical one only, which joins
 most of them. A document with too many shingles that no other candidate has can't be similar to any and leaves the group.
-What then stays apart is compared pair by pair, each pair once, however many bands it shares.
+What then stays apart is told by how it differs from its group's typical member: two documents of which one is not
+similar to that member can only be similar if they differ from it in some of the same shingles, and in the more, the
+further they are from it. So only those with one of their rarest common differences are compared.
 """
 
 from __future__ import annotations
@@ -181,7 +183,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     components = connected_components(_confirmed(pairs.union(stars).where("a != b").distinct(), sets))
     joined = _told(many, components.withColumnRenamed("node", "id")).withColumn("component", F.coalesce("component", "id"))
     apart = _still_apart(_linkable(_still_apart(joined), sets))
-    steps = connected_components(_confirmed(_pairs_across(apart), sets).select(F.col("from").alias("a"), F.col("to").alias("b")).distinct())
+    steps = connected_components(_links_across(apart, sets))
     known = components.join(steps.select("node"), "node", "full").withColumn("component", F.coalesce("component", "node"))
     found = members.select("id", "n_shingles", F.col("same").alias("component"))
     return _moved(found, saved(_moved(known, steps)))
@@ -209,15 +211,67 @@ def _linkable(groups: DataFrame, sets: DataFrame) -> DataFrame:
     return saved(counted.where(enough).drop("least"))
 
 
-def _pairs_across(groups: DataFrame) -> DataFrame:
-    """Every pair (a, b) of one group and two components (from, to), once."""
-    bands = groups.groupBy("id").agg(F.collect_list("band").alias("bands"))
-    largest = groups.groupBy("band").agg(F.mode("component", True).alias("largest"))
-    members = saved(groups.select("id", "band", "component").join(bands, "id").join(largest, "band"))
-    ones = members.where("component != largest").select("band", F.col("id").alias("a"), F.col("component").alias("from"), F.col("bands").alias("ours"))
-    twos = members.select("band", F.col("id").alias("b"), F.col("component").alias("to"), F.col("bands").alias("theirs"), "largest")
-    new = F.expr("from != to and (to = largest or a < b) and band = array_min(array_intersect(ours, theirs))")
-    return ones.join(twos, "band").where(new).select("a", "b", "from", "to")
+def _differences(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Members of the groups by family, that is, by the largest component of a group, with how they differ from its typical member.
+
+    (family, id, component, near, cost, differing): near tells whether the family's component has the document or is
+    similar to it through the typical member. Two documents are similar if and only if they have at least
+    (cost + cost) / 2 / (100 + SIMILAR) of the differing shingles in common.
+    """
+
+    def differ(ones: pa.Array, twos: pa.Array) -> pa.Array:
+        found = [np.setxor1d(_unpacked(a.as_py()), _unpacked(b.as_py())).view(np.int64) for a, b in zip(ones, twos, strict=True)]
+        return pa.array(found, pa.list_(pa.int64()))
+
+    family = groups.groupBy("band").agg(F.mode("component", True).alias("family"))
+    facts = [F.min(c).alias(c) for c in ("component", "n_shingles", "unshared")]
+    members = saved(groups.join(family, "band").groupBy("family", "id").agg(*facts))
+    first = F.min(F.struct(F.col("unshared") / F.col("n_shingles"), "id", "n_shingles")).alias("typical")
+    typical = members.where("component = family").groupBy("family").agg(first).select("family", F.col("typical.id").alias("with"), F.col("typical.n_shingles").alias("most"))
+    ours, theirs = sets.withColumnRenamed("shingles", "one"), sets.select(F.col("id").alias("with"), F.col("shingles").alias("two"))
+    met = members.join(typical.join(theirs, "with"), "family").where(F.col("id") != F.col("with")).join(ours, "id")
+    told = met.withColumn("differing", F.arrow_udf(differ, "array<long>")("one", "two"))
+    cost = (100 + SIMILAR) * F.size("differing") - (100 - SIMILAR) * F.col("n_shingles")
+    near = (F.col("component") == F.col("family")) | (cost <= (100 - SIMILAR) * F.col("most"))
+    return saved(told.select("family", "id", "component", near.alias("near"), cost.alias("cost"), "differing"))
+
+
+def _marked(docs: DataFrame, others: DataFrame) -> DataFrame:
+    """The docs that differ enough like some of the others, with the rarest of those differences as marks.
+
+    A similar pair has a mark in common. Both tables are as _differences gives them.
+    """
+    once = int(docs is others)
+    ours, theirs = (
+        d.select("family", F.explode("differing").alias("shingle")).groupBy("family", "shingle").agg(F.count("*").alias(n)).where(F.col(n) > once)
+        for d, n in ((docs, "ours"), (others, "theirs"))
+    )
+    spread = ours.join(theirs, ["family", "shingle"]).select("family", "shingle", (F.col("ours") + F.col("theirs")).alias("n"))
+    shared = docs.select("family", "id", "component", "cost", F.explode("differing").alias("shingle")).join(spread, ["family", "shingle"])
+    shared = shared.groupBy("family", "id", "component", "cost").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+    least = others.groupBy("family").agg(F.min("cost").alias("least"))
+    needed = F.ceil((F.col("cost") + F.col("least")) / (2 * (100 + SIMILAR))).cast("int")
+    able = shared.join(least, "family").withColumn("needed", needed).where(F.size("shared") >= F.col("needed"))
+    spare = F.greatest(F.size("shared") - F.col("needed") + 1, F.lit(0))
+    return able.select("family", "id", "component", F.slice("shared", 1, spare)["shingle"].alias("marks"))
+
+
+def _meeting(ones: DataFrame, twos: DataFrame) -> DataFrame:
+    """Pairs (a, b) of two components (from, to) that may be similar, one from each table."""
+    left = _marked(ones, twos).select("family", F.explode("marks").alias("mark"), F.col("id").alias("a"), F.col("component").alias("from"))
+    right = _marked(twos, ones).select("family", F.explode("marks").alias("mark"), F.col("id").alias("b"), F.col("component").alias("to"))
+    new = F.expr("from != to and a < b" if ones is twos else "from != to")
+    return left.join(right, ["family", "mark"]).where(new).select("a", "b", "from", "to")
+
+
+def _links_across(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between components of the groups' members; every two that hold similar members of one group are connected."""
+    told = _differences(groups, sets)
+    near, far = told.where("near"), told.where("not near")
+    near = saved(near.join(_marked(near, far).select("family", "id"), ["family", "id"], "left_semi"))
+    pairs = saved(_meeting(near, far).union(_meeting(far, far)).distinct())
+    through = told.where("near and component != family").select(F.col("component").alias("a"), F.col("family").alias("b"))
+    return _confirmed(pairs, sets).select(F.col("from").alias("a"), F.col("to").alias("b")).union(through).distinct()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
