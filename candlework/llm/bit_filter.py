@@ -6,6 +6,8 @@ changes no result, as what follows tests the keys exactly.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -16,7 +18,22 @@ from pyspark.sql import functions as F
 BITS = 1 << 27
 
 
-def send_filter(keys: DataFrame) -> Broadcast:
+def place(key: Column) -> Column:
+    """Where a bigint key stands in the filter."""
+    return F.pmod(F.xxhash64(key), F.lit(BITS))
+
+
+def hash_place(key: Column) -> Column:
+    """Where a key that is itself a 64-bit hash stands in the filter: its first bits."""
+    return F.shiftrightunsigned(key, 65 - BITS.bit_length())
+
+
+def hash_places(keys: np.ndarray) -> np.ndarray:
+    """hash_place for an array of hashes."""
+    return keys >> np.uint64(65 - BITS.bit_length())
+
+
+def send_filter(keys: DataFrame, place: Callable[[Column], Column] = place) -> Broadcast:
     """A filter of the keys, a table with one bigint column, sent to every task."""
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("place") % 64).cast("int"))
     table = keys.select(place(F.col(keys.columns[0])).alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
@@ -25,14 +42,9 @@ def send_filter(keys: DataFrame) -> Broadcast:
     return keys.sparkSession.sparkContext.broadcast(words)
 
 
-def place(key: Column) -> Column:
-    """Where a bigint key stands in the filter."""
-    return F.pmod(F.xxhash64(key), F.lit(BITS))
-
-
-def in_filter(places: pa.Array, sent: Broadcast) -> np.ndarray:
+def in_filter(places: pa.Array | np.ndarray, sent: Broadcast) -> np.ndarray:
     """Whether the keys at these places may be in the filter."""
-    at = places.to_numpy().astype(np.uint64)
+    at = np.asarray(places).astype(np.uint64)
     return (sent.value[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 

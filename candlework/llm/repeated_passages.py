@@ -17,10 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlework.llm.bit_filter import passes, send_filter
+from candlework.llm.bit_filter import hash_place, hash_places, in_filter, passes, send_filter
 from candlework.llm.saving import saved
 from candlework.llm.texts import hashes_from, random_codes, running_sums, text_blocks, utf8_bytes
 
@@ -82,8 +83,8 @@ def text_anchors(text: Column) -> Column:
 STRINGS = "anchor long, place int, around binary"
 
 
-def anchored_strings(text: Column) -> Column:
-    """Each anchor's hash, its place in the text's bytes, and what stands around it, shorter at the text's ends."""
+def anchored_strings(text: Column, shared: Broadcast) -> Column:
+    """For each anchor that passes the filter its hash, its place in the text's bytes, and what stands around it, shorter at the text's ends."""
 
     def cut(texts: pa.Array) -> pa.Array:
         kind = pa.struct([("anchor", pa.int64()), ("place", pa.int32()), ("around", pa.binary())])
@@ -91,6 +92,8 @@ def anchored_strings(text: Column) -> Column:
         for block in text_blocks(texts):
             flat, at = utf8_bytes(block)
             places, hashes = anchors(flat, at)
+            known = in_filter(hash_places(hashes), shared)
+            places, hashes = places[known], hashes[known]
             owner = np.searchsorted(at, places, side="right") - 1
             raw = flat.tobytes()
             around = [raw[a:b] for a, b in zip(np.maximum(places - BEFORE, at[owner]).tolist(), np.minimum(places + AFTER, at[owner + 1]).tolist(), strict=True)]
@@ -156,8 +159,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """(id, start, end) in bytes of what documents (id, text) share with documents of smaller ids; spans may overlap."""
     found = docs.select(F.explode(text_anchors(F.col("text"))).alias("anchor")).groupBy("anchor").agg(F.count("*").alias("n"))
     found = saved(found.where("n > 1"))
-    shared = send_filter(found.select("anchor"))
-    strings = docs.select("id", F.inline(anchored_strings(F.col("text")))).where(passes(F.col("anchor"), shared))
+    shared = send_filter(found.select("anchor"), hash_place)
+    strings = docs.select("id", F.inline(anchored_strings(F.col("text"), shared)))
     crowds = found.where(F.col("n") > CROWD).select("anchor")
     crowded = None
     if not crowds.isEmpty():
