@@ -6,8 +6,6 @@ changes no result, as what follows tests the keys exactly.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -16,6 +14,8 @@ from pyspark.sql import functions as F
 
 #: 16 MB
 BITS = 1 << 27
+#: 64 MB, for many keys that are hashes
+MOST_BITS = 1 << 29
 
 
 def place(key: Column) -> Column:
@@ -23,23 +23,33 @@ def place(key: Column) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(BITS))
 
 
-def hash_place(key: Column) -> Column:
-    """Where a key that is itself a 64-bit hash stands in the filter: its first bits."""
-    return F.shiftrightunsigned(key, 65 - BITS.bit_length())
+def send_filter(keys: DataFrame) -> Broadcast:
+    """A filter of the keys, a table with one bigint column, sent to every task."""
+    return _send(keys.select(place(F.col(keys.columns[0])).alias("place")), BITS)
 
 
-def hash_places(keys: np.ndarray) -> np.ndarray:
-    """hash_place for an array of hashes."""
-    return keys >> np.uint64(65 - BITS.bit_length())
+def send_hash_filter(keys: DataFrame) -> Broadcast:
+    """As send_filter, for keys that are themselves 64-bit hashes; it grows with their number, up to MOST_BITS.
 
+    A key stands where its first bits say.
+    """
+    n, bits = keys.count(), BITS
+    while bits < min(8 * n, MOST_BITS):
+        bits *= 2
+    return _send(keys.select(F.shiftrightunsigned(keys.columns[0], 65 - bits.bit_length()).alias("place")), bits)
 
-def send_filter(keys: DataFrame, place: Callable[[Column], Column] = place) -> Broadcast:
-    """A filter of the keys, a table with one bigint column, sent to every task."""
+
+def hash_places(keys: np.ndarray, sent: Broadcast) -> np.ndarray:
+    """Where hashes stand in a filter of send_hash_filter."""
+    return keys >> np.uint64(65 - (64 * len(sent.value)).bit_length())
+
+
+def _send(places: DataFrame, bits: int) -> Broadcast:
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("place") % 64).cast("int"))
-    table = keys.select(place(F.col(keys.columns[0])).alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    words = np.zeros(BITS // 64, np.uint64)
+    table = places.groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    words = np.zeros(bits // 64, np.uint64)
     words[table["word"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
-    return keys.sparkSession.sparkContext.broadcast(words)
+    return places.sparkSession.sparkContext.broadcast(words)
 
 
 def in_filter(places: pa.Array | np.ndarray, sent: Broadcast) -> np.ndarray:

@@ -76,7 +76,7 @@ def _room(size: int) -> int:
     return 1 << max(10, size.bit_length())
 
 
-def hashes_from(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hashes_from(sums: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
     """A 64-bit hash of each span of symbols."""
     mixed = (sums[ends] - sums[starts]) * _powers(_room(len(sums) - 1))[1][starts]
     mixed ^= mixed >> np.uint64(32)
