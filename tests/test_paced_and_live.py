@@ -2,6 +2,7 @@
 unless they come from the tables."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +54,15 @@ def _trade_topic(spark, folder, minutes):
     spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(folder)
 
 
+def test_small_micro_batches_open_few_state_partitions(spark):
+    work = new_work_dir(spark, "few-partitions")
+    _trade_topic(spark, f"{work}/in", [0, 1, 7])
+    log, _ = streams.run_trade_candle_stream(spark, f"{work}/in", work, [], max_files_per_trigger=1)
+    assert log.current(spark).count() == 3
+    partitions = [name for name in os.listdir(f"{work}/checkpoint/state/0".removeprefix("file:")) if name.isdigit()]
+    assert len(partitions) == spark.sparkContext.defaultParallelism < int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_a_kill_between_the_two_tables_is_made_good(spark, monkeypatch):
     work = new_work_dir(spark, "kill-between")
     _trade_topic(spark, f"{work}/in", [0, 1, 7])
