@@ -3,6 +3,7 @@ unless they come from the tables."""
 
 import datetime as dt
 import os
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +64,13 @@ def test_small_micro_batches_open_few_state_partitions(spark):
     assert len(partitions) == spark.sparkContext.defaultParallelism < int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_a_log_alone_takes_each_micro_batch_without_a_copy():
+    log, batch = mock.create_autospec(S.EmissionLog, instance=True), mock.Mock()
+    S.write_each_batch([log])(batch, 3)
+    log.write.assert_called_once_with(batch, 3)
+    batch.persist.assert_not_called()
+
+
 def test_a_kill_between_the_two_tables_is_made_good(spark, monkeypatch):
     work = new_work_dir(spark, "kill-between")
     _trade_topic(spark, f"{work}/in", [0, 1, 7])
