@@ -1,7 +1,7 @@
 """Quality rules for documents: counts of words, symbols and repetitions, and perplexity under a model of the corpus.
 
-The model is a modified Kneser-Ney model of character sequences, one for each language, counted by Spark over all
-documents. It is kept as sorted arrays of packed sequences, so a look-up is a binary search. Each language's own spread
+The model is a modified Kneser-Ney model of sequences of UTF-8 bytes, one for each language, counted by Spark over all
+documents. Bytes tell every two characters of any script apart; only case, digits and kinds of ASCII blanks count as equal. It is kept as sorted arrays of packed sequences, so a look-up is a binary search. Each language's own spread
 of perplexities gives the band outside which a document is rejected: above it stands text unlike the language, below it
 text that repeats what is too common.
 """
@@ -15,6 +15,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +23,8 @@ from candlework.llm.saving import saved
 from candlework.llm.texts import BLANKS, byte_table, code_points, random_codes, span_hashes, text_blocks, utf8_bytes, word_spans
 from candlework.operators.joins import lookup_join
 
-#: Symbols in a sequence, and bits for each: a language has at most 2^(ORDER * BITS) sequences of 12 bytes each.
-ORDER, BITS = 4, 6
+#: Bytes in a sequence, and bits for each.
+ORDER, BITS = 4, 8
 SYMBOLS = byte_table(b"#*$%&|<>")
 WINDOW = 8
 LEAST_WORDS = 20
@@ -76,38 +77,34 @@ def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     return out
 
 
-#: For each symbol whether it stands for letters or digits.
-LETTERS = np.array([0 < i < 28 or i > 35 for i in range(1 << BITS)])
+#: Each byte as the model reads it: digits are one, and so are ASCII blanks and control characters.
+READ = np.arange(256, dtype=np.uint32)
+READ[ord("0") : ord("9") + 1] = ord("0")
+READ[: ord(" ")] = ord(" ")
 
 
 @cache
-def _symbols() -> np.ndarray:
-    """A symbol for each code point: 0 for spaces, 1-26 Latin letters in either case, 27 digits, 28-35 signs, others."""
-    table = np.zeros(0x110000, np.uint8)
-    for i in range(0x110000):
-        c = chr(i).lower()[0]
-        kind = unicodedata.category(c)[0]
-        if "a" <= c <= "z":
-            table[i] = ord(c) - 96
-        elif kind in "LM":
-            table[i] = 36 + ord(c) % 28
-        elif kind in "PS":
-            table[i] = 28 + ord(c) % 8
-        elif kind == "N":
-            table[i] = 27
-    return table
-
-
-def _sequences(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The packed sequence that ends at each character, and the text it is of."""
-    points, starts = code_points(texts, "\0" * (ORDER - 1))
-    symbols = _symbols()[points].astype(np.uint32)
+def _is_letter() -> np.ndarray:
+    """For each code point whether it is a letter, a mark on one, or a digit."""
+    return np.array([unicodedata.category(chr(i))[0] in "LMN" for i in range(0x110000)])
+
+
+def _letters(texts: pa.Array) -> np.ndarray:
+    """Letters and digits of each text."""
+    points, starts = code_points(texts.to_pylist())
+    return _per_text(_is_letter()[points], np.append(starts, len(points)))
+
+
+def _sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The packed sequence that ends at each byte of the texts in lower case, and the text it is of."""
+    flat, at = utf8_bytes(pc.utf8_lower(texts))
+    symbols, sizes = READ[flat], np.diff(at)
+    owner = np.repeat(np.arange(len(texts)), sizes)
+    place = np.arange(len(flat)) - np.repeat(at[:-1], sizes)
     codes = symbols.copy()
     for i in range(1, ORDER):
-        codes[i:] |= symbols[:-i] << np.uint32(BITS * i)
-    sizes = np.diff(np.append(starts, len(points))) - (ORDER - 1)
-    owner = np.repeat(np.arange(len(texts)), sizes)
-    return codes[np.arange(len(owner)) + owner * (ORDER - 1)], owner
+        codes[i:] |= np.where(place[i:] >= i, symbols[:-i] << np.uint32(BITS * i), 0).astype(np.uint32)
+    return codes, owner
 
 
 def _language_codes(langs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -169,7 +166,7 @@ def learn_models(docs: DataFrame) -> dict[str, LanguageModel]:
             for block in text_blocks(batch["text"]):
                 names, of = _language_codes(batch["lang"].slice(at, len(block)))
                 at += len(block)
-                codes, owner = _sequences(block.to_pylist())
+                codes, owner = _sequences(block)
                 for i, name in enumerate(names):
                     parts = seen.setdefault(name, [])
                     parts.append(np.unique(codes[of[owner] == i], return_counts=True))
@@ -196,11 +193,6 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return codes, np.bincount(which, np.concatenate([p[1] for p in parts]), len(codes)).astype(np.int64)
 
 
-@cache
-def _scratch() -> np.ndarray:
-    return np.zeros(1 << ORDER * BITS, np.float32)
-
-
 def quality_features(text: Column, lang: Column, models: dict[str, LanguageModel]) -> Column:
     """A struct of the counts named in COUNTS and the text's log-perplexity for each letter or digit under its language's model.
 
@@ -217,17 +209,15 @@ def quality_features(text: Column, lang: Column, models: dict[str, LanguageModel
             found = text_counts(block)
             known, of = _language_codes(langs.slice(at, len(block)))
             at += len(block)
-            codes, owner = _sequences(block.to_pylist())
+            codes, owner = _sequences(block)
             logs = np.zeros(len(codes), np.float32)
             for i, name in enumerate(known):
                 own = of[owner] == i
                 if own.any():
-                    distinct = np.unique(codes[own])
-                    _scratch()[distinct] = sent.value[name].log_probability(distinct)
-                    logs[own] = _scratch()[codes[own]]
+                    distinct, which = np.unique(codes[own], return_inverse=True)
+                    logs[own] = sent.value[name].log_probability(distinct)[which]
             sizes = np.bincount(owner, minlength=len(block))
-            letters = np.bincount(owner, LETTERS[codes & ((1 << BITS) - 1)], len(block))
-            mean = -np.bincount(owner, logs, len(block)) / np.maximum(letters, 1)
+            mean = -np.bincount(owner, logs, len(block)) / np.maximum(_letters(block), 1)
             parts.append(pa.StructArray.from_arrays([*(pa.array(found[c], pa.int64()) for c in COUNTS), pa.array(mean, pa.float64(), mask=sizes == 0)], names))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([(c, pa.int64()) for c in COUNTS] + [("log_perplexity", pa.float64())]))
 
