@@ -148,3 +148,11 @@ def test_restart_after_a_killed_write(spark, monkeypatch):
     later = spark.createDataFrame([_candle(2, 11, 0, 7)], STORED_CANDLE_SCHEMA)
     got = T.upsert_candles(spark, table, later, owner="job")
     assert sorted(r.volume for r in got.collect()) == [5, 6, 7]
+
+
+def test_ordered_scans_carry_values_of_null_keys_over_buckets(spark):
+    from candlework.operators.ordered import with_previous, with_running_total
+
+    rows = spark.sql("SELECT CAST(NULL AS STRING) AS k, timestamp_seconds(600 * id) AS t, id AS v FROM range(3)")
+    assert sorted((r.v, r.prev_v) for r in with_previous(rows, ["k"], ["t"], ["v"]).collect()) == [(0, None), (1, 0), (2, 1)]
+    assert sorted((r.v, r.total) for r in with_running_total(rows, ["k"], ["t"], rows.v, "total").collect()) == [(0, 0), (1, 1), (2, 3)]
