@@ -8,12 +8,16 @@ Neighbours in the order that agree in their next 50 bytes are the repeated strin
 
 What surrounds an anchor of very many documents is not sorted in one place: equal surroundings are reduced to the least
 id first, and then equal strings of 50 bytes in them, each wherever its own bytes lead.
+
+Together the strings can be several times as long as the texts. They are therefore sorted in rounds, each for a share of the
+anchors, and a round's shuffle files are removed before the next begins.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +34,8 @@ MATCH = 50
 ANCHOR = 20
 #: Bytes before an anchor's start, and from there on, that 50 bytes with it can reach.
 BEFORE, AFTER = MATCH - ANCHOR, MATCH
+#: Bytes of text hashed at once; their hashes fit a processor's cache.
+HASHED = 1 << 15
 #: Anchors are counted by the first 40 bits of their hashes, of which the first 10 say where.
 COUNTED_BITS, PART_BITS = 40, 10
 #: Anchors that a task gathers before it hands them on.
@@ -38,14 +44,17 @@ GATHERED = 1_000_000
 SORTED = 60_000
 #: Documents above which the strings of an anchor are compared by their own bytes instead.
 CROWD = 50_000
+#: Rounds at most, and strings that are worth a round of their own. Anchors stand 16 bytes apart on average and the strings
+#: around them take 65 bytes each in a shuffle, so of four rounds none moves much more than the texts' own size.
+ROUNDS, ROUND_STRINGS = 4, 1_000_000
 
 
 def _slid(values: np.ndarray, width: int, pick: np.ufunc, fill: int) -> np.ndarray:
     """For each place the least or greatest of the `width` values from there on."""
-    out, reach = values, 1
+    out, reach = np.append(values, np.full(width - 1, fill, values.dtype)), 1
     while reach < width:
         step = min(reach, width - reach)
-        out = pick(out, np.append(out[step:], np.full(step, fill, out.dtype)))
+        out = pick(out[:-step], out[step:])
         reach += step
     return out
 
@@ -61,11 +70,11 @@ def anchors(flat: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
         return none, none.astype(np.uint64), none, none
     hashes = hashes_from(running_sums(flat, random_codes(256, 8)), slice(0, n), slice(ANCHOR, n + ANCHOR)) | np.uint64(1)
     least = _slid(hashes, BEFORE + 1, np.minimum, 2**64 - 1)
-    text_end = np.repeat(at[1:], np.diff(at))[:n]
-    least[np.arange(MATCH, n + MATCH) > text_end] = 0  # no 50 bytes of one text begin here
+    last_bytes = (at[1:, None] - np.arange(1, MATCH)).ravel()
+    least[last_bytes[(last_bytes >= 0) & (last_bytes < n)]] = 0  # no 50 bytes of one text begin here
     reached = _slid(least[::-1], BEFORE + 1, np.maximum, 0)[::-1]
     places = np.flatnonzero(hashes == reached)
-    found, ends = hashes[places], text_end[places]
+    found, ends = hashes[places], np.searchsorted(at, places, side="right")
     # Places with the same least hash follow each other, in the order of the anchors.
     changes = least[1:] != least[:-1]
     first = np.flatnonzero(np.append(True, changes) & (least > 0))
@@ -81,7 +90,7 @@ def shared_anchors(docs: DataFrame) -> DataFrame:
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for batch in batches:
-            for block in text_blocks(batch["text"]):
+            for block in text_blocks(batch["text"], HASHED):
                 flat, at = utf8_bytes(block)
                 places, hashes, _, _ = anchors(flat, at)
                 owner = np.searchsorted(at, places, side="right").astype(np.uint64)
@@ -112,18 +121,21 @@ def shared_anchors(docs: DataFrame) -> DataFrame:
 STRINGS = "anchor long, begin int, left int, around binary"
 
 
-def anchored_strings(text: Column, shared: Broadcast, but: Broadcast | None = None) -> Column:
+def anchored_strings(text: Column, shared: Broadcast, but: Broadcast | None = None, share: int = 0, shares: int = 1) -> Column:
     """For each anchor that passes the filter its hash, and all bytes of the text whose 50 bytes have this anchor: where they begin, how many stand before the anchor, and the bytes.
 
-    Anchors that also pass the second filter are left out.
+    Anchors that also pass the second filter are left out, and so are those of other shares, if there are several.
     """
 
     def cut(texts: pa.Array) -> pa.Array:
         kind = pa.struct([("anchor", pa.int64()), ("begin", pa.int32()), ("left", pa.int32()), ("around", pa.binary())])
         parts = [pa.array([], pa.list_(kind))]
-        for block in text_blocks(texts):
+        for block in text_blocks(texts, HASHED):
             flat, at = utf8_bytes(block)
             places, hashes, first, last = anchors(flat, at)
+            if shares > 1:  # the first bits say where anchors stand in the filter, and the last one is always set
+                own = (hashes >> np.uint64(1)) % np.uint64(shares) == share
+                places, hashes, first, last = places[own], hashes[own], first[own], last[own]
             known = in_filter(hash_places(hashes, shared), shared)
             if but:
                 known &= ~in_filter(hash_places(hashes, but), but)
@@ -229,7 +241,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     if not crowds.isEmpty():
         crowd = send_hash_filter(crowds)
         crowded = crowded_spans(saved(docs.select("id", F.inline(anchored_strings(F.col("text"), crowd)))))
-    strings = docs.select("id", F.inline(anchored_strings(F.col("text"), shared, but=crowd)))
+    rounds = min(ROUNDS, 1 + (found.agg(F.sum("n")).first()[0] or 0) // ROUND_STRINGS)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -245,8 +257,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         if held:
             yield _repeats(pa.Table.from_batches(held))
 
-    spans = strings.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort, "id long, start long, end long")
-    return spans.unionByName(crowded) if crowded else spans
+    def spans(share: int) -> DataFrame:
+        strings = docs.select("id", F.inline(anchored_strings(F.col("text"), shared, crowd, share, rounds)))
+        return strings.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort, "id long, start long, end long")
+
+    parts = [saved(spans(share)) for share in range(rounds)]
+    return reduce(DataFrame.unionByName, [*parts, crowded] if crowded else parts)
 
 
 def _cut(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
