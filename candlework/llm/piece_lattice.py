@@ -20,10 +20,14 @@ from candlework.llm.texts import hashes_from, random_codes, running_sums, span_h
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+#: Words cut into letters, digits and signs, for models whose pieces never join these.
+PART = re.compile(rf"{SPACE}*(?:[^\W\d_¹²³]+|\d+|(?:[_¹²³]|[^{SPACE}\w])+)|{SPACE}+")
 #: Encoded words that a task keeps; more only cost a new look-up.
 KEPT_WORDS = 150_000
 #: Characters of new words whose lattices are held at once, but for a longer single word.
 LATTICE = 1 << 16
+#: Texts that are spelled at once.
+DECODED = 100
 NO_PIECE = np.int32(1 << 30)
 
 
@@ -38,6 +42,7 @@ class PieceTable:
         plain = [i for i in ids if not (table.is_control(i) or table.is_unknown(i) or table.is_byte(i))]
         if any(SPACE in self.pieces[i].lstrip(SPACE) for i in plain) or not table.is_byte(int(self.bytes[0])):
             raise ValueError("only models with byte fallback and without spaces inside pieces can be used")
+        self.word = PART if all(PART.fullmatch(self.pieces[i]) for i in plain) else WORD
         self.longest = max(len(self.pieces[i]) for i in plain)
         ranks = np.unique([-table.get_score(i) for i in plain], return_inverse=True)[1]
         hashes = self._hashes([self.pieces[i] for i in plain])
@@ -45,11 +50,12 @@ class PieceTable:
         self.hashes, self.ids, self.ranks = hashes[order], np.array(plain, np.int32)[order], ranks.astype(np.int32)[order]
         self.begins_piece = np.zeros(1 << 22, bool)  # by hash: substrings that begin no piece need not grow
         self.begins_piece[self._hashes(list({self.pieces[i][:n] for i in plain for n in range(1, self.longest + 1)})) >> np.uint64(42)] = True
-        self.output = [b""] * len(self.pieces)
+        output = [b""] * len(self.pieces)
         for i in plain:
-            self.output[i] = self.pieces[i].replace(SPACE, " ").encode()
+            output[i] = self.pieces[i].replace(SPACE, " ").encode()
         for b, i in enumerate(self.bytes):
-            self.output[i] = bytes([b])
+            output[i] = bytes([b])
+        self.output = pa.array(output, pa.large_binary())
         self.known: dict[str, bytes] = {}
 
     @staticmethod
@@ -109,17 +115,20 @@ class PieceTable:
             out[i] = b"".join(self.bytes[list(chr(text[s]).encode("utf-8", "replace"))].tobytes() if k < 0 else k.tobytes() for s, k in zip(starts[own], found[own], strict=True))
         return out
 
-    def encode(self, text: str) -> bytes:
-        words = WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
-        return b"".join(map(self.known.__getitem__, words))
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as packed 32-bit numbers; a null text has none."""
+        words = [self.word.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        self._learn(set().union(*words))
+        return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
-    def learn(self, texts: list[str]) -> None:
-        """Encodes the words of the texts that are not known yet."""
-        new = {w for t in texts if t for w in WORD.findall(SPACE + t.replace(" ", SPACE))}
+    def _learn(self, words: set[str]) -> None:
+        """Encodes the words that are not known yet."""
+        new = words - self.known.keys()
         if len(self.known) + len(new) > KEPT_WORDS:
             self.known.clear()
+            new = words
         part, size = [], 0
-        for word in [*(w for w in new if w not in self.known), None]:
+        for word in [*new, None]:
             if part and (word is None or size + len(word) > LATTICE):
                 self.known.update(zip(part, self.encode_words(part), strict=True))
                 part, size = [], 0
@@ -146,8 +155,7 @@ def encode_pieces(text: Column, model: bytes) -> Column:
         table, parts = _table(model), []
         for block in text_blocks(texts):
             values = block.to_pylist()
-            table.learn(values)
-            packed = [table.encode(t or "") for t in values]
+            packed = table.encode(values)
             offsets = np.concatenate([[0], np.cumsum([len(p) // 4 for p in packed])]).astype(np.int32)
             ids = pa.array(np.frombuffer(b"".join(packed), np.int32))
             parts.append(pa.ListArray.from_arrays(pa.array(offsets), ids, mask=pa.array([t is None for t in values])))
@@ -163,10 +171,13 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
 
     def decode(lists: pa.Array) -> pa.Array:
         output, out = _table(model).output, []
-        offsets, values = lists.offsets.to_numpy(), lists.values
-        for a, b, ok in zip(offsets[:-1].tolist(), offsets[1:].tolist(), lists.is_valid().to_pylist(), strict=True):
-            spelled = b"".join(map(output.__getitem__, values[a:b].to_pylist())) if ok else None
-            out.append(spelled if spelled is None else spelled.removeprefix(b" ").decode("utf-8", "replace"))
+        for few in (lists.slice(i, DECODED) for i in range(0, len(lists), DECODED)):
+            offsets = few.offsets.to_numpy()
+            spelled = output.take(few.values[offsets[0] : offsets[-1]])
+            ends = np.frombuffer(spelled.buffers()[1], np.int64, len(spelled) + 1)[offsets - offsets[0]].tolist()
+            whole = (spelled.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
+            for a, b, ok in zip(ends[:-1], ends[1:], few.is_valid().to_pylist(), strict=True):
+                out.append(whole[a:b].removeprefix(b" ").decode("utf-8", "replace") if ok else None)
         return pa.array(out, pa.string())
 
     return F.arrow_udf(decode, "string")(ids)
