@@ -35,6 +35,7 @@ class TextEncoder:
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
+        self.merges = self.tokenizer.model.tokenize
         self.letters = _byte_letters()
         self.known: dict[str, bytes] = {}
         self.known_letters: dict[str, bytes] = {}
@@ -76,22 +77,27 @@ class TextEncoder:
     def _by_merges(self, word: str) -> bytes | None:
         """The ids of runs of letters, each with or without signs after it, on one or more lines; of other words None.
         The split pattern keeps such runs whole, so the library's merges alone give their ids."""
-        found = []
-        for line in word.split("\n"):
-            letters = line.rstrip(SIGNS)
-            ids = self.known_letters.get(letters)
-            if ids is None:
-                if not letters.removeprefix(" ").isalpha():
-                    return None
-                spelled = "".join(map(self.letters.__getitem__, letters.encode()))
-                ids = self.known_letters[letters] = array("I", [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes()
-            signs = line[len(letters) :]
-            if signs not in self.known_signs:
-                if len(signs) > KEPT_LENGTH or len(self.known_signs) > KEPT_WORDS:
-                    return None
-                self.known_signs[signs] = self._by_library([signs])[0]
-            found.append(ids + self.known_signs[signs])
-        return self.line_end.join(found)
+        if "\n" in word:
+            found = [self._line_by_merges(line) for line in word.split("\n")]
+            return None if None in found else self.line_end.join(found)
+        return self._line_by_merges(word)
+
+    def _line_by_merges(self, line: str) -> bytes | None:
+        letters = line.rstrip(SIGNS)
+        ids = self.known_letters.get(letters)
+        if ids is None:
+            if not letters.removeprefix(" ").isalpha():
+                return None
+            spelled = letters.encode().decode("latin-1").translate(self.letters)
+            ids = self.known_letters[letters] = array("I", [t.id for t in self.merges(spelled)]).tobytes()
+        if len(letters) == len(line):
+            return ids
+        signs = line[len(letters) :]
+        if signs not in self.known_signs:
+            if len(signs) > KEPT_LENGTH or len(self.known_signs) > KEPT_WORDS:
+                return None
+            self.known_signs[signs] = self._by_library([signs])[0]
+        return ids + self.known_signs[signs]
 
     def _by_library(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
