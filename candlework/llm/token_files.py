@@ -13,6 +13,7 @@ Parquet tables:
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import cache
 from itertools import accumulate
@@ -32,6 +33,8 @@ LONGEST = 20
 BLOCK, EVERY = 1 << 14, 128
 #: Blocks that are decoded together.
 TOGETHER = 64
+#: Bytes of text that are encoded together; the more, the more of their words are the same.
+TEXT_BYTES = 2 << 20
 
 CODE = "id int, bits int"
 FILES = "file int, start long"
@@ -43,6 +46,8 @@ DOCUMENTS = "file int, doc_id long, start long, ids binary"
 
 @cache
 def _encoder(model: str) -> TextEncoder:
+    # Tasks run side by side on all cores already; threads of the library would only wait for each other.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(model)
 
 
@@ -128,8 +133,8 @@ def _raw_blocks(docs: DataFrame, model: str, end: int) -> DataFrame:
         size = 0
         for batch in batches:
             names = iter(batch["doc_id"].to_pylist())
-            for part in text_blocks(batch["text"]):
-                for ids in _encoder(model).encode(part.to_pylist()):
+            for part in text_blocks(batch["text"], TEXT_BYTES):
+                for ids in _encoder(model).encode_column(part):
                     doc_ids.append(next(names))
                     texts.append(ids + last)
                     size += len(ids) // 4 + 1

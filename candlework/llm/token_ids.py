@@ -1,22 +1,30 @@
 """Token ids of whole texts by byte-level BPE files, as their own library gives them.
 
-A space between two other characters always begins a new unit of the vocabulary's split pattern, so what stands between
-two such spaces has the same ids in every text. Each such word is given to the library once and then looked up.
+The vocabulary's split pattern begins a new word wherever white space follows something else, a sign follows a Latin
+letter or a digit, or something follows a lone tab or line end. What stands between two such places has the same ids in
+every text. Each such part is given to the library once and then looked up.
 """
 
 from __future__ import annotations
 
+import re
 from array import array
+from string import ascii_letters, digits, punctuation, whitespace
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-#: Distinct words, and runs of letters in them, whose ids a task keeps; more only cost a new look-up.
-KEPT_WORDS, KEPT_LETTERS = 400_000, 400_000
-#: Longer words are not kept.
-KEPT_LENGTH = 40
-#: Signs that never join the letters before them; an apostrophe may.
-SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+from candlework.llm.texts import random_codes, span_hashes, utf8_bytes
+from candlework.llm.token_counts import SPACES
+
+#: Bytes of ids that a task keeps for parts it has met; more only cost a new look-up.
+KEPT_BYTES = 32 << 20
+
+#: Kinds of bytes: a space, other white space, a sign, and a Latin letter or digit.
+SPACE, BLANK, SIGN, PLAIN = 1, 2, 4, 8
+KINDS = bytes(SPACE if c == " " else BLANK * (c in whitespace) | SIGN * (c in punctuation) | PLAIN * (c in ascii_letters + digits) for c in map(chr, range(256)))
+WIDE_SPACES = re.compile(b"|".join(chr(c).encode() for c in SPACES if c > 0x7F))
 
 
 def _byte_letters() -> dict[int, str]:
@@ -30,74 +38,83 @@ class TextEncoder:
     """Ids of whole texts as little-endian 32-bit numbers, without added tokens.
 
     model: the text of a tokenizer file with byte-level BPE and the split pattern of 50k-entry English vocabularies. Special
-    tokens that stand in a text become their ids, as is the library's default; they must hold no spaces.
+    tokens that stand in a text become their ids, as is the library's default; they must hold more than letters.
     """
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
         self.merges = self.tokenizer.model.tokenize
         self.letters = _byte_letters()
-        self.known: dict[str, bytes] = {}
-        self.known_letters: dict[str, bytes] = {}
-        self.known_signs = {"": b""}
-        self.line_end = self._by_library(["\n"])[0]
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self._forget()
+
+    def _forget(self) -> None:
+        # Hashes of the parts met in ascending order, with a last one that ends every search, and the place of their ids.
+        self.hashes, self.places = np.array([-1]).astype(np.uint64), np.zeros(1, np.int64)
+        self.ids = pa.array([b""], pa.large_binary())
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
-        words = [t.split(" ") if t else [""] for t in texts]
-        rest = set().union(*(w[1:] for w in words)) - self.known.keys()
-        if len(self.known) + len(rest) > KEPT_WORDS:
-            self.known.clear()
-            rest = set().union(*(w[1:] for w in words))
-        if len(self.known_letters) > KEPT_LETTERS:
-            self.known_letters.clear()
-        # A word next to white space does not stand alone; texts that hold one go to the library as they are.
-        new = [w for w in rest if w and not w[0].isspace() and not w[-1].isspace()]
-        self.known.update((w, ids) for w in new if (ids := self._by_merges(" " + w)) is not None)
-        others = [w for w in new if w not in self.known]
-        self.known.update(zip(others, self._by_library([" " + w for w in others]), strict=True))
-        firsts = self._by_library([w[0] for w in words])
-        found = [self._joined(first, w) for first, w in zip(firsts, words, strict=True)]
-        whole = [i for i, ids in enumerate(found) if ids is None]
-        for i, ids in zip(whole, self._by_library([texts[i] for i in whole]), strict=True):
-            found[i] = ids
-        for w in new:
-            if len(w) > KEPT_LENGTH:
-                del self.known[w]
-        return found
-
-    def _joined(self, first: bytes, words: list[str]) -> bytes | None:
-        if len(words) > 1 and words[0][-1:].isspace() or not words[0] and len(words) > 1:
-            return None
-        try:
-            return b"".join([first, *map(self.known.__getitem__, words[1:])])
-        except KeyError:
-            return None
-
-    def _by_merges(self, word: str) -> bytes | None:
-        """The ids of runs of letters, each with or without signs after it, on one or more lines; of other words None.
-        The split pattern keeps such runs whole, so the library's merges alone give their ids."""
-        if "\n" in word:
-            found = [self._line_by_merges(line) for line in word.split("\n")]
-            return None if None in found else self.line_end.join(found)
-        return self._line_by_merges(word)
-
-    def _line_by_merges(self, line: str) -> bytes | None:
-        letters = line.rstrip(SIGNS)
-        ids = self.known_letters.get(letters)
-        if ids is None:
-            if not letters.removeprefix(" ").isalpha():
-                return None
-            spelled = letters.encode().decode("latin-1").translate(self.letters)
-            ids = self.known_letters[letters] = array("I", [t.id for t in self.merges(spelled)]).tobytes()
-        if len(letters) == len(line):
-            return ids
-        signs = line[len(letters) :]
-        if signs not in self.known_signs:
-            if len(signs) > KEPT_LENGTH or len(self.known_signs) > KEPT_WORDS:
-                return None
-            self.known_signs[signs] = self._by_library([signs])[0]
-        return ids + self.known_signs[signs]
-
-    def _by_library(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return self.encode_column(pa.array(texts, pa.string()))
+
+    def encode_column(self, texts: pa.Array) -> list[bytes]:
+        """The same for a column of texts."""
+        flat, at = utf8_bytes(texts)
+        if not len(flat):
+            return [b""] * len(texts)
+        starts = self._part_starts(flat, at)
+        bounds = pa.py_buffer(np.append(starts, len(flat)))
+        parts = pa.Array.from_buffers(pa.large_string(), len(starts), [None, bounds, pa.py_buffer(flat)]).dictionary_encode()
+        ids = self._part_ids(parts.dictionary).take(parts.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1)[np.searchsorted(starts, at)].tolist()
+        data = ids.buffers()[2].to_pybytes()
+        return [data[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+
+    def _part_starts(self, flat: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Where parts begin in the bytes of texts; at: where each text starts and the last one ends."""
+        data = flat.tobytes()
+        kinds = np.frombuffer(bytearray(data.translate(KINDS)), np.uint8)
+        for found in WIDE_SPACES.finditer(data):
+            kinds[found.start() : found.end()] = BLANK
+        blank = kinds & (SPACE | BLANK) > 0
+        begins = np.zeros(len(flat) + 1, bool)
+        begins[1:-1] = blank[1:] & ~blank[:-1] | (kinds[1:] & SIGN > 0) & (kinds[:-1] & PLAIN > 0)
+        # The last of several blanks may join what follows, so only one that stands alone is cut off.
+        begins[2:-1] |= ~blank[2:] & (kinds[1:-1] == BLANK) & ~blank[:-2]
+        for token in self.special:
+            place = data.find(token)
+            while place >= 0:
+                begins[place + 1 : place + len(token)] = False
+                place = data.find(token, place + 1)
+        begins[at] = True
+        return np.flatnonzero(begins[:-1])
+
+    def _part_ids(self, parts: pa.Array) -> pa.Array:
+        """The ids of distinct parts."""
+        if self.ids.nbytes > KEPT_BYTES:
+            self._forget()
+        flat, at = utf8_bytes(parts)
+        hashes = span_hashes(flat, at[:-1], at[1:], random_codes(256, 6))
+        near = np.searchsorted(self.hashes, hashes)
+        places = self.places[near]
+        new = np.flatnonzero(self.hashes[near] != hashes)
+        new = new[np.argsort(hashes[new])]
+        places[new] = len(self.ids) + np.arange(len(new))
+        self.ids = pa.concat_arrays([self.ids, pa.array(self._by_library(parts.take(pa.array(new))), pa.large_binary())])
+        self.hashes = np.insert(self.hashes, near[new], hashes[new])
+        self.places = np.insert(self.places, near[new], places[new])
+        return self.ids.take(pa.array(places))
+
+    def _by_library(self, parts: pa.Array) -> list[bytes]:
+        found, others = {}, []
+        texts = parts.to_numpy(zero_copy_only=False).tolist()
+        for i, part in enumerate(texts):
+            # The split pattern keeps a run of letters whole, so the library's merges alone give its ids.
+            if part.removeprefix(" ").isalpha():
+                spelled = part.replace(" ", self.letters[0x20]) if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
+                found[i] = array("I", [t.id for t in self.merges(spelled)]).tobytes()
+            else:
+                others.append(i)
+        encoded = self.tokenizer.encode_batch_fast([texts[i] for i in others], add_special_tokens=False)
+        found.update((i, array("I", e.ids).tobytes()) for i, e in zip(others, encoded, strict=True))
+        return [found[i] for i in range(len(texts))]

@@ -3,12 +3,13 @@
 import heapq
 import os
 import random
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from candlework.llm import token_files
+from candlework.llm import token_files, token_ids
 from candlework.llm.token_files import EVERY, LONGEST, Code, code_lengths, read_token_files, write_token_files
 from candlework.llm.token_ids import TextEncoder
 from candlework.sources.tables import new_work_dir
@@ -39,6 +40,30 @@ def test_ids_are_the_librarys(library):
         assert [np.frombuffer(i, "<u4").tolist() for i in encoder.encode(texts)] == [_ids(library, t) for t in texts]
 
 
+@pytest.mark.parametrize("kept", [0, token_ids.KEPT_BYTES])
+def test_texts_may_be_cut_at_any_blank_and_sign(library, monkeypatch, kept):
+    monkeypatch.setattr(token_ids, "KEPT_BYTES", kept)
+    with open(FILE, encoding="utf-8") as f:
+        encoder = TextEncoder(f.read())
+    rng = random.Random(3)
+    pieces = [*"aZé9漢'.,<|>_“²\x00\x1c\x1f\x85\xa0\u1680\u2003\u2028\u3000\t\n\r\v", "\r\n", "\n\n", " ", " ", "  ", "re", "'s", "'ll", "<|endoftext|>", "endoftext|>"]
+    for _ in range(10):
+        texts = ["".join(rng.choices(pieces, k=rng.randrange(12))) or None for _ in range(2000)]
+        assert [np.frombuffer(i, "<u4").tolist() for i in encoder.encode(texts)] == [_ids(library, t) for t in texts]
+
+
+def test_known_words_are_not_encoded_again():
+    with open(FILE, encoding="utf-8") as f:
+        encoder = TextEncoder(f.read())
+    first, second = encoder.encode(["One two, three.\n  four five\tsix", "Six. two\n  four three, five."])
+    encoded = []
+    encoder.merges = lambda word: encoded.append(word) or []
+    encoder.tokenizer = SimpleNamespace(encode_batch_fast=lambda texts, **_: encoded.extend(texts) or [SimpleNamespace(ids=[]) for _ in texts])
+    assert encoder.encode(["One two, three.\n  four five\tsix", None, "Six. two\n  four three, five."]) == [first, b"", second]
+    encoder.encode(["One three, two. five\n  four"])
+    assert encoded == []
+
+
 def test_files_give_back_all_ids_in_order(spark, library, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK", 300)
     rng = random.Random(1)
